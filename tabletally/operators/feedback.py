@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tabletally.functions.columns import RATING_PILLARS, complaint_alert, nps_band, safe_ratio
 from tabletally.operators.common import rank_within
 from tabletally.schema import RATING_COLUMNS
+from tabletally.sources.tables import TYPED_FEEDBACK_SQL
 
 
 def dated_calls(fb: DataFrame) -> DataFrame:
@@ -140,3 +141,65 @@ def most_liked_items(fb: DataFrame, k: int = 3) -> DataFrame:
 
 def most_disliked_items(fb: DataFrame, k: int = 3) -> DataFrame:
     return top_mentions(fb, "disliked_item", k)
+
+
+# Reference SQL (DuckDB) over the raw ``feedback_calls`` view, for the tests.
+FEEDBACK_CTE = f"WITH tf AS ({TYPED_FEEDBACK_SQL}), df AS (SELECT * FROM tf WHERE day IS NOT NULL)"
+
+_DAILY = """d AS (SELECT day, CAST(COUNT(*) AS BIGINT) AS surveys,
+                CAST(COUNT(*) FILTER (WHERE score >= 9) AS BIGINT) AS promoters,
+                CAST(COUNT(*) FILTER (WHERE score >= 7 AND score <= 8) AS BIGINT) AS passives,
+                CAST(COUNT(*) FILTER (WHERE score <= 6) AS BIGINT) AS detractors,
+                CAST(COUNT(*) FILTER (WHERE upper(complaint_flag) = 'YES') AS BIGINT) AS complaints,
+                AVG(food_quality) AS food_quality, AVG(ambiance) AS ambiance, AVG(service_speed) AS service_speed,
+                AVG(staff_hospitality) AS staff_hospitality, AVG(menu_knowledge) AS menu_knowledge
+         FROM df GROUP BY day),
+m AS (SELECT *, CAST(promoters - detractors AS DOUBLE) / CAST(surveys AS DOUBLE) * 100 AS nps,
+             CAST(complaints AS DOUBLE) / CAST(surveys AS DOUBLE) * 100 AS complaint_pct FROM d),
+x AS (SELECT *, CASE WHEN nps > 50 THEN 'good' WHEN nps > 0 THEN 'fair' ELSE 'poor' END AS nps_band,
+             complaint_pct > 10 AS complaint_alert FROM m)"""
+
+DAILY_FEEDBACK_CTE = f"{FEEDBACK_CTE}, {_DAILY}"
+
+SURVEY_COUNT_SQL = f"{DAILY_FEEDBACK_CTE} SELECT day, surveys FROM x"
+NPS_BUCKETS_SQL = f"{DAILY_FEEDBACK_CTE} SELECT day, promoters, passives, detractors FROM x"
+NET_PROMOTER_SCORE_SQL = f"{DAILY_FEEDBACK_CTE} SELECT day, nps FROM x"
+COMPLAINT_RATE_SQL = f"{DAILY_FEEDBACK_CTE} SELECT day, complaints, complaint_pct FROM x"
+NPS_BAND_SQL = f"{DAILY_FEEDBACK_CTE} SELECT day, nps, nps_band FROM x"
+COMPLAINT_ALERT_SQL = f"{DAILY_FEEDBACK_CTE} SELECT day, complaint_pct, complaint_alert FROM x"
+RATING_MEANS_SQL = f"""{DAILY_FEEDBACK_CTE}
+SELECT day, 'Food' AS pillar, food_quality AS mean_rating FROM x
+UNION ALL SELECT day, 'Ambiance', ambiance FROM x
+UNION ALL SELECT day, 'Service', service_speed FROM x
+UNION ALL SELECT day, 'Hospitality', staff_hospitality FROM x
+UNION ALL SELECT day, 'Menu Knowledge', menu_knowledge FROM x"""
+COMPLAINTS_SQL = f"{FEEDBACK_CTE} SELECT * FROM tf WHERE upper(complaint_flag) = 'YES'"
+COMPLAINT_LOG_SQL = f"""{FEEDBACK_CTE}
+SELECT row_id, day, order_id, complaint_details FROM df
+WHERE upper(complaint_flag) = 'YES' AND order_id IS NOT NULL AND complaint_details IS NOT NULL"""
+
+
+def _mentions_sql(column: str) -> str:
+    return f"""{FEEDBACK_CTE},
+mn AS (SELECT day, {column} AS item, CAST(COUNT(*) AS BIGINT) AS mentions, MIN(row_id) AS first_row_id
+       FROM df WHERE {column} IS NOT NULL GROUP BY day, {column})"""
+
+
+LIKED_MENTIONS_SQL = f"{_mentions_sql('liked_item')} SELECT day, item, mentions, first_row_id FROM mn"
+DISLIKED_MENTIONS_SQL = f"{_mentions_sql('disliked_item')} SELECT day, item, mentions, first_row_id FROM mn"
+
+
+def _top_mentions_sql(column: str, k: int = 3) -> str:
+    return f"""{_mentions_sql(column)},
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY mentions DESC, first_row_id) AS BIGINT) AS rank FROM mn)
+SELECT day, rank, item, mentions FROM r WHERE rank <= {k}"""
+
+
+MOST_LIKED_ITEMS_SQL = _top_mentions_sql("liked_item")
+MOST_DISLIKED_ITEMS_SQL = _top_mentions_sql("disliked_item")
+
+EXPERIENCE_REPORT_BY_OUTLET_SQL = DAILY_FEEDBACK_CTE.replace("GROUP BY day", "GROUP BY outlet_id, day").replace(
+    "d AS (SELECT day,", "d AS (SELECT outlet_id, day,"
+) + """
+SELECT outlet_id, day, surveys, promoters, detractors, nps, complaints, complaint_pct, nps_band, complaint_alert,
+       food_quality, ambiance, service_speed, staff_hospitality, menu_knowledge FROM x"""

@@ -28,10 +28,10 @@ def _last_day(spark: SparkSession, base: str):
     return days.last_bill_day(read_bills(spark, base))
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+def _stored(spark: SparkSession, df: DataFrame, name: str, cluster=()) -> DataFrame:
     path = new_table_dir(spark, name)
-    write_by_day(df, path, fmt)
-    return read_by_day(spark, path, df.columns, fmt)
+    write_by_day(df, path, "parquet", cluster)
+    return read_by_day(spark, path, df.columns)
 
 
 # Typed inputs ---------------------------------------------------------------
@@ -39,12 +39,12 @@ def _stored(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet")
 
 def run_load_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Type and de-duplicate bills, store them partitioned by day, return the stored table."""
-    return _stored(spark, read_bills(spark, base), "bills_typed").select(*BILL_COLUMNS)
+    return _stored(spark, read_bills(spark, base), "bills_typed", ["row_id"]).select(*BILL_COLUMNS)
 
 
 def run_load_feedback(spark: SparkSession, base: str) -> DataFrame:
     """Type and de-duplicate survey calls, store them partitioned by day."""
-    return _stored(spark, read_feedback(spark, base), "feedback_typed").select(*FEEDBACK_COLUMNS)
+    return _stored(spark, read_feedback(spark, base), "feedback_typed", ["row_id"]).select(*FEEDBACK_COLUMNS)
 
 
 # Day selection --------------------------------------------------------------
@@ -224,7 +224,7 @@ def run_complaints(spark: SparkSession, base: str) -> DataFrame:
 
 def run_complaint_log(spark: SparkSession, base: str) -> DataFrame:
     """The complaint action list, stored partitioned by day."""
-    return _stored(spark, feedback.complaint_log(read_feedback(spark, base)), "complaint_log")
+    return _stored(spark, feedback.complaint_log(read_feedback(spark, base)), "complaint_log", ["row_id"])
 
 
 def run_liked_mentions(spark: SparkSession, base: str) -> DataFrame:

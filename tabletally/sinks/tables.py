@@ -17,14 +17,21 @@ from pyspark.sql import functions as F
 TOMBSTONE = "deleted"
 
 
-def write_by_day(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_by_day(df: DataFrame, path: str, fmt: str = "parquet", cluster: Sequence[str] = ()) -> None:
     """Write ``df`` partitioned by ``day``, replacing only the days present in ``df``.
 
-    ``fmt`` may be ``parquet`` or ``json`` (UTF-8).  Files inside a day are
-    rewritten together, so a failed run leaves the previous files readable.
+    ``fmt`` may be ``parquet`` or ``json`` (UTF-8).  Rows are first laid out
+    so that each task writes few days: fact tables pass ``cluster`` (for
+    example ``["row_id"]``) and are range-partitioned on ``(day, *cluster)``,
+    which splits a large day over several tasks and keeps small days in one
+    file; reports (one row per day) are hash-partitioned on ``day``.  Without
+    this every task would open a file in every day it holds.  The new files of
+    a day replace the old ones only when the job commits, so a failed run
+    leaves the previous table readable.
     """
+    laid_out = df.repartitionByRange("day", *cluster) if cluster else df.repartition("day")
     (
-        df.write.mode("overwrite")
+        laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .format(fmt)
