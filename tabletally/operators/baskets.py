@@ -223,13 +223,13 @@ tok AS (SELECT s.row_id, s.day, CAST(g.i - 1 AS BIGINT) AS pos, {sql_strip("s.ls
         FROM (SELECT row_id, day, string_split(items, ',') AS lst FROM tb WHERE items IS NOT NULL) s,
              unnest(generate_series(1, len(s.lst))) AS g(i))"""
 
-_COUNTS = """cnt AS (SELECT day, item, CAST(COUNT(*) AS BIGINT) AS quantity,
+COUNTS_CTES = """cnt AS (SELECT day, item, CAST(COUNT(*) AS BIGINT) AS quantity,
                   arg_min(row_id, (row_id, pos)) AS first_row_id, arg_min(pos, (row_id, pos)) AS first_pos
            FROM tok WHERE day IS NOT NULL GROUP BY day, item),
 rk AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY quantity DESC, first_row_id, first_pos) AS BIGINT) AS rank,
               COUNT(*) OVER (PARTITION BY day) AS n FROM cnt)"""
 
-_PAIRS = """dt AS (SELECT DISTINCT row_id, day, item FROM tok),
+PAIRS_CTES = """dt AS (SELECT DISTINCT row_id, day, item FROM tok),
 pr AS (SELECT a.row_id, a.day, a.item AS item_a, b.item AS item_b FROM dt a JOIN dt b ON a.row_id = b.row_id AND a.item < b.item),
 pc AS (SELECT day, item_a, item_b, CAST(COUNT(*) AS BIGINT) AS baskets, MIN(row_id) AS first_row_id
        FROM pr WHERE day IS NOT NULL GROUP BY day, item_a, item_b)"""
@@ -239,12 +239,12 @@ SPLIT_ITEMS_SQL = f"""{BILLS_CTE}
 SELECT row_id, list_transform(string_split(items, ','), lambda x: {sql_strip("x")}) AS tokens,
        CAST(COALESCE(len(string_split(items, ',')), 0) AS BIGINT) AS n_tokens
 FROM tb"""
-ITEM_COUNTS_SQL = f"{TOKENS_CTE}, {_COUNTS} SELECT day, item, quantity, first_row_id, first_pos FROM cnt"
-ITEM_RANKS_SQL = f"{TOKENS_CTE}, {_COUNTS} SELECT day, item, quantity, rank FROM rk"
-TOP_ITEMS_SQL = f"{TOKENS_CTE}, {_COUNTS} SELECT day, rank, item, quantity FROM rk WHERE rank <= 3"
-BOTTOM_ITEMS_SQL = f"""{TOKENS_CTE}, {_COUNTS}
+ITEM_COUNTS_SQL = f"{TOKENS_CTE}, {COUNTS_CTES} SELECT day, item, quantity, first_row_id, first_pos FROM cnt"
+ITEM_RANKS_SQL = f"{TOKENS_CTE}, {COUNTS_CTES} SELECT day, item, quantity, rank FROM rk"
+TOP_ITEMS_SQL = f"{TOKENS_CTE}, {COUNTS_CTES} SELECT day, rank, item, quantity FROM rk WHERE rank <= 3"
+BOTTOM_ITEMS_SQL = f"""{TOKENS_CTE}, {COUNTS_CTES}
 SELECT day, CAST(rank - (n - LEAST(3, n)) AS BIGINT) AS position, item, quantity FROM rk WHERE rank > n - 3"""
-BEST_AND_LEAST_ITEM_SQL = f"""{TOKENS_CTE}, {_COUNTS},
+BEST_AND_LEAST_ITEM_SQL = f"""{TOKENS_CTE}, {COUNTS_CTES},
 e AS (SELECT day, arg_min(item, rank) AS best_item, arg_min(quantity, rank) AS best_quantity,
              arg_max(item, rank) AS least_item FROM rk GROUP BY day)
 SELECT d.day, COALESCE(e.best_item, 'N/A') AS best_item, CAST(COALESCE(e.best_quantity, 0) AS BIGINT) AS best_quantity,
@@ -259,18 +259,18 @@ _CATEGORY_CASE = """CASE WHEN lower(item) LIKE '%biryani%' THEN 'Biryanis'
      ELSE 'Starters & Mains' END"""
 
 CATEGORIZE_ITEMS_SQL = f"{TOKENS_CTE} SELECT item, {_CATEGORY_CASE} AS category FROM (SELECT DISTINCT item FROM tok)"
-CATEGORY_VOLUME_SQL = f"""{TOKENS_CTE},
-u AS (SELECT day, row_id, pos, {_CATEGORY_CASE} AS category FROM tok WHERE day IS NOT NULL
+CATEGORY_CTES = f"""u AS (SELECT day, row_id, pos, {_CATEGORY_CASE} AS category FROM tok WHERE day IS NOT NULL
       UNION ALL
       SELECT day, row_id, 0 AS pos, 'Starters & Mains' AS category FROM db WHERE items IS NULL),
-c AS (SELECT day, category, CAST(COUNT(*) AS BIGINT) AS quantity, MIN((row_id, pos)) AS first FROM u GROUP BY day, category)
-SELECT day, category, quantity,
-       CAST(row_number() OVER (PARTITION BY day ORDER BY quantity DESC, first) AS BIGINT) AS rank
-FROM c"""
-
-BASKET_PAIRS_SQL = f"{TOKENS_CTE}, {_PAIRS} SELECT row_id, day, item_a, item_b FROM pr"
-PAIR_COUNTS_SQL = f"{TOKENS_CTE}, {_PAIRS} SELECT day, item_a, item_b, baskets, first_row_id FROM pc"
-TOP_PAIRS_SQL = f"""{TOKENS_CTE}, {_PAIRS},
+c AS (SELECT day, category, CAST(COUNT(*) AS BIGINT) AS quantity, MIN((row_id, pos)) AS first FROM u GROUP BY day, category),
+cr AS (SELECT day, category, quantity,
+              CAST(row_number() OVER (PARTITION BY day ORDER BY quantity DESC, first) AS BIGINT) AS rank FROM c)"""
+
+CATEGORY_VOLUME_SQL = f"{TOKENS_CTE}, {CATEGORY_CTES} SELECT * FROM cr"
+
+BASKET_PAIRS_SQL = f"{TOKENS_CTE}, {PAIRS_CTES} SELECT row_id, day, item_a, item_b FROM pr"
+PAIR_COUNTS_SQL = f"{TOKENS_CTE}, {PAIRS_CTES} SELECT day, item_a, item_b, baskets, first_row_id FROM pc"
+TOP_PAIRS_SQL = f"""{TOKENS_CTE}, {PAIRS_CTES},
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY baskets DESC, first_row_id, item_a, item_b) AS BIGINT)
                 AS rank FROM pc)
 SELECT day, rank, item_a, item_b, baskets FROM r WHERE rank <= 4"""

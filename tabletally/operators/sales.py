@@ -249,9 +249,11 @@ _KPI_SELECT = """t.day, t.revenue, t.orders,
   CAST(COALESCE(r.returning_orders, 0) AS BIGINT) AS returning_orders,
   CAST(t.orders - COALESCE(r.returning_orders, 0) AS BIGINT) AS new_orders"""
 
-DAILY_KPIS_SQL = f"""{BILLS_CTE}, {_TOTALS}, {_RETURNING}
-SELECT {_KPI_SELECT}
-FROM t LEFT JOIN t p ON p.day = t.day - 1 LEFT JOIN r ON r.day = t.day"""
+KPIS_CTES = f"""{_TOTALS}, {_RETURNING},
+k AS (SELECT {_KPI_SELECT}
+      FROM t LEFT JOIN t p ON p.day = t.day - 1 LEFT JOIN r ON r.day = t.day)"""
+
+DAILY_KPIS_SQL = f"{BILLS_CTE}, {KPIS_CTES} SELECT * FROM k"
 
 DAILY_REVENUE_SQL = f"{BILLS_CTE}, {_TOTALS} SELECT day, revenue FROM t"
 DAILY_ORDERS_SQL = f"{BILLS_CTE}, {_TOTALS} SELECT day, orders FROM t"

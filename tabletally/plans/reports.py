@@ -26,6 +26,7 @@ from tabletally.functions.columns import (
 from tabletally.operators import baskets, feedback, sales
 from tabletally.operators.common import DateLike, as_date
 from tabletally.operators.days import day_coverage
+from tabletally.sources.tables import TYPED_FEEDBACK_SQL
 
 TOP_ITEM = "struct<rank:bigint,item:string,quantity:bigint>"
 BOTTOM_ITEM = "struct<position:bigint,item:string,quantity:bigint>"
@@ -332,3 +333,136 @@ def daily_summary_text(tx: DataFrame) -> DataFrame:
         F.lit(" new customers."),
     )
     return j.select("day", summary.alias("summary"))
+
+
+# Reference SQL (DuckDB) over the raw views, for the tests.  Lists become
+# ordered DuckDB lists of structs; display text uses DuckDB's ``format``,
+# which rounds half to even on the binary value as Python does.
+SALES_REPORT_CTES = f"""{baskets.TOKENS_CTE}, {baskets.COUNTS_CTES}, {baskets.PAIRS_CTES}, {sales.KPIS_CTES},
+{baskets.CATEGORY_CTES},
+ti AS (SELECT day, list(struct_pack(rank := rank, item := item, quantity := quantity) ORDER BY rank) AS top_items
+       FROM rk WHERE rank <= 3 GROUP BY day),
+bi AS (SELECT day, list(struct_pack(position := CAST(rank - (n - LEAST(3, n)) AS BIGINT), item := item, quantity := quantity)
+                        ORDER BY rank) AS bottom_items FROM rk WHERE rank > n - 3 GROUP BY day),
+tp AS (SELECT day, list(struct_pack(rank := rank, item_a := item_a, item_b := item_b, baskets := baskets) ORDER BY rank)
+              AS top_pairs
+       FROM (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY baskets DESC, first_row_id, item_a, item_b) AS BIGINT)
+                       AS rank FROM pc) WHERE rank <= 4 GROUP BY day),
+cv AS (SELECT day, list(struct_pack(rank := rank, category := category, quantity := quantity) ORDER BY rank) AS categories
+       FROM cr GROUP BY day),
+be AS (SELECT day, arg_min(item, rank) AS best_item, arg_min(quantity, rank) AS best_quantity FROM rk GROUP BY day),
+sr AS (SELECT k.*, COALESCE(be.best_item, 'N/A') AS best_item, CAST(COALESCE(be.best_quantity, 0) AS BIGINT) AS best_quantity,
+              COALESCE(ti.top_items, []) AS top_items, COALESCE(bi.bottom_items, []) AS bottom_items,
+              COALESCE(tp.top_pairs, []) AS top_pairs, COALESCE(cv.categories, []) AS categories
+       FROM k LEFT JOIN be USING (day) LEFT JOIN ti USING (day) LEFT JOIN bi USING (day)
+              LEFT JOIN tp USING (day) LEFT JOIN cv USING (day))"""
+
+SALES_REPORT_SQL = f"{SALES_REPORT_CTES} SELECT * FROM sr"
+
+EXPERIENCE_REPORT_SQL = f"""{feedback.DAILY_FEEDBACK_CTE},
+mn AS (SELECT day, 'like' AS side, liked_item AS item, COUNT(*) AS mentions, MIN(row_id) AS first_row_id
+       FROM df WHERE liked_item IS NOT NULL GROUP BY day, liked_item
+       UNION ALL
+       SELECT day, 'dislike', disliked_item, COUNT(*), MIN(row_id)
+       FROM df WHERE disliked_item IS NOT NULL GROUP BY day, disliked_item),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day, side ORDER BY mentions DESC, first_row_id) AS BIGINT) AS rank FROM mn),
+l AS (SELECT day, side, list(struct_pack(rank := rank, item := item, mentions := CAST(mentions AS BIGINT)) ORDER BY rank) AS lst
+      FROM r WHERE rank <= 3 GROUP BY day, side)
+SELECT x.day, surveys, promoters, passives, detractors, nps, complaints, complaint_pct, nps_band, complaint_alert,
+       food_quality, ambiance, service_speed, staff_hospitality, menu_knowledge,
+       COALESCE(a.lst, []) AS top_liked, COALESCE(b.lst, []) AS top_disliked
+FROM x LEFT JOIN l a ON a.day = x.day AND a.side = 'like' LEFT JOIN l b ON b.day = x.day AND b.side = 'dislike'"""
+
+_SNAPSHOT_SELECT = """SELECT s.d AS day, CAST(COALESCE(k.revenue, 0) AS DECIMAL(28,2)) AS revenue,
+       CAST(COALESCE(k.orders, 0) AS BIGINT) AS orders, COALESCE(k.avg_order_value, 0.0) AS avg_order_value,
+       COALESCE(e.best_item, 'N/A') AS best_item, CAST(COALESCE(e.best_quantity, 0) AS BIGINT) AS best_quantity,
+       COALESCE(e.least_item, 'N/A') AS least_item, COALESCE(t10.top10, []) AS top10,
+       CAST(COALESCE(k.returning_orders, 0) AS BIGINT) AS returning_orders, CAST(COALESCE(k.new_orders, 0) AS BIGINT) AS new_orders
+FROM s LEFT JOIN k ON k.day = s.d
+LEFT JOIN (SELECT day, arg_min(item, rank) AS best_item, arg_min(quantity, rank) AS best_quantity,
+                  arg_max(item, rank) AS least_item FROM rk GROUP BY day) e ON e.day = s.d
+LEFT JOIN (SELECT day, list(struct_pack(rank := rank, item := item, quantity := quantity) ORDER BY rank) AS top10
+           FROM rk WHERE rank <= 10 GROUP BY day) t10 ON t10.day = s.d"""
+
+DAILY_SNAPSHOT_SQL = f"""{baskets.TOKENS_CTE}, {baskets.COUNTS_CTES}, {sales.KPIS_CTES},
+s AS (SELECT MAX(day) AS d FROM db)
+{_SNAPSHOT_SELECT}"""
+
+YESTERDAY_REPORT_SQL = DAILY_SNAPSHOT_SQL
+
+DAY_HEALTH_CTES = f"""{sales.KPIS_CTES}, tf AS ({TYPED_FEEDBACK_SQL}), df AS (SELECT * FROM tf WHERE day IS NOT NULL),
+{feedback._DAILY},
+bd AS (SELECT MIN(day) AS f, MAX(day) AS l FROM tb),
+dd AS (SELECT CAST(g AS DATE) AS day FROM bd, generate_series(CAST(bd.f AS TIMESTAMP), CAST(bd.l AS TIMESTAMP), INTERVAL 1 DAY) AS q(g)
+       WHERE bd.f IS NOT NULL),
+dh AS (SELECT dd.day, k.day IS NOT NULL AS has_sales, x.day IS NOT NULL AS has_feedback,
+              k.revenue, k.orders, k.avg_order_value, k.returning_orders, x.surveys, x.nps, x.complaint_pct, x.complaints
+       FROM dd LEFT JOIN k ON k.day = dd.day LEFT JOIN x ON x.day = dd.day)"""
+
+DAY_HEALTH_SQL = f"""{sales.BILLS_CTE}, {DAY_HEALTH_CTES}
+SELECT day, has_sales, has_feedback, revenue, orders, avg_order_value, returning_orders, surveys, nps, complaint_pct FROM dh"""
+
+FORMAT_METRICS_SQL = f"""{sales.BILLS_CTE}, {DAY_HEALTH_CTES}
+SELECT day,
+       '₹' || format('{{:,.0f}}', CAST(revenue AS DOUBLE)) AS revenue_text,
+       CAST(orders AS VARCHAR) AS orders_text,
+       '₹' || format('{{:,.0f}}', avg_order_value) AS aov_text,
+       format('{{:,.0f}}', nps) AS nps_text,
+       CAST(complaints AS VARCHAR) || ' Total' AS complaints_text,
+       format('{{:.1f}}', complaint_pct) || '%' AS complaint_pct_text
+FROM dh"""
+
+TREND_LABELS_SQL = f"""{sales.BILLS_CTE}, {sales.KPIS_CTES}
+SELECT day,
+       CASE WHEN revenue_diff >= 0 THEN '▲' ELSE '▼' END || ' ₹' || format('{{:,.0f}}', abs(CAST(revenue_diff AS DOUBLE)))
+         || ' (' || CASE WHEN revenue_diff >= 0 THEN '+' ELSE '-' END || format('{{:.1f}}', abs(revenue_pct)) || '%)'
+         AS revenue_trend,
+       CASE WHEN orders_diff >= 0 THEN '▲' ELSE '▼' END || ' ' || CAST(abs(orders_diff) AS VARCHAR) || ' orders ('
+         || CASE WHEN orders_diff >= 0 THEN '+' ELSE '-' END || format('{{:.1f}}', abs(orders_pct)) || '%)' AS orders_trend
+FROM k"""
+
+DAILY_SUMMARY_TEXT_SQL = f"""{baskets.TOKENS_CTE}, {baskets.COUNTS_CTES}, {sales.KPIS_CTES},
+be AS (SELECT day, arg_min(item, rank) AS best_item FROM rk GROUP BY day)
+SELECT k.day,
+       'On ' || strftime(k.day, '%Y-%m-%d') || ', ' || CAST(k.orders AS VARCHAR) || ' orders generated ₹'
+       || format('{{:,.0f}}', CAST(k.revenue AS DOUBLE)) || ' ('
+       || CASE WHEN k.revenue_diff >= 0 THEN '▲' ELSE '▼' END || ' ' || format('{{:.1f}}', abs(k.revenue_pct))
+       || '% vs yesterday). The top-performing item was ' || COALESCE(be.best_item, 'N/A')
+       || '. Retention stood at ' || CAST(k.returning_orders AS VARCHAR) || ' returning vs '
+       || CAST(k.new_orders AS VARCHAR) || ' new customers.' AS summary
+FROM k LEFT JOIN be ON be.day = k.day"""
+
+SALES_LIST_TEXT_SQL = f"""{baskets.TOKENS_CTE}, {baskets.COUNTS_CTES}, {baskets.PAIRS_CTES},
+tt AS (SELECT day, string_agg(CAST(rank AS VARCHAR) || '. ' || item || ' (' || CAST(quantity AS VARCHAR) || ' units)', chr(10)
+                              ORDER BY rank) AS top_text FROM rk WHERE rank <= 3 GROUP BY day),
+bt AS (SELECT day, string_agg(item || ' (' || CAST(quantity AS VARCHAR) || ' units)', chr(10) ORDER BY rank) AS bottom_text
+       FROM rk WHERE rank > n - 3 GROUP BY day),
+pt AS (SELECT day, string_agg(item_a || ' + ' || item_b || ' (' || CAST(baskets AS VARCHAR) || ' times)', chr(10) ORDER BY rank)
+              AS pairs_text
+       FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY baskets DESC, first_row_id, item_a, item_b) AS rank FROM pc)
+       WHERE rank <= 4 GROUP BY day)
+SELECT d.day, COALESCE(tt.top_text, '') AS top_text, COALESCE(bt.bottom_text, '') AS bottom_text,
+       COALESCE(pt.pairs_text, '') AS pairs_text
+FROM (SELECT DISTINCT day FROM db) d LEFT JOIN tt USING (day) LEFT JOIN bt USING (day) LEFT JOIN pt USING (day)"""
+
+FEEDBACK_LIST_TEXT_SQL = f"""{feedback.FEEDBACK_CTE},
+mn AS (SELECT day, 'like' AS side, liked_item AS item, COUNT(*) AS mentions, MIN(row_id) AS first_row_id
+       FROM df WHERE liked_item IS NOT NULL GROUP BY day, liked_item
+       UNION ALL
+       SELECT day, 'dislike', disliked_item, COUNT(*), MIN(row_id)
+       FROM df WHERE disliked_item IS NOT NULL GROUP BY day, disliked_item),
+r AS (SELECT *, row_number() OVER (PARTITION BY day, side ORDER BY mentions DESC, first_row_id) AS rank FROM mn),
+l AS (SELECT day, side, string_agg('• ' || item || ' (' || CAST(mentions AS VARCHAR) || ' mentions)', chr(10) ORDER BY rank) AS txt
+      FROM r WHERE rank <= 3 GROUP BY day, side)
+SELECT d.day, COALESCE(a.txt, 'No data') AS liked_text, COALESCE(b.txt, 'No negative feedback!') AS disliked_text
+FROM (SELECT DISTINCT day FROM df) d LEFT JOIN l a ON a.day = d.day AND a.side = 'like'
+LEFT JOIN l b ON b.day = d.day AND b.side = 'dislike'"""
+
+DISH_FEEDBACK_VS_SALES_SQL = f"""{baskets.TOKENS_CTE}, {baskets.COUNTS_CTES}, tf AS ({TYPED_FEEDBACK_SQL}),
+df AS (SELECT * FROM tf WHERE day IS NOT NULL),
+lk AS (SELECT day, liked_item AS item, COUNT(*) AS liked FROM df WHERE liked_item IS NOT NULL GROUP BY ALL),
+dk AS (SELECT day, disliked_item AS item, COUNT(*) AS disliked FROM df WHERE disliked_item IS NOT NULL GROUP BY ALL),
+keys AS (SELECT day, item FROM cnt UNION SELECT day, item FROM lk UNION SELECT day, item FROM dk)
+SELECT keys.day, keys.item, CAST(COALESCE(cnt.quantity, 0) AS BIGINT) AS units_sold,
+       CAST(COALESCE(lk.liked, 0) AS BIGINT) AS liked, CAST(COALESCE(dk.disliked, 0) AS BIGINT) AS disliked
+FROM keys LEFT JOIN cnt USING (day, item) LEFT JOIN lk USING (day, item) LEFT JOIN dk USING (day, item)"""
