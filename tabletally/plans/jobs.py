@@ -21,6 +21,7 @@ from tabletally.plans import reports
 from tabletally.schema import BILL_COLUMNS, FEEDBACK_COLUMNS
 from tabletally.session import new_table_dir
 from tabletally.sinks.tables import read_by_day, write_by_day
+from tabletally.sources import workbooks
 from tabletally.sources.tables import read_bills, read_feedback, read_table
 
 
@@ -302,3 +303,47 @@ def run_format_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def run_daily_summary_text(spark: SparkSession, base: str) -> DataFrame:
     return reports.daily_summary_text(read_bills(spark, base))
+
+
+# Spreadsheet exports ----------------------------------------------------------
+
+
+def _store_quarantine(spark: SparkSession, wb: DataFrame) -> None:
+    path = new_table_dir(spark, "quarantined_workbooks")
+    workbooks.quarantined_workbooks(wb).write.mode("overwrite").parquet(path)
+
+
+def run_ingest_workbook_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Decode the transactions sheet of every export, quarantine bad files, store rows by day."""
+    wb = read_table(spark, base, "workbooks")
+    _store_quarantine(spark, wb)
+    rows = workbooks.ingest_workbook_transactions(wb)
+    return _stored(spark, rows, "workbook_bills", ["file_id", "sheet_row"])
+
+
+def run_ingest_workbook_feedback(spark: SparkSession, base: str) -> DataFrame:
+    """Decode the feedback sheet of every export, quarantine bad files, store rows by day."""
+    wb = read_table(spark, base, "workbooks")
+    _store_quarantine(spark, wb)
+    rows = workbooks.ingest_workbook_feedback(wb)
+    return _stored(spark, rows, "workbook_feedback", ["file_id", "sheet_row"])
+
+
+def run_quarantined_workbooks(spark: SparkSession, base: str) -> DataFrame:
+    """Every export that cannot be decoded, with its path and the reason."""
+    return workbooks.quarantined_workbooks(read_table(spark, base, "workbooks"))
+
+
+def run_sales_report_from_workbooks(spark: SparkSession, base: str) -> DataFrame:
+    """Daily headline sales figures straight from the exports, stored by day."""
+    wb = read_table(spark, base, "workbooks")
+    _store_quarantine(spark, wb)
+    return _stored(spark, sales.daily_kpis(workbooks.workbook_bills(wb)), "sales_report_from_workbooks")
+
+
+def run_experience_report_from_workbooks(spark: SparkSession, base: str) -> DataFrame:
+    """Daily experience headline figures straight from the exports, stored by day."""
+    wb = read_table(spark, base, "workbooks")
+    _store_quarantine(spark, wb)
+    report = reports.experience_report(workbooks.workbook_feedback(wb), with_lists=False)
+    return _stored(spark, report, "experience_report_from_workbooks")
