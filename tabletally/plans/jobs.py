@@ -20,6 +20,7 @@ from tabletally.operators import baskets, customers, days, feedback, sales
 from tabletally.plans import reports
 from tabletally.schema import BILL_COLUMNS, FEEDBACK_COLUMNS
 from tabletally.session import new_table_dir
+from tabletally.sinks import reports as report_sinks
 from tabletally.sinks.tables import read_by_day, write_by_day
 from tabletally.sources import workbooks
 from tabletally.sources.tables import read_bills, read_feedback, read_table
@@ -347,3 +348,33 @@ def run_experience_report_from_workbooks(spark: SparkSession, base: str) -> Data
     _store_quarantine(spark, wb)
     report = reports.experience_report(workbooks.workbook_feedback(wb), with_lists=False)
     return _stored(spark, report, "experience_report_from_workbooks")
+
+
+# Stored report tables -------------------------------------------------------------
+
+
+def run_write_daily_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Store the daily headline report for all days, then rerun it for the last three bill days.
+
+    The second run replaces exactly those days' partitions; the returned
+    table is the stored result.
+    """
+    tx = read_bills(spark, base)
+    path = new_table_dir(spark, "daily_reports")
+    report_sinks.write_daily_reports(sales.daily_kpis(tx), path)
+    last = days.last_bill_day(tx)
+    recent = sales.dated(tx).where(F.col("day") >= F.date_sub(last, 2)).select("day").distinct()
+    report_sinks.write_daily_reports(sales.daily_kpis(tx), path, recent)
+    return report_sinks.read_daily_reports(spark, path, sales.daily_kpis(tx).columns)
+
+
+def run_backfill_sales_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild the stored daily headline report over the whole bill date range in monthly chunks."""
+    tx = read_bills(spark, base)
+    bounds = days.date_bounds(tx).first()
+    path = new_table_dir(spark, "backfill_reports")
+    if bounds["first_day"] is None:
+        return sales.daily_kpis(tx).limit(0)
+    return report_sinks.backfill_daily_reports(
+        spark, lambda: sales.daily_kpis(tx), path, bounds["first_day"], bounds["last_day"], chunk_days=92
+    )
