@@ -152,13 +152,28 @@ def customer_split(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return split_totals(tx, by).select(*by, "day", "new_orders", "returning_orders")
 
 
-def split_totals(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Daily totals plus ``returning_orders`` and ``new_orders``."""
+def split_totals(tx: DataFrame, by: Sequence[str] = (), history: DataFrame | None = None) -> DataFrame:
+    """Daily totals plus ``returning_orders`` and ``new_orders``.
+
+    Without ``history`` the customers' first days come from ``tx`` itself.
+    With ``history`` — one row per ``(*by, customer)`` with its ``first_day``
+    over *all* bills, such as a stored customer index — ``tx`` may be just a
+    window of days: its customer-day rows are joined to the index and a bill
+    is returning when its day is after the customer's first day.
+    """
     cd = customer_days(tx, by)
     totals = daily_totals(tx, by, per_customer=cd)
-    firsts = new_bills_by_day(tx, by, per_customer=cd)
-    j = null_safe_join(totals, firsts, [*by, "day"], "left")
-    returning = (F.col("bills") - F.coalesce(F.col("first_day_bills"), F.lit(0))).cast("bigint")
+    if history is None:
+        firsts = new_bills_by_day(tx, by, per_customer=cd)
+        j = null_safe_join(totals, firsts, [*by, "day"], "left")
+        returning = (F.col("bills") - F.coalesce(F.col("first_day_bills"), F.lit(0))).cast("bigint")
+    else:
+        known = null_safe_join(cd, history.select(*by, "customer", "first_day"), [*by, "customer"], "left")
+        back = known.groupBy(*by, "day").agg(
+            F.sum(F.when(F.col("day") > F.col("first_day"), F.col("bills")).otherwise(0)).alias("first_day_bills")
+        )
+        j = null_safe_join(totals, back, [*by, "day"], "left")
+        returning = F.coalesce(F.col("first_day_bills"), F.lit(0)).cast("bigint")
     return (
         j.withColumn("returning_orders", returning)
         .withColumn("new_orders", (F.col("orders") - F.col("returning_orders")).cast("bigint"))
@@ -166,9 +181,12 @@ def split_totals(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def daily_kpis(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The headline sales figures of every day with a bill (per ``by`` group)."""
-    t = _changes(split_totals(tx, by), by)
+def daily_kpis(tx: DataFrame, by: Sequence[str] = (), history: DataFrame | None = None) -> DataFrame:
+    """The headline sales figures of every day with a bill (per ``by`` group).
+
+    ``history`` is an optional customer first-day index, see :func:`split_totals`.
+    """
+    t = _changes(split_totals(tx, by, history), by)
     return t.select(
         *by,
         "day",

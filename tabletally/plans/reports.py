@@ -68,9 +68,15 @@ SALES_REPORT_COLUMNS = (
 )
 
 
-def sales_report(tx: DataFrame, top_k: int = 3, bottom_k: int = 3, pairs_k: int = 4) -> DataFrame:
-    """The daily sales report: headline figures, best item, and four ordered lists."""
-    kpis = sales.daily_kpis(tx)
+def sales_report(
+    tx: DataFrame, top_k: int = 3, bottom_k: int = 3, pairs_k: int = 4, history: DataFrame | None = None
+) -> DataFrame:
+    """The daily sales report: headline figures, best item, and four ordered lists.
+
+    ``history`` is an optional customer first-day index over all bills, for
+    recomputing a window of days (see :func:`tabletally.operators.sales.split_totals`).
+    """
+    kpis = sales.daily_kpis(tx, history=history)
     best = baskets.best_and_least_item(tx).select("day", "best_item", "best_quantity")
     top = _list_per_day(baskets.top_items(tx, top_k), "rank", ["item", "quantity"], "top_items")
     bottom = _list_per_day(baskets.bottom_items(tx, bottom_k), "position", ["item", "quantity"], "bottom_items")
