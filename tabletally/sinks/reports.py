@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletally.sinks.tables import read_by_day, with_tombstones, write_by_day
+from tabletally.sinks.tables import TOMBSTONE, read_by_day, with_tombstones, write_by_day
 
 PROGRESS_DIR = "_backfill_progress"
 
@@ -27,10 +27,11 @@ def write_daily_reports(report: DataFrame, path: str, days: DataFrame | None = N
 
     With ``days`` (a DataFrame with a ``day`` column) only those days'
     partitions are replaced; days of ``days`` without a report row are
-    tombstoned.  Without ``days`` every day of ``report`` is written.
+    tombstoned.  Without ``days`` every day of ``report`` is written.  Every
+    stored row carries the tombstone flag, so all files share one schema.
     """
     if days is None:
-        write_by_day(report, path, fmt)
+        write_by_day(report.withColumn(TOMBSTONE, F.lit(False)), path, fmt)
         return
     chosen = days.select("day").where(F.col("day").isNotNull()).distinct()
     rows = report.join(chosen, "day", "left_semi")
