@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletally.operators import baskets, customers, days, feedback, sales
+from tabletally.operators import approx, baskets, customers, days, feedback, sales
 from tabletally.plans import reports
 from tabletally.schema import BILL_COLUMNS, FEEDBACK_COLUMNS
 from tabletally.session import new_table_dir
@@ -378,3 +378,18 @@ def run_backfill_sales_reports(spark: SparkSession, base: str) -> DataFrame:
     return report_sinks.backfill_daily_reports(
         spark, lambda: sales.daily_kpis(tx), path, bounds["first_day"], bounds["last_day"], chunk_days=92
     )
+
+
+# Bounded-error rankings ---------------------------------------------------------------
+
+
+def run_approx_top_items(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_top_items(read_bills(spark, base), 10)
+
+
+def run_approx_top_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_top_pairs(read_bills(spark, base), 4)
+
+
+def run_approx_returning_orders(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_returning_orders(read_bills(spark, base))
