@@ -53,7 +53,9 @@ def with_tombstones(report: DataFrame, days: DataFrame) -> DataFrame:
     ``days`` holds a single ``day`` column.  Report rows get ``deleted = false``.
     """
     live = report.withColumn(TOMBSTONE, F.lit(False))
-    missing = days.select("day").distinct().join(report.select("day"), "day", "left_anti")
+    wanted = days.select("day").distinct()
+    present = report.select(F.col("day").alias("__present")).distinct()
+    missing = wanted.join(present, wanted["day"].eqNullSafe(present["__present"]), "left_anti")
     dead = missing.select(
         *[
             (F.col("day") if f.name == "day" else F.lit(None).cast(f.dataType)).alias(f.name)

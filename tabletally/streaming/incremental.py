@@ -293,6 +293,7 @@ __all__ = [
     "merge_new_bills",
     "merge_new_feedback",
     "refresh_experience_batch",
+    "reconcile_reexports",
     "refresh_sales_batch",
     "stream_complaint_log",
     "stream_experience_reports",
@@ -300,3 +301,58 @@ __all__ = [
     "stream_sales_reports",
     "upsert_partitions",
 ]
+
+
+# Re-exported sheets -------------------------------------------------------------------
+
+
+def reconcile_reexports(batch: DataFrame, rows_path: str, files_path: str, quarantine_path: str) -> list:
+    """Apply re-exported spreadsheets to the decoded bill rows, as a full reload would.
+
+    A file whose ``path`` was loaded before is a re-export: it supersedes the
+    earlier file of that path (the later ``exported_at`` wins).  Rows of the
+    superseded file disappear — deletions — and the new file's rows take
+    their place — edits and additions.  Only the day partitions holding rows
+    of superseded or new files are rewritten; a day left empty is marked by
+    a tombstone row, which :func:`tabletally.sinks.tables.read_by_day` drops.
+    ``files_path`` keeps the current file of every path.  Returns the
+    rewritten days.
+    """
+    spark = batch.sparkSession
+    w = Window.partitionBy("path").orderBy(F.desc("exported_at"), F.desc("file_id"))
+    newest = batch.withColumn("__n", F.row_number().over(w)).where(F.col("__n") == 1).drop("__n")
+    current = read_if_exists(spark, files_path)
+    if current is not None:
+        newest = newest.join(
+            current.select("path", F.col("exported_at").alias("__loaded_at")), "path", "left"
+        ).where(F.col("__loaded_at").isNull() | (F.col("exported_at") > F.col("__loaded_at"))).drop("__loaded_at")
+    newest = newest.checkpoint(eager=True)
+    if newest.isEmpty():
+        return []
+    superseded = (
+        []
+        if current is None
+        else [r[0] for r in current.join(newest.select("path"), "path", "left_semi").select("file_id").collect()]
+    )
+    fresh = workbooks.ingest_workbook_transactions(newest).checkpoint(eager=True)
+    stored = read_if_exists(spark, rows_path)
+    old_days = []
+    if stored is not None and superseded:
+        old_days = [r[0] for r in stored.where(F.col("file_id").isin(superseded)).select("day").distinct().collect()]
+    new_days = [r[0] for r in fresh.select("day").distinct().collect()]
+    days = sorted(set(old_days) | set(new_days), key=lambda d: (d is None, d))
+    merged = fresh
+    if stored is not None and days:
+        kept = stored.where(_partition_filter("day", days) & ~F.coalesce(F.col(TOMBSTONE), F.lit(False)))
+        kept = kept.where(~F.col("file_id").isin(superseded or [-1]))
+        merged = kept.select(*fresh.columns).unionByName(fresh)
+    # A day left without rows keeps a tombstone, so its old partition is replaced too.
+    day_list = spark.createDataFrame([(d,) for d in days], "day date")
+    out = with_tombstones(merged, day_list).checkpoint(eager=True)
+    _write_partitions(out, rows_path, "day", ["file_id", "sheet_row"])
+    workbooks.quarantined_workbooks(newest).write.mode("append").parquet(quarantine_path)
+    registry = newest.select("path", "file_id", "exported_at")
+    if current is not None:
+        registry = current.join(newest.select("path"), "path", "left_anti").unionByName(registry)
+    registry.checkpoint(eager=True).write.mode("overwrite").parquet(files_path)
+    return days
