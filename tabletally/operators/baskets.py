@@ -200,6 +200,7 @@ def ranked_array(df: DataFrame, keys: Sequence[str], order_field: str, fields: S
 
 __all__ = [
     "basket_pairs",
+    "basket_summary",
     "best_and_least_item",
     "bottom_items",
     "categorize_items",
@@ -274,3 +275,98 @@ TOP_PAIRS_SQL = f"""{TOKENS_CTE}, {PAIRS_CTES},
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY baskets DESC, first_row_id, item_a, item_b) AS BIGINT)
                 AS rank FROM pc)
 SELECT day, rank, item_a, item_b, baskets FROM r WHERE rank <= 4"""
+
+
+def basket_summary(
+    tx: DataFrame,
+    top_k: int = 3,
+    bottom_k: int = 3,
+    pairs_k: int = 4,
+    rules: Sequence[tuple[str, Sequence[str]]] = DEFAULT_CATEGORY_RULES,
+    default: str = DEFAULT_CATEGORY,
+    with_pairs: bool = True,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """All basket lists of a day from one pass over the bills.
+
+    Returns one row per ``(*by, day)`` with at least one unit: ``top_items``
+    (rank, item, quantity), ``bottom_items`` (position, item, quantity),
+    ``top_pairs`` (rank, item_a, item_b, baskets), ``categories`` (rank,
+    category, quantity), ``best_item``, ``best_quantity`` and ``least_item``.
+
+    Each bill is turned, inside its row, into tagged rows — one per dish token,
+    one per token's category (a missing basket is one fallback unit), and one
+    per pair of distinct dishes — and a single aggregation by
+    ``(day, kind, key)`` counts them all, so the bills are scanned and
+    shuffled once for every list.  One window per day and kind then ranks the
+    counts (forwards, and backwards for the least sellers), and a last
+    aggregation by day collects the few rows each list keeps.
+    """
+    tokens = split_items("items")
+    row = "struct<kind:string,a:string,b:string,pos:bigint>"
+    item_rows = F.transform(
+        tokens, lambda t, i: F.struct(F.lit("item").alias("kind"), t.alias("a"), F.lit(None).cast("string").alias("b"),
+                                      i.cast("bigint").alias("pos"))
+    )
+    cat_rows = F.transform(
+        tokens, lambda t, i: F.struct(F.lit("cat").alias("kind"), categorize(t, rules, default).alias("a"),
+                                      F.lit(None).cast("string").alias("b"), i.cast("bigint").alias("pos"))
+    )
+    missing = F.when(
+        F.col("items").isNull(),
+        F.array(F.struct(F.lit("cat").alias("kind"), F.lit(default).alias("a"), F.lit(None).cast("string").alias("b"),
+                         F.lit(0).cast("bigint").alias("pos"))),
+    )
+    empty = F.array().cast(f"array<{row}>")
+    parts = [F.coalesce(item_rows, empty), F.coalesce(cat_rows, empty), F.coalesce(missing, empty)]
+    if with_pairs:
+        pair_rows = F.transform(
+            pairs_of(tokens), lambda p: F.struct(F.lit("pair").alias("kind"), p["item_a"].alias("a"),
+                                                 p["item_b"].alias("b"), F.lit(0).cast("bigint").alias("pos"))
+        )
+        parts.append(F.coalesce(pair_rows, empty))
+    units = dated(tx).select(*by, "day", "row_id", F.inline(F.concat(*parts)))
+    counts = units.groupBy(*by, "day", "kind", "a", "b").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("row_id", "pos")).alias("first")
+    )
+    keys = [*by, "day", "kind"]
+    forward = [F.desc("n"), F.asc("first"), F.asc("a"), F.asc("b")]
+    backward = [F.asc("n"), F.desc("first"), F.desc("a"), F.desc("b")]
+    ranked = rank_within(rank_within(counts, keys, forward, "rank"), keys, backward, "from_end")
+    kind = F.col("kind")
+    keep = ((kind == "item") & ((F.col("rank") <= max(top_k, 1)) | (F.col("from_end") <= max(bottom_k, 1)))) | (
+        (kind == "pair") & (F.col("rank") <= pairs_k)) | (kind == "cat")
+    kept = ranked.where(keep)
+
+    def listed(cond, *fields):
+        return F.sort_array(F.collect_list(F.when(cond, F.struct(*fields))))
+
+    is_item = kind == "item"
+    lists = kept.groupBy(*by, "day").agg(
+        listed(is_item & (F.col("rank") <= top_k), F.col("rank"), F.col("a").alias("item"),
+               F.col("n").alias("quantity")).alias("top_items"),
+        F.sort_array(F.collect_list(F.when(is_item & (F.col("from_end") <= bottom_k), F.struct(
+            F.col("from_end"), F.col("a").alias("item"), F.col("n").alias("quantity")))), asc=False).alias("tail"),
+        listed(kind == "pair", F.col("rank"), F.col("a").alias("item_a"), F.col("b").alias("item_b"),
+               F.col("n").alias("baskets")).alias("top_pairs"),
+        listed(kind == "cat", F.col("rank"), F.col("a").alias("category"), F.col("n").alias("quantity")).alias(
+            "categories"),
+        F.max(F.when(is_item & (F.col("rank") == 1), F.struct(F.col("a"), F.col("n")))).alias("best"),
+        F.max(F.when(is_item & (F.col("from_end") == 1), F.col("a"))).alias("least_item"),
+    )
+    bottom = F.transform(
+        "tail",
+        lambda x, i: F.struct((i + 1).cast("bigint").alias("position"), x["item"].alias("item"),
+                              x["quantity"].alias("quantity")),
+    )
+    return lists.select(
+        *by,
+        "day",
+        "top_items",
+        bottom.alias("bottom_items"),
+        "top_pairs",
+        "categories",
+        F.col("best.a").alias("best_item"),
+        F.col("best.n").alias("best_quantity"),
+        "least_item",
+    )

@@ -203,3 +203,34 @@ EXPERIENCE_REPORT_BY_OUTLET_SQL = DAILY_FEEDBACK_CTE.replace("GROUP BY day", "GR
 ) + """
 SELECT outlet_id, day, surveys, promoters, detractors, nps, complaints, complaint_pct, nps_band, complaint_alert,
        food_quality, ambiance, service_speed, staff_hospitality, menu_knowledge FROM x"""
+
+
+def mention_summary(fb: DataFrame, k: int = 3) -> DataFrame:
+    """``(day, top_liked, top_disliked)`` from one pass over the calls.
+
+    Each call yields up to two tagged rows (its liked and its disliked dish);
+    one aggregation counts both kinds, one window per day and kind ranks them,
+    and the ``k`` best of each kind are collected in rank order.
+    """
+    tagged = F.filter(
+        F.array(
+            F.struct(F.lit("like").alias("kind"), F.col("liked_item").alias("item")),
+            F.struct(F.lit("dislike").alias("kind"), F.col("disliked_item").alias("item")),
+        ),
+        lambda x: x["item"].isNotNull(),
+    )
+    counts = (
+        dated_calls(fb)
+        .select("day", "row_id", F.inline(tagged))
+        .groupBy("day", "kind", "item")
+        .agg(F.count(F.lit(1)).alias("mentions"), F.min("row_id").alias("first_row_id"))
+    )
+    ranked = rank_within(counts, ["day", "kind"], [F.desc("mentions"), F.asc("first_row_id")]).where(
+        F.col("rank") <= k
+    )
+
+    def listed(kind: str):
+        entry = F.struct(F.col("rank"), F.col("item"), F.col("mentions"))
+        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, entry)))
+
+    return ranked.groupBy("day").agg(listed("like").alias("top_liked"), listed("dislike").alias("top_disliked"))

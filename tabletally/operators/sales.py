@@ -1,24 +1,27 @@
 """Daily sales figures: revenue, orders, average value, day-over-day change and
 the new against returning split.
 
-Every figure is computed for all days at once.  The plan aggregates bills to
-one row per ``(customer, day)`` first (partial aggregation collapses even the
-walk-in number, which is on a tenth of all bills), and everything after that
-works on aggregated rows only:
-
-* daily totals are sums over the customer-day rows;
-* a customer's first day and its bill count on that day come from a second
-  aggregation by customer (``min`` and ``min_by``), so new bills per day are a
-  sum by first day, and returning bills are the day's bills minus those.
-
-No bill is joined against customer history, and no window runs over bills.
+Every figure is computed for all days at once, in one pipeline over the bills:
+
+1. bills are aggregated to one row per ``(customer, day)`` (partial
+   aggregation collapses even the walk-in number, which is on a tenth of all
+   bills, to one row per task and day before the shuffle);
+2. a window partitioned by customer gives each of those rows its customer's
+   first day — a customer holds at most one row per calendar day, so no
+   window partition grows with the number of bills;
+3. one aggregation by day sums bills, revenue, orders and the bills made
+   after the customer's first day (the returning orders);
+4. a range window over the daily rows (at most one per calendar day) brings in
+   the previous calendar day's values.
+
+No bill is joined against customer history, and the bills are scanned once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletally.functions.columns import safe_ratio
@@ -68,36 +71,29 @@ def first_days(tx: DataFrame, by: Sequence[str] = (), per_customer: DataFrame |
     return cd.groupBy(*by, "customer").agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
-        F.min_by("bills", "day").alias("first_day_bills"),
         F.sum("bills").cast("bigint").alias("bills"),
         F.count(F.lit(1)).alias("days"),
     )
 
 
-def new_bills_by_day(tx: DataFrame, by: Sequence[str] = (), per_customer: DataFrame | None = None) -> DataFrame:
-    """Bills made on their customer's first day, per ``(*by, day)``."""
-    fd = first_days(tx, by, per_customer)
-    return fd.groupBy(*by, F.col("first_day").alias("day")).agg(
-        F.sum("first_day_bills").cast("bigint").alias("first_day_bills")
-    )
-
-
 def with_previous_day(daily: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``prev_<col>`` from the previous calendar day, 0 when that day is absent.
 
-    A left self-join on ``day - 1`` of an already aggregated table; unlike
-    ``lag`` it never skips over a gap.
+    A window over the daily rows whose range frame is exactly "one day
+    before": unlike ``lag`` it never skips over a gap.  The rows are already
+    aggregated to one per calendar day (and ``by`` group), so even without
+    ``by`` the window holds only as many rows as there are days.
     """
-    prev = daily.select(
-        *by,
-        F.date_add("day", 1).alias("day"),
-        *[F.col(c).alias(f"prev_{c}") for c in cols],
+    w = Window.partitionBy(*by).orderBy("__day_number").rangeBetween(-1, -1)
+    out = daily.withColumn("__day_number", F.unix_date("day"))
+    out = out.select(
+        "*",
+        *[
+            F.coalesce(F.max(c).over(w), F.lit(0).cast(daily.schema[c].dataType)).alias(f"prev_{c}")
+            for c in cols
+        ],
     )
-    joined = null_safe_join(daily, prev, [*by, "day"], "left")
-    for c in cols:
-        zero = F.lit(0).cast(daily.schema[c].dataType)
-        joined = joined.withColumn(f"prev_{c}", F.coalesce(F.col(f"prev_{c}"), zero))
-    return joined
+    return out.drop("__day_number")
 
 
 def daily_revenue(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -155,30 +151,26 @@ def customer_split(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def split_totals(tx: DataFrame, by: Sequence[str] = (), history: DataFrame | None = None) -> DataFrame:
     """Daily totals plus ``returning_orders`` and ``new_orders``.
 
-    Without ``history`` the customers' first days come from ``tx`` itself.
-    With ``history`` — one row per ``(*by, customer)`` with its ``first_day``
-    over *all* bills, such as a stored customer index — ``tx`` may be just a
-    window of days: its customer-day rows are joined to the index and a bill
-    is returning when its day is after the customer's first day.
+    Without ``history`` the customers' first days come from ``tx`` itself
+    (a window by customer over customer-day rows).  With ``history`` — one
+    row per ``(*by, customer)`` with its ``first_day`` over *all* bills, such
+    as a stored customer index — ``tx`` may be just a window of days: its
+    customer-day rows are joined to the index.  A bill is returning when its
+    day is after its customer's first day.
     """
     cd = customer_days(tx, by)
-    totals = daily_totals(tx, by, per_customer=cd)
     if history is None:
-        firsts = new_bills_by_day(tx, by, per_customer=cd)
-        j = null_safe_join(totals, firsts, [*by, "day"], "left")
-        returning = (F.col("bills") - F.coalesce(F.col("first_day_bills"), F.lit(0))).cast("bigint")
+        flagged = cd.withColumn("first_day", F.min("day").over(Window.partitionBy(*by, "customer")))
     else:
-        known = null_safe_join(cd, history.select(*by, "customer", "first_day"), [*by, "customer"], "left")
-        back = known.groupBy(*by, "day").agg(
-            F.sum(F.when(F.col("day") > F.col("first_day"), F.col("bills")).otherwise(0)).alias("first_day_bills")
-        )
-        j = null_safe_join(totals, back, [*by, "day"], "left")
-        returning = F.coalesce(F.col("first_day_bills"), F.lit(0)).cast("bigint")
-    return (
-        j.withColumn("returning_orders", returning)
-        .withColumn("new_orders", (F.col("orders") - F.col("returning_orders")).cast("bigint"))
-        .drop("first_day_bills")
+        flagged = null_safe_join(cd, history.select(*by, "customer", "first_day"), [*by, "customer"], "left")
+    returning = F.when(F.col("day") > F.col("first_day"), F.col("bills")).otherwise(F.lit(0))
+    daily = flagged.groupBy(*by, "day").agg(
+        F.sum("bills").cast("bigint").alias("bills"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum(returning).cast("bigint").alias("returning_orders"),
     )
+    return daily.withColumn("new_orders", (F.col("orders") - F.col("returning_orders")).cast("bigint"))
 
 
 def daily_kpis(tx: DataFrame, by: Sequence[str] = (), history: DataFrame | None = None) -> DataFrame:

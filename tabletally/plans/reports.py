@@ -77,14 +77,8 @@ def sales_report(
     recomputing a window of days (see :func:`tabletally.operators.sales.split_totals`).
     """
     kpis = sales.daily_kpis(tx, history=history)
-    best = baskets.best_and_least_item(tx).select("day", "best_item", "best_quantity")
-    top = _list_per_day(baskets.top_items(tx, top_k), "rank", ["item", "quantity"], "top_items")
-    bottom = _list_per_day(baskets.bottom_items(tx, bottom_k), "position", ["item", "quantity"], "bottom_items")
-    pairs = _list_per_day(baskets.top_pairs(tx, pairs_k), "rank", ["item_a", "item_b", "baskets"], "top_pairs")
-    cats = _list_per_day(baskets.category_volume(tx), "rank", ["category", "quantity"], "categories")
-    j = kpis.join(best, "day", "left")
-    for part in (top, bottom, pairs, cats):
-        j = j.join(part, "day", "left")
+    lists = baskets.basket_summary(tx, top_k, bottom_k, pairs_k)
+    j = kpis.join(lists, "day", "left")
     return j.select(
         *SALES_REPORT_COLUMNS[:12],
         F.coalesce("best_item", F.lit("N/A")).alias("best_item"),
@@ -120,9 +114,7 @@ def experience_report(fb: DataFrame, k: int = 3, threshold: float = 10.0, with_l
     daily = feedback.daily_feedback(fb, threshold=threshold).select(*EXPERIENCE_COLUMNS)
     if not with_lists:
         return daily
-    liked = _list_per_day(feedback.most_liked_items(fb, k), "rank", ["item", "mentions"], "top_liked")
-    disliked = _list_per_day(feedback.most_disliked_items(fb, k), "rank", ["item", "mentions"], "top_disliked")
-    j = daily.join(liked, "day", "left").join(disliked, "day", "left")
+    j = daily.join(feedback.mention_summary(fb, k), "day", "left")
     return j.select(*EXPERIENCE_COLUMNS, _or_empty("top_liked", MENTION), _or_empty("top_disliked", MENTION))
 
 
@@ -176,10 +168,11 @@ def daily_snapshot(tx: DataFrame, d: DateLike, top_k: int = 10) -> DataFrame:
     history = sales.dated(tx).where(F.col("day") <= day)
     today = history.where(F.col("day") == day)
     split = sales.split_totals(history).where(F.col("day") == day)
-    ends = baskets.best_and_least_item(today)
-    top = _list_per_day(baskets.top_items(today, top_k), "rank", ["item", "quantity"], "top10")
+    lists = baskets.basket_summary(today, top_k=top_k, bottom_k=1, with_pairs=False).select(
+        "day", "best_item", "best_quantity", "least_item", F.col("top_items").alias("top10")
+    )
     one = tx.sparkSession.range(1).select(day.alias("day"))
-    j = one.join(split, "day", "left").join(ends, "day", "left").join(top, "day", "left")
+    j = one.join(split, "day", "left").join(lists, "day", "left")
     return j.select(
         "day",
         F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"),
@@ -253,33 +246,34 @@ def _joined_text(df: DataFrame, order_field: str, text: Column, name: str) -> Da
 
 def sales_list_text(tx: DataFrame) -> DataFrame:
     """Best sellers, least sellers and popular pairs of each sales day as text lists."""
-    top = _joined_text(
-        baskets.top_items(tx, 3),
-        "rank",
-        F.format_string("%d. %s (%d units)", "rank", "item", "quantity"),
-        "top_text",
-    )
-    bottom = _joined_text(
-        baskets.bottom_items(tx, 3), "position", F.format_string("%s (%d units)", "item", "quantity"), "bottom_text"
-    )
-    pairs = _joined_text(
-        baskets.top_pairs(tx, 4),
-        "rank",
-        F.format_string("%s + %s (%d times)", "item_a", "item_b", "baskets"),
-        "pairs_text",
+    lists = baskets.basket_summary(tx, 3, 3, 4)
+
+    def text(name, fmt, *fields):
+        return F.array_join(F.transform(name, lambda x: F.format_string(fmt, *[x[f] for f in fields])), "\n")
+
+    texts = lists.select(
+        "day",
+        text("top_items", "%d. %s (%d units)", "rank", "item", "quantity").alias("top_text"),
+        text("bottom_items", "%s (%d units)", "item", "quantity").alias("bottom_text"),
+        text("top_pairs", "%s + %s (%d times)", "item_a", "item_b", "baskets").alias("pairs_text"),
     )
     days = sales.dated(tx).select("day").distinct()
-    j = days.join(top, "day", "left").join(bottom, "day", "left").join(pairs, "day", "left")
+    j = days.join(texts, "day", "left")
     return j.select("day", *[F.coalesce(c, F.lit("")).alias(c) for c in ("top_text", "bottom_text", "pairs_text")])
 
 
 def feedback_list_text(fb: DataFrame, k: int = 3) -> DataFrame:
     """Most liked and most disliked dishes of each feedback day as text lists."""
-    entry = F.format_string("• %s (%d mentions)", "item", "mentions")
-    liked = _joined_text(feedback.most_liked_items(fb, k), "rank", entry, "liked_text")
-    disliked = _joined_text(feedback.most_disliked_items(fb, k), "rank", entry, "disliked_text")
+
+    def text(name):
+        entry = lambda x: F.format_string("• %s (%d mentions)", x["item"], x["mentions"])
+        return F.when(F.size(name) > 0, F.array_join(F.transform(name, entry), "\n"))
+
+    lists = feedback.mention_summary(fb, k).select(
+        "day", text("top_liked").alias("liked_text"), text("top_disliked").alias("disliked_text")
+    )
     days = feedback.dated_calls(fb).select("day").distinct()
-    j = days.join(liked, "day", "left").join(disliked, "day", "left")
+    j = days.join(lists, "day", "left")
     return j.select(
         "day",
         F.coalesce("liked_text", F.lit("No data")).alias("liked_text"),
