@@ -7,7 +7,7 @@ raw Parquet scan as a pushed range filter on the timestamp.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletally.operators.common import DateLike, as_date
@@ -48,27 +48,38 @@ def default_report_day(tx: DataFrame, today: DateLike) -> DataFrame:
     return b.select(F.when(inside, y).otherwise(F.col("last_day")).alias("day"))
 
 
+def fill_day_gaps(daily: DataFrame) -> DataFrame:
+    """Every calendar day from the first to the last row of ``daily`` (one row per day).
+
+    Adds ``calendar_day``: each row is repeated for itself and the empty days
+    up to the next row's day, found with ``lead`` over the daily rows.  The
+    window has no partition key, but it only ever holds one row per calendar
+    day of history, however many bills there are.
+    """
+    nxt = F.lead("day").over(Window.orderBy("day"))
+    spans = daily.withColumn("__last_day", F.coalesce(F.date_sub(nxt, 1), F.col("day")))
+    return spans.select("*", F.explode(F.sequence("day", "__last_day")).alias("calendar_day")).drop("__last_day")
+
+
+def sales_days(tx: DataFrame) -> DataFrame:
+    """``(day)``: the distinct days with at least one bill."""
+    return tx.where(F.col("day").isNotNull()).groupBy("day").agg(F.lit(True).alias("has_sales"))
+
+
 def day_coverage(tx: DataFrame, fb: DataFrame) -> DataFrame:
     """One row per calendar day from the first to the last bill day, gaps included:
     ``has_sales`` and ``has_feedback``.
 
-    The day range is generated from the one-row bounds; the two tables are
-    reduced to their distinct days before the joins, so only a few hundred
-    rows per year of history are joined.
+    Both tables are reduced to their distinct days first; the day range is
+    filled from the bill days, so only a few hundred rows per year of history
+    are joined.
     """
-    days = date_bounds(tx).where(F.col("first_day").isNotNull()).select(
-        F.explode(F.sequence("first_day", "last_day")).alias("day")
+    filled = fill_day_gaps(sales_days(tx)).select(
+        F.col("calendar_day").alias("day"), (F.col("calendar_day") == F.col("day")).alias("has_sales")
     )
-    sales_days = tx.where(F.col("day").isNotNull()).groupBy("day").agg(F.lit(True).alias("has_sales"))
     fb_days = fb.where(F.col("day").isNotNull()).groupBy("day").agg(F.lit(True).alias("has_feedback"))
-    return (
-        days.join(sales_days, "day", "left")
-        .join(fb_days, "day", "left")
-        .select(
-            "day",
-            F.coalesce("has_sales", F.lit(False)).alias("has_sales"),
-            F.coalesce("has_feedback", F.lit(False)).alias("has_feedback"),
-        )
+    return filled.join(fb_days, "day", "left").select(
+        "day", "has_sales", F.coalesce("has_feedback", F.lit(False)).alias("has_feedback")
     )
 
 

@@ -205,12 +205,10 @@ SELECT outlet_id, day, surveys, promoters, detractors, nps, complaints, complain
        food_quality, ambiance, service_speed, staff_hospitality, menu_knowledge FROM x"""
 
 
-def mention_summary(fb: DataFrame, k: int = 3) -> DataFrame:
-    """``(day, top_liked, top_disliked)`` from one pass over the calls.
+def mention_counts(fb: DataFrame) -> DataFrame:
+    """``(day, kind, item, mentions, first_row_id)`` for both kinds (``like``, ``dislike``) in one pass.
 
-    Each call yields up to two tagged rows (its liked and its disliked dish);
-    one aggregation counts both kinds, one window per day and kind ranks them,
-    and the ``k`` best of each kind are collected in rank order.
+    Each call yields up to two tagged rows, its liked and its disliked dish.
     """
     tagged = F.filter(
         F.array(
@@ -219,12 +217,17 @@ def mention_summary(fb: DataFrame, k: int = 3) -> DataFrame:
         ),
         lambda x: x["item"].isNotNull(),
     )
-    counts = (
+    return (
         dated_calls(fb)
         .select("day", "row_id", F.inline(tagged))
         .groupBy("day", "kind", "item")
         .agg(F.count(F.lit(1)).alias("mentions"), F.min("row_id").alias("first_row_id"))
     )
+
+
+def mention_summary(fb: DataFrame, k: int = 3) -> DataFrame:
+    """``(day, top_liked, top_disliked)``: the ``k`` most named dishes of each kind, in rank order."""
+    counts = mention_counts(fb)
     ranked = rank_within(counts, ["day", "kind"], [F.desc("mentions"), F.asc("first_row_id")]).where(
         F.col("rank") <= k
     )

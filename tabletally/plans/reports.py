@@ -25,7 +25,7 @@ from tabletally.functions.columns import (
 )
 from tabletally.operators import baskets, feedback, sales
 from tabletally.operators.common import DateLike, as_date
-from tabletally.operators.days import day_coverage
+from tabletally.operators.days import fill_day_gaps
 from tabletally.sources.tables import TYPED_FEEDBACK_SQL
 
 TOP_ITEM = "struct<rank:bigint,item:string,quantity:bigint>"
@@ -208,12 +208,23 @@ DAY_HEALTH_COLUMNS = (
 )
 
 
+def _day_overview(tx: DataFrame, fb: DataFrame) -> DataFrame:
+    """Every selectable day with the sales and experience headline figures (and complaints)."""
+    kpis = sales.daily_kpis(tx).select("day", "revenue", "orders", "avg_order_value", "returning_orders")
+    filled = fill_day_gaps(kpis)
+    has_sales = F.col("calendar_day") == F.col("day")
+    cov = filled.select(
+        F.col("calendar_day").alias("day"),
+        has_sales.alias("has_sales"),
+        *[F.when(has_sales, F.col(c)).alias(c) for c in ("revenue", "orders", "avg_order_value", "returning_orders")],
+    )
+    exp = feedback.daily_feedback(fb).select("day", "surveys", "nps", "complaint_pct", "complaints")
+    return cov.join(exp, "day", "left").withColumn("has_feedback", F.col("surveys").isNotNull())
+
+
 def day_health(tx: DataFrame, fb: DataFrame) -> DataFrame:
     """One row per selectable day with the sales and the experience headline side by side."""
-    cov = day_coverage(tx, fb)
-    kpis = sales.daily_kpis(tx).select("day", "revenue", "orders", "avg_order_value", "returning_orders")
-    exp = feedback.daily_feedback(fb).select("day", "surveys", "nps", "complaint_pct")
-    return cov.join(kpis, "day", "left").join(exp, "day", "left").select(*DAY_HEALTH_COLUMNS)
+    return _day_overview(tx, fb).select(*DAY_HEALTH_COLUMNS)
 
 
 def city_daily_revenue(tx: DataFrame, outlets: DataFrame) -> DataFrame:
@@ -222,11 +233,16 @@ def city_daily_revenue(tx: DataFrame, outlets: DataFrame) -> DataFrame:
 
 
 def dish_feedback_vs_sales(tx: DataFrame, fb: DataFrame) -> DataFrame:
-    """Per day and dish: units sold beside liked and disliked mentions (0 when absent)."""
+    """Per day and dish: units sold beside liked and disliked mentions (0 when absent).
+
+    Liked and disliked mentions are counted in one pass over the calls.
+    """
     sold = baskets.item_counts(tx).select("day", "item", F.col("quantity").alias("units_sold"))
-    liked = feedback.liked_mentions(fb).select("day", "item", F.col("mentions").alias("liked"))
-    disliked = feedback.disliked_mentions(fb).select("day", "item", F.col("mentions").alias("disliked"))
-    j = sold.join(liked, ["day", "item"], "full").join(disliked, ["day", "item"], "full")
+    named = feedback.mention_counts(fb).groupBy("day", "item").agg(
+        F.sum(F.when(F.col("kind") == "like", F.col("mentions"))).alias("liked"),
+        F.sum(F.when(F.col("kind") == "dislike", F.col("mentions"))).alias("disliked"),
+    )
+    j = sold.join(named, ["day", "item"], "full")
     return j.select(
         "day",
         "item",
@@ -293,9 +309,7 @@ def trend_labels(tx: DataFrame) -> DataFrame:
 
 def format_metrics(tx: DataFrame, fb: DataFrame) -> DataFrame:
     """The headline figures of each selectable day as display text."""
-    h = day_health(tx, fb)
-    exp = feedback.daily_feedback(fb).select("day", "complaints")
-    j = h.join(exp, "day", "left")
+    j = _day_overview(tx, fb)
     return j.select(
         "day",
         F.concat(F.lit(RUPEE), format_whole("revenue")).alias("revenue_text"),
