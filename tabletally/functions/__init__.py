@@ -9,10 +9,13 @@ from tabletally.functions.columns import (
     categorize,
     complaint_alert,
     format_count,
+    format_metric,
     format_one_decimal,
     format_whole,
     normalize_customer,
     nps_band,
+    parse_day,
+    parse_timestamp,
     safe_ratio,
     split_items,
     strip_whitespace,
@@ -28,10 +31,13 @@ __all__ = [
     "categorize",
     "complaint_alert",
     "format_count",
+    "format_metric",
     "format_one_decimal",
     "format_whole",
     "normalize_customer",
     "nps_band",
+    "parse_day",
+    "parse_timestamp",
     "safe_ratio",
     "split_items",
     "strip_whitespace",

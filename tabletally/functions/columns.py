@@ -158,3 +158,42 @@ def trend_label(diff: Column | str, pct: Column | str, kind: str) -> Column:
     if kind == "orders":
         return F.concat(arrow, F.lit(" "), format_count(F.abs(d)), F.lit(" orders "), pct_text)
     raise ValueError(f"unknown trend kind {kind!r}; use 'money' or 'orders'")
+
+
+ISO_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
+
+
+def parse_timestamp(c: Column | str, formats: Sequence[str] = (ISO_TIMESTAMP, "yyyy-MM-dd")) -> Column:
+    """Text (or a timestamp) to a zone-less timestamp, trying ``formats`` in order.
+
+    Formats are explicit, never guessed.  A value that matches none of them
+    fails the query with the value in the message, rather than turning into a
+    missing date silently.
+    """
+    col = _col(c)
+    text = col.cast("string")
+    parsed = None
+    for fmt in formats:
+        attempt = F.try_to_timestamp(text, F.lit(fmt))
+        parsed = attempt if parsed is None else F.coalesce(parsed, attempt)
+    parsed = parsed.cast("timestamp_ntz")
+    return F.when(col.isNull(), F.lit(None).cast("timestamp_ntz")).when(
+        parsed.isNull(), F.raise_error(F.concat(F.lit("unparseable date: "), text)).cast("timestamp_ntz")
+    ).otherwise(parsed)
+
+
+def parse_day(c: Column | str, formats: Sequence[str] = (ISO_TIMESTAMP, "yyyy-MM-dd")) -> Column:
+    """The calendar date of :func:`parse_timestamp`; time of day is dropped."""
+    return F.to_date(parse_timestamp(c, formats))
+
+
+def format_metric(c: Column | str, kind: str) -> Column:
+    """Display text of a figure: ``money`` and ``nps`` as whole numbers with
+    thousands separators, ``pct`` with one decimal, ``count`` as an integer."""
+    if kind in ("money", "nps"):
+        return format_whole(c)
+    if kind == "pct":
+        return format_one_decimal(c)
+    if kind == "count":
+        return format_count(c)
+    raise ValueError(f"unknown metric kind {kind!r}; use money, nps, pct or count")

@@ -148,7 +148,7 @@ def category_volume(
     """``(day, category, quantity, rank)``: units per menu category, ranked per day.
 
     With ``count_missing`` a bill whose basket is null adds one unit of the
-    fallback category at position 0, as the dashboard always did.
+    fallback category at position 0, so every bill shows in the mix.
     """
     units = explode_items(dated(tx), keep_missing=count_missing, by=by)
     category = F.when(F.col("item").isNull(), F.lit(default)).otherwise(categorize("item", rules, default))

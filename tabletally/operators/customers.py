@@ -26,7 +26,7 @@ def known_customers(tx: DataFrame, d: DateLike) -> DataFrame:
     return dated(tx).where(F.col("day") < as_date(d)).select("customer").distinct()
 
 
-def returning_bills(tx: DataFrame) -> DataFrame:
+def returning_bills(tx: DataFrame, match_anonymous: bool = True) -> DataFrame:
     """Bills whose customer bought on an earlier day, with that customer's first day.
 
     This is the one place a bill meets its customer's history: a null-safe
@@ -37,6 +37,8 @@ def returning_bills(tx: DataFrame) -> DataFrame:
     """
     firsts = first_days(tx).select("customer", "first_day")
     bills = dated(tx).select("row_id", "day", "customer")
+    if not match_anonymous:
+        bills = bills.where(F.col("customer").isNotNull())
     j = null_safe_join(bills, firsts, ["customer"], "inner")
     return j.where(F.col("day") > F.col("first_day")).select("row_id", "day", "customer", "first_day")
 
@@ -44,12 +46,17 @@ def returning_bills(tx: DataFrame) -> DataFrame:
 def normalize_customers(raw_bills: DataFrame) -> DataFrame:
     """Audit of the key cleaning: ``(raw_phone, customer, bills)`` per raw spelling.
 
-    Reads raw bills; copies of a ``row_id`` count once.
+    Reads raw bills; copies of a ``row_id`` count once.  Copies are removed
+    first (a shuffle on ``row_id``, which is uniform), so the count per
+    spelling is a plain count that partial aggregation collapses even for the
+    walk-in number, instead of a distinct count keyed by the skewed spelling.
     """
     return (
-        raw_bills.where(F.col("customer_phone").isNotNull())
+        raw_bills.select("row_id", "customer_phone")
+        .dropDuplicates(["row_id"])
+        .where(F.col("customer_phone").isNotNull())
         .groupBy(F.col("customer_phone").alias("raw_phone"))
-        .agg(F.count_distinct("row_id").alias("bills"))
+        .agg(F.count(F.lit(1)).alias("bills"))
         .select("raw_phone", normalize_customer("raw_phone").alias("customer"), "bills")
     )
 

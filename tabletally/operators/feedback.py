@@ -93,10 +93,11 @@ def complaint_alerts(fb: DataFrame, threshold: float = 10.0) -> DataFrame:
     return daily_feedback(fb, threshold=threshold).select("day", "complaint_pct", "complaint_alert")
 
 
-def rating_means(fb: DataFrame) -> DataFrame:
-    """``(day, pillar, mean_rating)``: five rows per day, each skipping its own nulls."""
-    means = daily_feedback(fb).select("day", *[F.col(c).alias(label) for label, c in RATING_PILLARS])
-    return means.unpivot("day", [label for label, _ in RATING_PILLARS], "pillar", "mean_rating")
+def rating_means(fb: DataFrame, pillars: Sequence[tuple[str, str]] = RATING_PILLARS) -> DataFrame:
+    """``(day, pillar, mean_rating)``: one row per day and ``(label, column)`` pillar,
+    each mean skipping only its own nulls."""
+    means = dated_calls(fb).groupBy("day").agg(*[F.avg(c).alias(label) for label, c in pillars])
+    return means.unpivot("day", [label for label, _ in pillars], "pillar", "mean_rating")
 
 
 def complaints(fb: DataFrame) -> DataFrame:

@@ -139,16 +139,18 @@ def orders_change(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def customer_split(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def customer_split(tx: DataFrame, by: Sequence[str] = (), match_anonymous: bool = True) -> DataFrame:
     """``(*by, day, new_orders, returning_orders)``.
 
     Returning counts the day's bills (with or without a value) whose customer
     bought on an earlier day; new is orders minus returning and may be negative.
     """
-    return split_totals(tx, by).select(*by, "day", "new_orders", "returning_orders")
+    return split_totals(tx, by, match_anonymous=match_anonymous).select(*by, "day", "new_orders", "returning_orders")
 
 
-def split_totals(tx: DataFrame, by: Sequence[str] = (), history: DataFrame | None = None) -> DataFrame:
+def split_totals(
+    tx: DataFrame, by: Sequence[str] = (), history: DataFrame | None = None, match_anonymous: bool = True
+) -> DataFrame:
     """Daily totals plus ``returning_orders`` and ``new_orders``.
 
     Without ``history`` the customers' first days come from ``tx`` itself
@@ -156,14 +158,19 @@ def split_totals(tx: DataFrame, by: Sequence[str] = (), history: DataFrame | Non
     row per ``(*by, customer)`` with its ``first_day`` over *all* bills, such
     as a stored customer index — ``tx`` may be just a window of days: its
     customer-day rows are joined to the index.  A bill is returning when its
-    day is after its customer's first day.
+    day is after its customer's first day.  Bills without a customer key
+    count as one customer (``match_anonymous``, the default) or are never
+    returning.
     """
     cd = customer_days(tx, by)
     if history is None:
         flagged = cd.withColumn("first_day", F.min("day").over(Window.partitionBy(*by, "customer")))
     else:
         flagged = null_safe_join(cd, history.select(*by, "customer", "first_day"), [*by, "customer"], "left")
-    returning = F.when(F.col("day") > F.col("first_day"), F.col("bills")).otherwise(F.lit(0))
+    is_back = F.col("day") > F.col("first_day")
+    if not match_anonymous:
+        is_back = is_back & F.col("customer").isNotNull()
+    returning = F.when(is_back, F.col("bills")).otherwise(F.lit(0))
     daily = flagged.groupBy(*by, "day").agg(
         F.sum("bills").cast("bigint").alias("bills"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
@@ -173,12 +180,14 @@ def split_totals(tx: DataFrame, by: Sequence[str] = (), history: DataFrame | Non
     return daily.withColumn("new_orders", (F.col("orders") - F.col("returning_orders")).cast("bigint"))
 
 
-def daily_kpis(tx: DataFrame, by: Sequence[str] = (), history: DataFrame | None = None) -> DataFrame:
+def daily_kpis(
+    tx: DataFrame, by: Sequence[str] = (), history: DataFrame | None = None, match_anonymous: bool = True
+) -> DataFrame:
     """The headline sales figures of every day with a bill (per ``by`` group).
 
     ``history`` is an optional customer first-day index, see :func:`split_totals`.
     """
-    t = _changes(split_totals(tx, by, history), by)
+    t = _changes(split_totals(tx, by, history, match_anonymous), by)
     return t.select(
         *by,
         "day",
@@ -232,6 +241,23 @@ def city_daily_revenue(tx: DataFrame, outlets: DataFrame) -> DataFrame:
     )
 
 
+def hourly_sales(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, day, hour, revenue, orders, bills)``: the day's figures by hour of the bill time.
+
+    Shows the service peaks behind a day's totals; summed over hours they
+    equal :func:`daily_totals`.
+    """
+    return (
+        dated(tx)
+        .groupBy(*by, "day", F.hour("ts").alias("hour"))
+        .agg(
+            F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
+            F.count("amount").alias("orders"),
+            F.count(F.lit(1)).alias("bills"),
+        )
+    )
+
+
 # Reference SQL (DuckDB) over the raw ``bills`` view, for the tests.  Returning
 # bills are found with a correlated EXISTS against history, an independent
 # formulation of the first-day arithmetic above.
@@ -298,3 +324,8 @@ SELECT o.city, b.day, CAST(COALESCE(SUM(b.amount), 0) AS DECIMAL(28,2)) AS reven
        CAST(COUNT(b.amount) AS BIGINT) AS orders
 FROM db b LEFT JOIN outlets o ON o.outlet_id = b.outlet_id
 GROUP BY o.city, b.day"""
+
+HOURLY_SALES_SQL = f"""{BILLS_CTE}
+SELECT day, CAST(hour(ts) AS INTEGER) AS hour, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS revenue,
+       CAST(COUNT(amount) AS BIGINT) AS orders, CAST(COUNT(*) AS BIGINT) AS bills
+FROM db GROUP BY day, hour(ts)"""

@@ -111,6 +111,11 @@ def run_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
     return sales.daily_kpis(read_bills(spark, base))
 
 
+def run_hourly_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue and orders per day and hour of the bill time."""
+    return sales.hourly_sales(read_bills(spark, base))
+
+
 def run_sales_report_by_outlet(spark: SparkSession, base: str) -> DataFrame:
     return reports.sales_report_by_outlet(read_bills(spark, base))
 

@@ -59,34 +59,34 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``tabletally`` importable by the session's Python workers (once per application).
 
-    Only the workbook decoder runs Python on executors.  When the package is
-    not installed on the cluster, a zip of it is added with
-    ``SparkContext.addPyFile``, which Spark distributes to every executor.
-    The zip is written below the shared folder when that is a plain path.
+    Only the workbook decoder runs Python on executors.  On a cluster the
+    package is expected to be installed on every node (or passed with
+    ``--py-files``).  When the shared folder is a plain file-system path — a
+    single host or a shared mount — a zip of the package is written there and
+    added with ``SparkContext.addPyFile``, which also covers local sessions.
     """
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = os.path.dirname(pkg_dir)
     target = shared_dir(spark)
     if target.startswith("file:"):
         target = target[len("file:"):]
     if "://" in target:
-        target = tempfile.mkdtemp(prefix="tabletally-pyfiles-")
-    else:
-        target = f"{target}/tabletally/pyfiles"
-        os.makedirs(target, exist_ok=True)
+        _SHIPPED.add(app)
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    target = f"{target}/tabletally/pyfiles"
+    os.makedirs(target, exist_ok=True)
     path = f"{target}/tabletally-{app}-{uuid.uuid4().hex[:8]}.zip"
     with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
         for folder, _, files in os.walk(pkg_dir):
             for f in files:
-                if f.endswith((".py", ".sql")):
+                if f.endswith(".py"):
                     full = os.path.join(folder, f)
                     z.write(full, os.path.relpath(full, root))
     sc.addPyFile(path)

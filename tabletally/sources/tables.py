@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletally.functions.columns import WHITESPACE, normalize_customer
+from tabletally.functions.columns import WHITESPACE, normalize_customer, parse_timestamp
 from tabletally.schema import (
     MONEY,
     RATING_COLUMNS,
@@ -37,6 +37,15 @@ def nan_to_null(c):
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col.cast("double"))
 
 
+def as_timestamp(raw: DataFrame, column: str):
+    """A raw time column as ``TIMESTAMP_NTZ``: timestamps are kept, text is parsed
+    with the explicit formats of :func:`parse_timestamp`."""
+    kind = raw.schema[column].dataType.typeName()
+    if kind in ("string", "varchar", "char"):
+        return parse_timestamp(column)
+    return F.col(column).cast("timestamp_ntz")
+
+
 def load_transactions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Type raw bills.
 
@@ -48,7 +57,7 @@ def load_transactions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     survives does not matter.
     """
     require_columns(raw, RAW_BILL_COLUMNS, "bills")
-    ts = F.col("bill_ts").cast("timestamp_ntz")
+    ts = as_timestamp(raw, "bill_ts")
     typed = raw.select(
         F.col("row_id").cast("bigint").alias("row_id"),
         F.col("outlet_id").cast("bigint").alias("outlet_id"),
@@ -71,7 +80,7 @@ def load_feedback(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     text is kept exactly as given.
     """
     require_columns(raw, RAW_FEEDBACK_COLUMNS, "feedback_calls")
-    ts = F.col("call_ts").cast("timestamp_ntz")
+    ts = as_timestamp(raw, "call_ts")
     typed = raw.select(
         F.col("row_id").cast("bigint").alias("row_id"),
         F.col("outlet_id").cast("bigint").alias("outlet_id"),

@@ -142,3 +142,17 @@ def test_trend_labels_round_half_even(spark):
     summary = by_day(reports.daily_summary_text(tx))[D(2026, 1, 2)]["summary"]
     assert summary == ("On 2026-01-02, 1 orders generated ₹300 (▲ 50.0% vs yesterday). The top-performing item "
                        "was A. Retention stood at 1 returning vs 0 new customers.")
+
+
+def test_anonymous_bills_can_be_kept_apart(tx):
+    split = by_day(sales.customer_split(tx, match_anonymous=False))
+    assert split[D(2026, 1, 2)]["returning_orders"] == 1
+    from tabletally.operators.customers import returning_bills
+
+    rows = returning_bills(tx, match_anonymous=False).collect()
+    assert sorted(r["row_id"] for r in rows) == [4]
+
+
+def test_rating_means_with_chosen_pillars(fb):
+    rows = feedback.rating_means(fb, [("Food", "food_quality")]).where(F.col("day") == D(2026, 1, 1)).collect()
+    assert [(r["pillar"], r["mean_rating"]) for r in rows] == [("Food", 4.0)]

@@ -65,3 +65,20 @@ def test_display_rounding_matches_python(spark):
 def test_safe_ratio(spark):
     df = spark.createDataFrame([(1, 0), (1, -2), (1, 4)], "n int, d int")
     assert [r[0] for r in df.select(C.safe_ratio("n", "d", 100.0)).collect()] == [0.0, 0.0, 25.0]
+
+
+def test_parse_day_formats_and_failure(spark):
+    import pytest
+
+    df = spark.createDataFrame([("2026-01-02 23:59:59",), ("2026-01-03",), (None,)], "v string")
+    got = [r[0] for r in df.select(C.parse_day("v")).collect()]
+    assert [str(d) if d else None for d in got] == ["2026-01-02", "2026-01-03", None]
+    bad = spark.createDataFrame([("03/04/2026",)], "v string")
+    with pytest.raises(Exception, match="unparseable date"):
+        bad.select(C.parse_day("v")).collect()
+
+
+def test_format_metric(spark):
+    df = spark.createDataFrame([(1234.5, 10.05, 7)], "m double, p double, n bigint")
+    r = df.select(C.format_metric("m", "money"), C.format_metric("p", "pct"), C.format_metric("n", "count")).first()
+    assert tuple(r) == ("1,234", f"{10.05:.1f}", "7")

@@ -37,6 +37,8 @@ def wb(spark):
     })
     inline_1904 = build({"Daily Transactions": [TX_HEAD, [SERIAL_2026_01_01_NOON - 1462, 42, 5, "Dosa"]]},
                         date1904=True, shared=False)
+    # Deliberately broken inputs made up for the test: a cut-off package, a
+    # workbook without the transactions sheet and bytes that are no zip at all.
     truncated = good[: len(good) // 2]
     no_sheet = build({"Other": [["x"]]})
     return files(spark, [(1, good), (2, inline_1904), (3, truncated), (4, no_sheet), (5, b"not a zip")])
