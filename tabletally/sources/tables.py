@@ -3,6 +3,9 @@
 Typing is a projection with casts plus one de-duplication by ``row_id``: the
 exports may deliver a row twice as an exact copy.  The de-duplication is a
 shuffle on ``row_id``, which is uniformly distributed, so it does not skew.
+Because copies are exact, the row's ``day`` is part of the de-duplication key
+too: that changes nothing in the result, but lets a filter on ``day`` pass
+below the de-duplication to the Parquet scan (or to partition pruning).
 Everything else is row-local and stays inside whole-stage codegen.
 """
 
@@ -68,7 +71,7 @@ def load_transactions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
         F.col("dishes_ordered").cast("string").alias("items"),
         F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at"),
     )
-    return typed.dropDuplicates(["row_id"]) if dedupe else typed
+    return typed.dropDuplicates(["row_id", "day"]) if dedupe else typed
 
 
 def load_feedback(raw: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -95,7 +98,7 @@ def load_feedback(raw: DataFrame, dedupe: bool = True) -> DataFrame:
         F.col("least_liked_dish").cast("string").alias("disliked_item"),
         F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at"),
     )
-    return typed.dropDuplicates(["row_id"]) if dedupe else typed
+    return typed.dropDuplicates(["row_id", "day"]) if dedupe else typed
 
 
 def read_bills(spark: SparkSession, base: str) -> DataFrame:
