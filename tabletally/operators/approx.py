@@ -24,9 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletally.functions.columns import basket_pairs as pairs_of
-from tabletally.functions.columns import split_items
-from tabletally.operators.baskets import explode_items
+from tabletally.operators.baskets import explode_items, explode_pairs
 from tabletally.operators.common import rank_within
 from tabletally.operators.sales import dated, split_totals
 
@@ -53,7 +51,7 @@ def approx_top_pairs(tx: DataFrame, k: int = 4, max_tracked: int = PAIRS_TRACKED
     A pair is sketched as the JSON text of ``[item_a, item_b]``, which turns
     back into the two names exactly.
     """
-    pairs = dated(tx).select("day", F.inline(pairs_of(split_items("items"))))
+    pairs = explode_pairs(dated(tx), ["day"])
     keyed = pairs.select("day", F.to_json(F.array("item_a", "item_b")).alias("pair"))
     sketched = keyed.groupBy("day").agg(_top_k(F.col("pair"), k, max_tracked).alias("top"))
     flat = sketched.select("day", F.inline("top")).select(

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tabletally.functions.columns import (
     DEFAULT_CATEGORY,
     DEFAULT_CATEGORY_RULES,
-    basket_pairs as pairs_of,
     categorize,
     split_items,
 )
@@ -161,19 +160,28 @@ def category_volume(
     return ranked.select(*by, "day", "category", "quantity", "rank")
 
 
-def basket_pairs(tx: DataFrame) -> DataFrame:
-    """``(row_id, day, item_a, item_b)``: every unordered pair of distinct dishes of a bill.
+def explode_pairs(tx: DataFrame, keep: Sequence[str] = ("row_id", "day")) -> DataFrame:
+    """``(*keep, item_a, item_b)``: one row per unordered pair of distinct dishes of a bill.
 
-    Pairs are built inside the row from the sorted distinct tokens, so there
-    is no self-join; a bill with ``n`` distinct dishes gives ``n(n-1)/2`` rows
-    and large baskets are never cut.
+    The bill's distinct dishes are sorted by code point; each dish at
+    position ``i`` is paired with every dish after it.  Two generators inside
+    the row — no self-join, no nested lambdas — so a bill with ``n`` distinct
+    dishes gives ``n(n-1)/2`` rows and large baskets are never cut.
     """
-    return tx.select("row_id", "day", F.inline(pairs_of(split_items("items"))))
+    sorted_set = F.array_sort(F.array_distinct(split_items("items")))
+    heads = tx.select(*keep, sorted_set.alias("__u")).select(*keep, "__u", F.posexplode("__u").alias("__i", "item_a"))
+    partners = F.slice("__u", F.col("__i") + 2, F.size("__u"))
+    return heads.select(*keep, "item_a", F.explode(partners).alias("item_b"))
+
+
+def basket_pairs(tx: DataFrame) -> DataFrame:
+    """``(row_id, day, item_a, item_b)``: every unordered pair of distinct dishes of a bill."""
+    return explode_pairs(tx)
 
 
 def pair_counts(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(day, item_a, item_b, baskets, first_row_id)`` over dated bills."""
-    pairs = dated(tx).select(*by, "row_id", "day", F.inline(pairs_of(split_items("items"))))
+    pairs = explode_pairs(dated(tx), [*by, "row_id", "day"])
     return pairs.groupBy(*by, "day", "item_a", "item_b").agg(
         F.count(F.lit(1)).alias("baskets"), F.min("row_id").alias("first_row_id")
     )
@@ -304,28 +312,28 @@ def basket_summary(
     """
     tokens = split_items("items")
     row = "struct<kind:string,a:string,b:string,pos:bigint>"
-    item_rows = F.transform(
-        tokens, lambda t, i: F.struct(F.lit("item").alias("kind"), t.alias("a"), F.lit(None).cast("string").alias("b"),
-                                      i.cast("bigint").alias("pos"))
-    )
-    cat_rows = F.transform(
-        tokens, lambda t, i: F.struct(F.lit("cat").alias("kind"), categorize(t, rules, default).alias("a"),
-                                      F.lit(None).cast("string").alias("b"), i.cast("bigint").alias("pos"))
-    )
-    missing = F.when(
-        F.col("items").isNull(),
-        F.array(F.struct(F.lit("cat").alias("kind"), F.lit(default).alias("a"), F.lit(None).cast("string").alias("b"),
-                         F.lit(0).cast("bigint").alias("pos"))),
-    )
+
+    def tagged(kind, a, pos):
+        return F.struct(F.lit(kind).alias("kind"), a.alias("a"), F.lit(None).cast("string").alias("b"),
+                        pos.cast("bigint").alias("pos"))
+
+    item_rows = F.transform(tokens, lambda t, i: tagged("item", t, i))
+    cat_rows = F.transform(tokens, lambda t, i: tagged("cat", categorize(t, rules, default), i))
+    missing = F.when(F.col("items").isNull(), F.array(tagged("cat", F.lit(default), F.lit(0))))
     empty = F.array().cast(f"array<{row}>")
     parts = [F.coalesce(item_rows, empty), F.coalesce(cat_rows, empty), F.coalesce(missing, empty)]
+    distinct_sorted = F.array_sort(F.array_distinct(tokens))
     if with_pairs:
-        pair_rows = F.transform(
-            pairs_of(tokens), lambda p: F.struct(F.lit("pair").alias("kind"), p["item_a"].alias("a"),
-                                                 p["item_b"].alias("b"), F.lit(0).cast("bigint").alias("pos"))
-        )
-        parts.append(F.coalesce(pair_rows, empty))
-    units = dated(tx).select(*by, "day", "row_id", F.inline(F.concat(*parts)))
+        # One "pair head" per distinct dish; its partners are expanded below.
+        heads = F.transform(distinct_sorted, lambda t, i: tagged("pair", t, i))
+        parts.append(F.coalesce(heads, empty))
+    first = dated(tx).select(*by, "day", "row_id", distinct_sorted.alias("__u"), F.inline(F.concat(*parts)))
+    partners = F.when(F.col("kind") == "pair", F.slice("__u", F.col("pos") + 2, F.size("__u")))
+    units = (
+        first.select(*by, "day", "row_id", "kind", "a", "pos", F.explode_outer(partners).alias("b"))
+        .where((F.col("kind") != "pair") | F.col("b").isNotNull())
+        .withColumn("pos", F.when(F.col("kind") == "pair", F.lit(0).cast("bigint")).otherwise(F.col("pos")))
+    )
     counts = units.groupBy(*by, "day", "kind", "a", "b").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row_id", "pos")).alias("first")
     )
