@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletally.functions.columns import (
@@ -302,45 +302,61 @@ def basket_summary(
     ``top_pairs`` (rank, item_a, item_b, baskets), ``categories`` (rank,
     category, quantity), ``best_item``, ``best_quantity`` and ``least_item``.
 
-    Each bill is turned, inside its row, into tagged rows — one per dish token,
-    one per token's category (a missing basket is one fallback unit), and one
-    per pair of distinct dishes — and a single aggregation by
-    ``(day, kind, key)`` counts them all, so the bills are scanned and
-    shuffled once for every list.  One window per day and kind then ranks the
-    counts (forwards, and backwards for the least sellers), and a last
-    aggregation by day collects the few rows each list keeps.
+    Each bill is turned, inside its row and with generators only, into tagged
+    rows — one per dish token, one per token's category (a missing basket is
+    one fallback unit), and one per pair of distinct dishes — and a single
+    aggregation by ``(day, kind, key)`` counts them all, so the bills are
+    scanned and shuffled once for every list.  One window per day and kind
+    ranks the counts (its row count gives the positions from the end for the
+    least sellers), and a last aggregation by day collects the few rows each
+    list keeps.
     """
     tokens = split_items("items")
-    row = "struct<kind:string,a:string,b:string,pos:bigint>"
-
-    def tagged(kind, a, pos):
-        return F.struct(F.lit(kind).alias("kind"), a.alias("a"), F.lit(None).cast("string").alias("b"),
-                        pos.cast("bigint").alias("pos"))
-
-    item_rows = F.transform(tokens, lambda t, i: tagged("item", t, i))
-    cat_rows = F.transform(tokens, lambda t, i: tagged("cat", categorize(t, rules, default), i))
-    missing = F.when(F.col("items").isNull(), F.array(tagged("cat", F.lit(default), F.lit(0))))
-    empty = F.array().cast(f"array<{row}>")
-    parts = [F.coalesce(item_rows, empty), F.coalesce(cat_rows, empty), F.coalesce(missing, empty)]
-    distinct_sorted = F.array_sort(F.array_distinct(tokens))
-    if with_pairs:
-        # One "pair head" per distinct dish; its partners are expanded below.
-        heads = F.transform(distinct_sorted, lambda t, i: tagged("pair", t, i))
-        parts.append(F.coalesce(heads, empty))
-    first = dated(tx).select(*by, "day", "row_id", distinct_sorted.alias("__u"), F.inline(F.concat(*parts)))
-    partners = F.when(F.col("kind") == "pair", F.slice("__u", F.col("pos") + 2, F.size("__u")))
+    base = dated(tx).select(
+        *by,
+        "day",
+        "row_id",
+        tokens.alias("__tokens"),
+        F.array_sort(F.array_distinct(tokens)).alias("__u"),
+        F.posexplode_outer(tokens).alias("__pos", "__t"),
+    )
+    # Each token is one unit of its dish and one of its category; the first
+    # occurrence of a dish in the bill also heads the pairs with every dish
+    # sorted after it.  A missing basket is one unit of the fallback category.
+    first_seen = F.array_position("__tokens", F.col("__t")) == F.col("__pos") + 1
+    kinds = (
+        F.when(F.col("__t").isNull(), F.array(F.lit("cat")))
+        .when(first_seen & F.lit(with_pairs), F.array(F.lit("item"), F.lit("cat"), F.lit("pair")))
+        .otherwise(F.array(F.lit("item"), F.lit("cat")))
+    )
+    tagged = base.select(*by, "day", "row_id", "__u", "__pos", "__t", F.explode(kinds).alias("kind"))
+    kind = F.col("kind")
+    partners = F.when(kind == "pair", F.slice("__u", F.array_position("__u", F.col("__t")) + 1, F.size("__u")))
     units = (
-        first.select(*by, "day", "row_id", "kind", "a", "pos", F.explode_outer(partners).alias("b"))
-        .where((F.col("kind") != "pair") | F.col("b").isNotNull())
-        .withColumn("pos", F.when(F.col("kind") == "pair", F.lit(0).cast("bigint")).otherwise(F.col("pos")))
+        tagged.select(
+            *by,
+            "day",
+            "row_id",
+            "kind",
+            F.when(kind == "cat", F.coalesce(categorize("__t", rules, default), F.lit(default)))
+            .otherwise(F.col("__t"))
+            .alias("a"),
+            F.when(kind == "pair", F.lit(0)).otherwise(F.coalesce("__pos", F.lit(0))).cast("bigint").alias("pos"),
+            F.explode_outer(partners).alias("b"),
+        )
+        .where((kind != "pair") | F.col("b").isNotNull())
     )
     counts = units.groupBy(*by, "day", "kind", "a", "b").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row_id", "pos")).alias("first")
     )
     keys = [*by, "day", "kind"]
-    forward = [F.desc("n"), F.asc("first"), F.asc("a"), F.asc("b")]
-    backward = [F.asc("n"), F.desc("first"), F.desc("a"), F.desc("b")]
-    ranked = rank_within(rank_within(counts, keys, forward, "rank"), keys, backward, "from_end")
+    forward = Window.partitionBy(*keys).orderBy(F.desc("n"), F.asc("first"), F.asc("a"), F.asc("b"))
+    everything = forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = counts.select(
+        "*",
+        F.row_number().over(forward).cast("bigint").alias("rank"),
+        F.count(F.lit(1)).over(everything).alias("__total"),
+    ).withColumn("from_end", F.col("__total") - F.col("rank") + 1)
     kind = F.col("kind")
     keep = ((kind == "item") & ((F.col("rank") <= max(top_k, 1)) | (F.col("from_end") <= max(bottom_k, 1)))) | (
         (kind == "pair") & (F.col("rank") <= pairs_k)) | (kind == "cat")
