@@ -195,17 +195,6 @@ def top_pairs(tx: DataFrame, k: int = 4, by: Sequence[str] = ()) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select(*by, "day", "rank", "item_a", "item_b", "baskets")
 
 
-def ranked_array(df: DataFrame, keys: Sequence[str], order_field: str, fields: Sequence[str], name: str) -> DataFrame:
-    """Collect the rows of a bounded per-day list into one array ordered by ``order_field``.
-
-    Only use on lists already cut to a fixed size (top-k) or bounded by a
-    fixed vocabulary (categories): the array is built inside one group.
-    """
-    return df.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct(order_field, *[f for f in fields if f != order_field]))).alias(name)
-    )
-
-
 __all__ = [
     "basket_pairs",
     "basket_summary",
@@ -217,7 +206,6 @@ __all__ = [
     "item_counts",
     "item_ranks",
     "pair_counts",
-    "ranked_array",
     "split_baskets",
     "top_items",
     "top_pairs",

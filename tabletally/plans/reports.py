@@ -9,7 +9,6 @@ grows with the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +34,6 @@ CATEGORY = "struct<rank:bigint,category:string,quantity:bigint>"
 MENTION = "struct<rank:bigint,item:string,mentions:bigint>"
 
 
-def _list_per_day(df: DataFrame, order_field: str, fields: Sequence[str], name: str, keys: Sequence[str] = ("day",)) -> DataFrame:
-    """Collect a per-day list that is already cut to a fixed size into an ordered array."""
-    return df.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct(order_field, *fields))).alias(name)
-    )
-
-
 def _or_empty(name: str, element: str) -> Column:
     return F.coalesce(F.col(name), F.array().cast(f"array<{element}>")).alias(name)
 
@@ -250,16 +242,6 @@ def dish_feedback_vs_sales(tx: DataFrame, fb: DataFrame) -> DataFrame:
     )
 
 
-def _joined_text(df: DataFrame, order_field: str, text: Column, name: str) -> DataFrame:
-    """Per day, the entries' texts joined with newlines in ``order_field`` order."""
-    return df.groupBy("day").agg(
-        F.array_join(
-            F.transform(F.sort_array(F.collect_list(F.struct(F.col(order_field).alias("o"), text.alias("t")))), lambda x: x["t"]),
-            "\n",
-        ).alias(name)
-    )
-
-
 def sales_list_text(tx: DataFrame) -> DataFrame:
     """Best sellers, least sellers and popular pairs of each sales day as text lists."""
     lists = baskets.basket_summary(tx, 3, 3, 4)
