@@ -147,3 +147,17 @@ QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY arrived_at) = 1
 
 LOAD_TRANSACTIONS_SQL = TYPED_BILLS_SQL
 LOAD_FEEDBACK_SQL = TYPED_FEEDBACK_SQL
+
+
+def read_typed_table(spark: SparkSession, path: str, columns) -> DataFrame:
+    """A stored typed table (written by the load or merge jobs), already de-duplicated.
+
+    This is the production path: bills and calls are typed and de-duplicated
+    once on arrival, stored partitioned by ``day``, and every report reads the
+    stored table — filters on ``day`` prune partitions and no report repeats
+    the de-duplication shuffle.
+    """
+    df = spark.read.parquet(path)
+    if "deleted" in df.columns:
+        df = df.where(~F.coalesce(F.col("deleted"), F.lit(False)))
+    return df.select(*columns)
