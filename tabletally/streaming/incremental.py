@@ -135,29 +135,46 @@ def customer_bucket(c: F.Column | str = "customer") -> F.Column:
     return F.when(col.isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64(col), F.lit(INDEX_BUCKETS)))
 
 
+def customer_index(spark: SparkSession, index_path: str, customers: DataFrame | None = None) -> DataFrame | None:
+    """``(customer, first_day)``: the current first day of every indexed customer key.
+
+    The index is append-only (see :func:`_update_customer_index`), so the
+    current value is the minimum over a customer's rows; with ``customers``
+    only those keys are looked up (null-safe).
+    """
+    index = read_if_exists(spark, index_path)
+    if index is None:
+        return None
+    if customers is not None:
+        wanted = customers.select(F.col("customer").alias("__c"), customer_bucket().alias("__b")).distinct()
+        index = index.join(
+            wanted, (index["bucket"] == wanted["__b"]) & index["customer"].eqNullSafe(wanted["__c"]), "left_semi"
+        )
+    return index.groupBy("customer").agg(F.min("first_day").alias("first_day"))
+
+
 def _update_customer_index(spark: SparkSession, typed: DataFrame, index_path: str) -> DataFrame:
     """Fold a batch into the customer first-day index; returns ``(customer, old_first_day)``
     for customers whose first day moved earlier (their old first day must be recomputed).
 
-    The index has one row per customer key, partitioned by a hash bucket of
-    the key, so a batch rewrites only the buckets of its customers.
+    The index is append-only and partitioned by a hash bucket of the key: a
+    batch appends one row for each customer that is new or bought earlier than
+    its indexed first day, and never rewrites existing files.  A customer's
+    rows only multiply when late bills move its first day earlier, so the
+    index stays close to one row per customer.
     """
     firsts = sales.dated(typed).groupBy("customer").agg(F.min("day").alias("first_day"))
     firsts = firsts.withColumn("bucket", customer_bucket()).checkpoint(eager=True)
-    old = read_if_exists(spark, index_path)
-    if old is None:
-        moved = firsts.select("customer", F.lit(None).cast("date").alias("old_first_day")).limit(0)
-        upsert_partitions(spark, firsts, index_path, ["customer"], partition="bucket")
-        return moved
-    prev = old.select("customer", F.col("first_day").alias("old_first_day"), "bucket")
-    cmp = firsts.join(prev, (firsts["customer"].eqNullSafe(prev["customer"])) & (firsts["bucket"] == prev["bucket"]), "left")
+    known = customer_index(spark, index_path, firsts)
+    if known is None:
+        firsts.write.mode("append").partitionBy("bucket").parquet(index_path)
+        return firsts.select("customer", F.lit(None).cast("date").alias("old_first_day")).limit(0)
+    prev = known.select(F.col("customer").alias("__c"), F.col("first_day").alias("old_first_day"))
+    cmp = firsts.join(prev, firsts["customer"].eqNullSafe(prev["__c"]), "left")
     earlier = cmp.where(F.col("old_first_day").isNull() | (F.col("first_day") < F.col("old_first_day")))
-    updates = earlier.select(firsts["customer"], "first_day", firsts["bucket"]).checkpoint(eager=True)
-    moved = earlier.where(F.col("old_first_day").isNotNull()).select(firsts["customer"], "old_first_day").checkpoint(
-        eager=True
-    )
-    upsert_partitions(spark, updates, index_path, ["customer"], partition="bucket")
-    return moved
+    earlier = earlier.select("customer", "first_day", "bucket", "old_first_day").checkpoint(eager=True)
+    earlier.select("customer", "first_day", "bucket").write.mode("append").partitionBy("bucket").parquet(index_path)
+    return earlier.where(F.col("old_first_day").isNotNull()).select("customer", "old_first_day")
 
 
 def refresh_sales_batch(batch: DataFrame, bills_path: str, index_path: str, report_path: str) -> list:
@@ -185,8 +202,8 @@ def refresh_sales_batch(batch: DataFrame, bills_path: str, index_path: str, repo
         return affected
     window = sorted(set(affected) | {d.fromordinal(d.toordinal() - 1) for d in affected})
     bills = spark.read.parquet(bills_path).where(F.col("day").isin(window))
-    index = spark.read.parquet(index_path).select("customer", "first_day")
-    report = reports.sales_report(bills, history=index).where(F.col("day").isin(affected))
+    history = customer_index(spark, index_path, sales.dated(bills).select("customer"))
+    report = reports.sales_report(bills, history=history).where(F.col("day").isin(affected))
     days = spark.createDataFrame([(d,) for d in affected], "day date")
     _write_partitions(with_tombstones(report, days).checkpoint(eager=True), report_path, "day", [])
     return affected
@@ -287,6 +304,7 @@ def stream_ingest_workbooks(
 __all__ = [
     "TOMBSTONE",
     "append_complaints_batch",
+    "customer_index",
     "ingest_workbooks_batch",
     "merge_bills_batch",
     "merge_feedback_batch",
