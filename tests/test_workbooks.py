@@ -92,3 +92,14 @@ def test_every_file_is_either_decoded_or_quarantined(spark, sf0001):
     quarantined = W.quarantined_workbooks(wb).select("file_id")
     assert decoded.join(quarantined, "file_id").count() == 0
     assert decoded.count() + quarantined.count() <= wb.count()
+
+
+def test_experience_from_workbooks(wb):
+    from tabletally.plans import reports
+
+    rows = reports.experience_report(W.workbook_feedback(wb), with_lists=False).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r["day"], r["surveys"], r["promoters"], r["nps"], r["complaints"], r["complaint_pct"]) == (
+        dt.date(2026, 1, 1), 1, 1, 100.0, 1, 100.0)
+    assert (r["nps_band"], r["complaint_alert"], r["food_quality"], r["service_speed"]) == ("good", True, 5.0, None)
