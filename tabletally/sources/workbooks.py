@@ -263,3 +263,27 @@ def workbook_feedback(workbooks: DataFrame) -> DataFrame:
         "disliked_item",
         "arrived_at",
     )
+
+
+def read_workbook_files(spark, path: str) -> DataFrame:
+    """A folder (searched recursively) of ``.xlsx`` exports as a workbook table.
+
+    Uses Spark's ``binaryFile`` source, so listing and reading are spread over
+    the cluster.  ``file_id`` is a 64-bit hash of the path, ``outlet_id`` is
+    taken from an ``outlet=<id>`` folder in the path when present, and
+    ``exported_at`` is the file's modification time.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+    )
+    outlet = F.regexp_extract("path", r"outlet=(\d+)", 1)
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        "path",
+        F.when(outlet != "", outlet.cast("bigint")).alias("outlet_id"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"),
+        "content",
+    )

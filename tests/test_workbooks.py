@@ -103,3 +103,15 @@ def test_experience_from_workbooks(wb):
     assert (r["day"], r["surveys"], r["promoters"], r["nps"], r["complaints"], r["complaint_pct"]) == (
         dt.date(2026, 1, 1), 1, 1, 100.0, 1, 100.0)
     assert (r["nps_band"], r["complaint_alert"], r["food_quality"], r["service_speed"]) == ("good", True, 5.0, None)
+
+
+def test_read_a_folder_of_exports(spark, tmp_path):
+    folder = tmp_path / "exports" / "outlet=7001"
+    folder.mkdir(parents=True)
+    (folder / "a.xlsx").write_bytes(build({"Daily Transactions": [TX_HEAD, ["2026-01-03 09:00:00", "7", 1, "Tea"]]}))
+    (folder / "notes.txt").write_text("not an export")
+    wb = W.read_workbook_files(spark, str(tmp_path / "exports"))
+    rows = wb.collect()
+    assert len(rows) == 1 and rows[0]["outlet_id"] == 7001
+    got = W.ingest_workbook_transactions(wb).collect()
+    assert [(r["day"], r["customer"], r["items"]) for r in got] == [(dt.date(2026, 1, 3), "7", "Tea")]
