@@ -222,6 +222,27 @@ def stream_sales_reports(
     return _start(raw_stream.writeStream.foreachBatch(fn), checkpoint, trigger)
 
 
+def refresh_daily_reports(
+    raw_stream: DataFrame,
+    kind: str,
+    tables: dict[str, str],
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep a stored daily report current from a stream of raw rows.
+
+    ``kind`` is ``"sales"`` (tables ``bills``, ``index`` and ``report``) or
+    ``"experience"`` (tables ``calls`` and ``report``).  ``trigger`` defaults
+    to every ten minutes; ``{"availableNow": True}`` processes what has
+    arrived and stops.
+    """
+    if kind == "sales":
+        return stream_sales_reports(raw_stream, tables["bills"], tables["index"], tables["report"], checkpoint, trigger)
+    if kind == "experience":
+        return stream_experience_reports(raw_stream, tables["calls"], tables["report"], checkpoint, trigger)
+    raise ValueError(f"unknown report kind {kind!r}; use 'sales' or 'experience'")
+
+
 # Experience report and complaint log ------------------------------------------------
 
 
@@ -310,6 +331,7 @@ __all__ = [
     "merge_feedback_batch",
     "merge_new_bills",
     "merge_new_feedback",
+    "refresh_daily_reports",
     "refresh_experience_batch",
     "reconcile_reexports",
     "refresh_sales_batch",
