@@ -57,8 +57,17 @@ def daily_totals(tx: DataFrame, by: Sequence[str] = (), per_customer: DataFrame
     ``revenue`` is the exact sum of non-null amounts (0 when all are null);
     ``orders`` counts non-null amounts, so zero and negative bills count.
     """
-    cd = customer_days(tx, by) if per_customer is None else per_customer
-    return cd.groupBy(*by, "day").agg(
+    if per_customer is None:
+        return (
+            dated(tx)
+            .groupBy(*by, "day")
+            .agg(
+                F.count(F.lit(1)).alias("bills"),
+                F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
+                F.count("amount").alias("orders"),
+            )
+        )
+    return per_customer.groupBy(*by, "day").agg(
         F.sum("bills").cast("bigint").alias("bills"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
         F.sum("orders").cast("bigint").alias("orders"),
