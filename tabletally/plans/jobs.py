@@ -322,8 +322,8 @@ def _store_quarantine(spark: SparkSession, wb: DataFrame) -> None:
 def run_ingest_workbook_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Decode the transactions sheet of every export, quarantine bad files, store rows by day."""
     wb = read_table(spark, base, "workbooks")
-    _store_quarantine(spark, wb)
-    rows = workbooks.ingest_workbook_transactions(wb)
+    rows, quarantine = workbooks.decode_transactions_once(wb)
+    quarantine.write.mode("overwrite").parquet(new_table_dir(spark, "quarantined_workbooks"))
     return _stored(spark, rows, "workbook_bills", ["file_id", "sheet_row"])
 
 
@@ -343,8 +343,9 @@ def run_quarantined_workbooks(spark: SparkSession, base: str) -> DataFrame:
 def run_sales_report_from_workbooks(spark: SparkSession, base: str) -> DataFrame:
     """Daily headline sales figures straight from the exports, stored by day."""
     wb = read_table(spark, base, "workbooks")
-    _store_quarantine(spark, wb)
-    return _stored(spark, sales.daily_kpis(workbooks.workbook_bills(wb)), "sales_report_from_workbooks")
+    rows, quarantine = workbooks.decode_transactions_once(wb)
+    quarantine.write.mode("overwrite").parquet(new_table_dir(spark, "quarantined_workbooks"))
+    return _stored(spark, sales.daily_kpis(workbooks.workbook_bills(wb, rows)), "sales_report_from_workbooks")
 
 
 def run_experience_report_from_workbooks(spark: SparkSession, base: str) -> DataFrame:

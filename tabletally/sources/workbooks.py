@@ -54,6 +54,9 @@ FEEDBACK_HEADERS: tuple[tuple[str, str], ...] = (
 
 WORKBOOK_COLUMNS = ("file_id", "path", "outlet_id", "exported_at", "content")
 
+# Files handed to the decoder per Arrow batch (each row is a whole file).
+FILES_PER_BATCH = 32
+
 # Day 0 of the two spreadsheet date systems.
 EPOCH_1900 = "1899-12-30 00:00:00"
 EPOCH_1904 = "1904-01-01 00:00:00"
@@ -125,9 +128,14 @@ def decode_sheet(workbooks: DataFrame, sheet: str, headers: Sequence[tuple[str,
     ``row``.
     """
     require_columns(workbooks, WORKBOOK_COLUMNS, "workbooks")
-    ship_package(workbooks.sparkSession)
+    spark = workbooks.sparkSession
+    ship_package(spark)
+    # Each row carries a whole file, so Arrow batches must hold few rows:
+    # the default of 10,000 rows per batch could mean gigabytes per batch.
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")) > FILES_PER_BATCH:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(FILES_PER_BATCH))
     files = workbooks.select("file_id", "content")
-    parallelism = workbooks.sparkSession.sparkContext.defaultParallelism
+    parallelism = spark.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < parallelism:
         files = files.repartition(parallelism, "file_id")
     return files.mapInPandas(_decoder(sheet, headers, required), _decoded_schema(headers))
@@ -163,9 +171,12 @@ def ingest_workbook_transactions(workbooks: DataFrame) -> DataFrame:
 
     Columns: ``file_id, sheet_row, ts, day, customer, amount, items``.
     """
-    rows = _data_rows(decode_sheet(workbooks, TRANSACTIONS_SHEET, TRANSACTION_HEADERS, True))
+    return _typed_transactions(decode_sheet(workbooks, TRANSACTIONS_SHEET, TRANSACTION_HEADERS, True))
+
+
+def _typed_transactions(decoded: DataFrame) -> DataFrame:
     ts = _cell_timestamp("ts")
-    return rows.select(
+    return _data_rows(decoded).select(
         "file_id",
         "sheet_row",
         ts.alias("ts"),
@@ -209,15 +220,28 @@ def quarantined_workbooks(workbooks: DataFrame) -> DataFrame:
     comes from the decoder; the file's metadata is joined back by ``file_id``
     (one row per file on both sides).
     """
-    status = decode_sheet(workbooks, TRANSACTIONS_SHEET, TRANSACTION_HEADERS, True).where(
-        F.col("status") == "unreadable"
-    )
+    return _quarantine(workbooks, decode_sheet(workbooks, TRANSACTIONS_SHEET, TRANSACTION_HEADERS, True))
+
+
+def _quarantine(workbooks: DataFrame, decoded: DataFrame) -> DataFrame:
+    status = decoded.where(F.col("status") == "unreadable")
     meta = workbooks.select("file_id", "path", "outlet_id", "exported_at")
     return meta.join(status.select("file_id", "reason"), "file_id", "inner").select(
         "file_id", "path", "outlet_id", "exported_at", "reason"
     )
 
 
+def decode_transactions_once(workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(rows, quarantine)`` of :func:`ingest_workbook_transactions` and
+    :func:`quarantined_workbooks` from a single decode of every file.
+
+    The decoded cells (far smaller than the files) are checkpointed to the
+    shared folder, so both results read them instead of decoding twice.
+    """
+    decoded = decode_sheet(workbooks, TRANSACTIONS_SHEET, TRANSACTION_HEADERS, True).checkpoint(eager=True)
+    return _typed_transactions(decoded), _quarantine(workbooks, decoded)
+
+
 def row_ids_by_path(workbooks: DataFrame, decoded: DataFrame) -> DataFrame:
     """Add a ``row_id`` ordering decoded rows by file path, then sheet row.
 
@@ -232,9 +256,14 @@ def row_ids_by_path(workbooks: DataFrame, decoded: DataFrame) -> DataFrame:
     return j.withColumn("row_id", F.col("file_number") * F.lit(1 << 21) + F.col("sheet_row")).drop("file_number")
 
 
-def workbook_bills(workbooks: DataFrame) -> DataFrame:
-    """Decoded bill rows shaped like the typed bills table (every row a distinct bill)."""
-    rows = row_ids_by_path(workbooks, ingest_workbook_transactions(workbooks))
+def workbook_bills(workbooks: DataFrame, decoded_rows: DataFrame | None = None) -> DataFrame:
+    """Decoded bill rows shaped like the typed bills table (every row a distinct bill).
+
+    ``decoded_rows`` may pass rows already decoded by
+    :func:`decode_transactions_once`, so files are not decoded again.
+    """
+    decoded = ingest_workbook_transactions(workbooks) if decoded_rows is None else decoded_rows
+    rows = row_ids_by_path(workbooks, decoded)
     meta = workbooks.select("file_id", "outlet_id", F.col("exported_at").alias("arrived_at"))
     return rows.join(meta, "file_id", "inner").select(
         "row_id", "outlet_id", "ts", "day", "customer", "amount", "items", "arrived_at"

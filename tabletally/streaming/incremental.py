@@ -302,9 +302,9 @@ def ingest_workbooks_batch(batch: DataFrame, rows_path: str, registry_path: str,
     n = files.count()
     if n == 0:
         return 0
-    rows = workbooks.ingest_workbook_transactions(files)
+    rows, quarantine = workbooks.decode_transactions_once(files)
     upsert_partitions(spark, rows, rows_path, ["file_id", "sheet_row"])
-    workbooks.quarantined_workbooks(files).write.mode("append").parquet(quarantine_path)
+    quarantine.write.mode("append").parquet(quarantine_path)
     files.select("file_id", "path").write.mode("append").parquet(registry_path)
     return n
 
@@ -374,7 +374,7 @@ def reconcile_reexports(batch: DataFrame, rows_path: str, files_path: str, quara
         if current is None
         else [r[0] for r in current.join(newest.select("path"), "path", "left_semi").select("file_id").collect()]
     )
-    fresh = workbooks.ingest_workbook_transactions(newest).checkpoint(eager=True)
+    fresh, quarantine = workbooks.decode_transactions_once(newest)
     stored = read_if_exists(spark, rows_path)
     old_days = []
     if stored is not None and superseded:
@@ -390,7 +390,7 @@ def reconcile_reexports(batch: DataFrame, rows_path: str, files_path: str, quara
     day_list = spark.createDataFrame([(d,) for d in days], "day date")
     out = with_tombstones(merged, day_list).checkpoint(eager=True)
     _write_partitions(out, rows_path, "day", ["file_id", "sheet_row"])
-    workbooks.quarantined_workbooks(newest).write.mode("append").parquet(quarantine_path)
+    quarantine.write.mode("append").parquet(quarantine_path)
     registry = newest.select("path", "file_id", "exported_at")
     if current is not None:
         registry = current.join(newest.select("path"), "path", "left_anti").unionByName(registry)
