@@ -314,11 +314,6 @@ def run_daily_summary_text(spark: SparkSession, base: str) -> DataFrame:
 # Spreadsheet exports ----------------------------------------------------------
 
 
-def _store_quarantine(spark: SparkSession, wb: DataFrame) -> None:
-    path = new_table_dir(spark, "quarantined_workbooks")
-    workbooks.quarantined_workbooks(wb).write.mode("overwrite").parquet(path)
-
-
 def run_ingest_workbook_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Decode the transactions sheet of every export, quarantine bad files, store rows by day."""
     wb = read_table(spark, base, "workbooks")
@@ -330,8 +325,8 @@ def run_ingest_workbook_transactions(spark: SparkSession, base: str) -> DataFram
 def run_ingest_workbook_feedback(spark: SparkSession, base: str) -> DataFrame:
     """Decode the feedback sheet of every export, quarantine bad files, store rows by day."""
     wb = read_table(spark, base, "workbooks")
-    _store_quarantine(spark, wb)
-    rows = workbooks.ingest_workbook_feedback(wb)
+    rows, quarantine = workbooks.decode_feedback_once(wb)
+    quarantine.write.mode("overwrite").parquet(new_table_dir(spark, "quarantined_workbooks"))
     return _stored(spark, rows, "workbook_feedback", ["file_id", "sheet_row"])
 
 
@@ -351,8 +346,9 @@ def run_sales_report_from_workbooks(spark: SparkSession, base: str) -> DataFrame
 def run_experience_report_from_workbooks(spark: SparkSession, base: str) -> DataFrame:
     """Daily experience headline figures straight from the exports, stored by day."""
     wb = read_table(spark, base, "workbooks")
-    _store_quarantine(spark, wb)
-    report = reports.experience_report(workbooks.workbook_feedback(wb), with_lists=False)
+    rows, quarantine = workbooks.decode_feedback_once(wb)
+    quarantine.write.mode("overwrite").parquet(new_table_dir(spark, "quarantined_workbooks"))
+    report = reports.experience_report(workbooks.workbook_feedback(wb, rows), with_lists=False)
     return _stored(spark, report, "experience_report_from_workbooks")
 
 

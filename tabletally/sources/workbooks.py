@@ -69,6 +69,7 @@ def _decoded_schema(headers: Sequence[tuple[str, str]]) -> T.StructType:
         T.StructField("reason", T.StringType()),
         T.StructField("date1904", T.BooleanType()),
         T.StructField("sheet_row", T.IntegerType()),
+        T.StructField("quarantine_reason", T.StringType()),
     ]
     for _, name in headers:
         fields.append(T.StructField(f"{name}_text", T.StringType()))
@@ -93,10 +94,14 @@ def _decoder(sheet: str, headers: Sequence[tuple[str, str]], required: bool):
             for file_id, content in zip(batch["file_id"], batch["content"]):
                 base = {"file_id": int(file_id), "status": "ok", "reason": None, "date1904": None, "sheet_row": None}
                 try:
-                    date1904, rows = xlsx.sheet_records(bytes(content), sheet, header_text)
+                    book = xlsx.Workbook(bytes(content))
+                    if TRANSACTIONS_SHEET not in book.sheets:
+                        # A file without bills is quarantined whichever sheet is decoded.
+                        base["quarantine_reason"] = f"no sheet named {TRANSACTIONS_SHEET!r}"
+                    date1904, rows = xlsx.sheet_records(book, sheet, header_text)
                     records = list(rows)
                 except xlsx.UnreadableWorkbook as e:
-                    out.append({**base, "status": "unreadable", "reason": str(e)})
+                    out.append({**base, "status": "unreadable", "reason": str(e), "quarantine_reason": str(e)})
                     continue
                 except xlsx.MissingSheet as e:
                     if required:
@@ -193,7 +198,11 @@ def ingest_workbook_feedback(workbooks: DataFrame) -> DataFrame:
     Columns: ``file_id, sheet_row, ts, day, order_id, score, complaint_flag,
     complaint_details, <five ratings>, liked_item, disliked_item``.
     """
-    rows = _data_rows(decode_sheet(workbooks, FEEDBACK_SHEET, FEEDBACK_HEADERS, False))
+    return _typed_feedback(decode_sheet(workbooks, FEEDBACK_SHEET, FEEDBACK_HEADERS, False))
+
+
+def _typed_feedback(decoded: DataFrame) -> DataFrame:
+    rows = _data_rows(decoded)
     ts = _cell_timestamp("ts")
     text_cols = ("order_id", "complaint_flag", "complaint_details")
     return rows.select(
@@ -224,9 +233,9 @@ def quarantined_workbooks(workbooks: DataFrame) -> DataFrame:
 
 
 def _quarantine(workbooks: DataFrame, decoded: DataFrame) -> DataFrame:
-    status = decoded.where(F.col("status") == "unreadable")
+    status = decoded.where(F.col("status").isin("ok", "unreadable", "no_sheet") & F.col("quarantine_reason").isNotNull())
     meta = workbooks.select("file_id", "path", "outlet_id", "exported_at")
-    return meta.join(status.select("file_id", "reason"), "file_id", "inner").select(
+    return meta.join(status.select("file_id", F.col("quarantine_reason").alias("reason")), "file_id", "inner").select(
         "file_id", "path", "outlet_id", "exported_at", "reason"
     )
 
@@ -242,6 +251,14 @@ def decode_transactions_once(workbooks: DataFrame) -> tuple[DataFrame, DataFrame
     return _typed_transactions(decoded), _quarantine(workbooks, decoded)
 
 
+def decode_feedback_once(workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(rows, quarantine)`` of :func:`ingest_workbook_feedback` and
+    :func:`quarantined_workbooks` from a single decode of every file: the
+    decoder notes a missing transactions sheet while it reads the feedback."""
+    decoded = decode_sheet(workbooks, FEEDBACK_SHEET, FEEDBACK_HEADERS, False).checkpoint(eager=True)
+    return _typed_feedback(decoded), _quarantine(workbooks, decoded)
+
+
 def row_ids_by_path(workbooks: DataFrame, decoded: DataFrame) -> DataFrame:
     """Add a ``row_id`` ordering decoded rows by file path, then sheet row.
 
@@ -270,9 +287,10 @@ def workbook_bills(workbooks: DataFrame, decoded_rows: DataFrame | None = None)
     )
 
 
-def workbook_feedback(workbooks: DataFrame) -> DataFrame:
-    """Decoded survey rows shaped like the typed feedback table."""
-    rows = row_ids_by_path(workbooks, ingest_workbook_feedback(workbooks))
+def workbook_feedback(workbooks: DataFrame, decoded_rows: DataFrame | None = None) -> DataFrame:
+    """Decoded survey rows shaped like the typed feedback table (``decoded_rows`` as in :func:`workbook_bills`)."""
+    decoded = ingest_workbook_feedback(workbooks) if decoded_rows is None else decoded_rows
+    rows = row_ids_by_path(workbooks, decoded)
     meta = workbooks.select("file_id", "outlet_id", F.col("exported_at").alias("arrived_at"))
     return rows.join(meta, "file_id", "inner").select(
         "row_id",

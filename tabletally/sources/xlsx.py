@@ -170,15 +170,16 @@ class Workbook:
 
 
 def sheet_records(
-    content: bytes, sheet: str, headers: tuple[str, ...]
+    content: bytes | Workbook, sheet: str, headers: tuple[str, ...]
 ) -> tuple[bool, Iterator[tuple[int, list[tuple[str | None, float | None]]]]]:
     """``(date1904, rows)`` of a sheet, each row's cells in ``headers`` order.
 
-    Row 1 is the header row; columns are found by header text.  Rows without
-    any non-blank cell are skipped.  Raises :class:`MissingHeaders`
-    naming every required header the sheet lacks.
+    ``content`` is the file's bytes or an opened :class:`Workbook`.  Row 1 is
+    the header row; columns are found by header text.  Rows without any
+    non-blank cell are skipped.  Raises :class:`MissingHeaders` naming every
+    required header the sheet lacks.
     """
-    book = Workbook(content)
+    book = content if isinstance(content, Workbook) else Workbook(content)
     rows = book.rows(sheet)
     first = next(rows, None)
     found: dict[str, int] = {}

@@ -115,3 +115,12 @@ def test_read_a_folder_of_exports(spark, tmp_path):
     assert len(rows) == 1 and rows[0]["outlet_id"] == 7001
     got = W.ingest_workbook_transactions(wb).collect()
     assert [(r["day"], r["customer"], r["items"]) for r in got] == [(dt.date(2026, 1, 3), "7", "Tea")]
+
+
+def test_one_decode_gives_the_same_quarantine(wb):
+    want = sorted(map(tuple, W.quarantined_workbooks(wb).collect()))
+    _, from_bills = W.decode_transactions_once(wb)
+    rows, from_feedback = W.decode_feedback_once(wb)
+    assert sorted(map(tuple, from_bills.collect())) == want
+    assert sorted(r[0] for r in from_feedback.collect()) == [r[0] for r in want]
+    assert rows.count() == W.ingest_workbook_feedback(wb).count() == 1
