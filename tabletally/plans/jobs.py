@@ -371,12 +371,12 @@ def run_write_daily_reports(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_backfill_sales_reports(spark: SparkSession, base: str) -> DataFrame:
-    """Rebuild the stored daily headline report over the whole bill date range in monthly chunks."""
+    """Rebuild the stored daily headline report over the whole bill date range in chunks of 92 days."""
     tx = read_bills(spark, base)
     bounds = days.date_bounds(tx).first()
     path = new_table_dir(spark, "backfill_reports")
     if bounds["first_day"] is None:
-        return sales.daily_kpis(tx).limit(0)
+        return sales.daily_kpis(tx).where(F.lit(False))
     return report_sinks.backfill_daily_reports(
         spark, lambda: sales.daily_kpis(tx), path, bounds["first_day"], bounds["last_day"], chunk_days=92
     )

@@ -168,7 +168,7 @@ def _update_customer_index(spark: SparkSession, typed: DataFrame, index_path: st
     known = customer_index(spark, index_path, firsts)
     if known is None:
         firsts.write.mode("append").partitionBy("bucket").parquet(index_path)
-        return firsts.select("customer", F.lit(None).cast("date").alias("old_first_day")).limit(0)
+        return firsts.select("customer", F.lit(None).cast("date").alias("old_first_day")).where(F.lit(False))
     prev = known.select(F.col("customer").alias("__c"), F.col("first_day").alias("old_first_day"))
     cmp = firsts.join(prev, firsts["customer"].eqNullSafe(prev["__c"]), "left")
     earlier = cmp.where(F.col("old_first_day").isNull() | (F.col("first_day") < F.col("old_first_day")))
