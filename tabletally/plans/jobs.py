@@ -259,6 +259,11 @@ def run_experience_report_by_outlet(spark: SparkSession, base: str) -> DataFrame
     return reports.experience_report_by_outlet(read_feedback(spark, base))
 
 
+def run_complaint_bills(spark: SparkSession, base: str) -> DataFrame:
+    """Every complaint with the bill its order id names."""
+    return reports.complaint_bills(read_bills(spark, base), read_feedback(spark, base))
+
+
 def run_dish_feedback_vs_sales(spark: SparkSession, base: str) -> DataFrame:
     return reports.dish_feedback_vs_sales(read_bills(spark, base), read_feedback(spark, base))
 

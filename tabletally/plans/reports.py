@@ -20,12 +20,13 @@ from tabletally.functions.columns import (
     format_count,
     format_one_decimal,
     format_whole,
+    strip_whitespace,
     trend_label,
 )
 from tabletally.operators import baskets, feedback, sales
 from tabletally.operators.common import DateLike, as_date
 from tabletally.operators.days import fill_day_gaps
-from tabletally.sources.tables import TYPED_FEEDBACK_SQL
+from tabletally.sources.tables import TYPED_FEEDBACK_SQL, sql_strip
 
 TOP_ITEM = "struct<rank:bigint,item:string,quantity:bigint>"
 BOTTOM_ITEM = "struct<position:bigint,item:string,quantity:bigint>"
@@ -200,6 +201,45 @@ DAY_HEALTH_COLUMNS = (
 )
 
 
+def complaint_bills(tx: DataFrame, fb: DataFrame) -> DataFrame:
+    """Every complaint with the bill it names: what was ordered when a guest complained.
+
+    The call's ``order_id`` names a bill as ``B`` followed by its ``row_id``
+    (surrounding white space ignored); other texts, or bills that are not
+    present, leave the bill columns null.  Only complaints are joined, and the
+    bills side is reduced to the few columns shown, so the join shuffles the
+    small complaint side and one narrow projection of the bills.
+    """
+    bill_ref = F.regexp_extract(strip_whitespace("order_id"), r"^B([0-9]+)$", 1)
+    calls = feedback.complaints(fb).select(
+        F.col("row_id").alias("call_row_id"),
+        F.col("day").alias("call_day"),
+        "outlet_id",
+        "order_id",
+        "complaint_details",
+        F.when(bill_ref != "", bill_ref.try_cast("bigint")).alias("bill_row_id"),
+    )
+    bill_cols = tx.select(
+        F.col("row_id").alias("bill_row_id"),
+        F.col("outlet_id").alias("bill_outlet_id"),
+        F.col("day").alias("bill_day"),
+        "amount",
+        "items",
+    )
+    return calls.join(bill_cols, "bill_row_id", "left").select(
+        "call_row_id",
+        "call_day",
+        "outlet_id",
+        "order_id",
+        "complaint_details",
+        "bill_row_id",
+        "bill_outlet_id",
+        "bill_day",
+        "amount",
+        "items",
+    )
+
+
 def _day_overview(tx: DataFrame, fb: DataFrame) -> DataFrame:
     """Every selectable day with the sales and experience headline figures (and complaints)."""
     kpis = sales.daily_kpis(tx).select("day", "revenue", "orders", "avg_order_value", "returning_orders")
@@ -462,3 +502,11 @@ keys AS (SELECT day, item FROM cnt UNION SELECT day, item FROM lk UNION SELECT d
 SELECT keys.day, keys.item, CAST(COALESCE(cnt.quantity, 0) AS BIGINT) AS units_sold,
        CAST(COALESCE(lk.liked, 0) AS BIGINT) AS liked, CAST(COALESCE(dk.disliked, 0) AS BIGINT) AS disliked
 FROM keys LEFT JOIN cnt USING (day, item) LEFT JOIN lk USING (day, item) LEFT JOIN dk USING (day, item)"""
+
+COMPLAINT_BILLS_SQL = f"""{sales.BILLS_CTE}, tf AS ({TYPED_FEEDBACK_SQL}),
+c AS (SELECT row_id AS call_row_id, day AS call_day, outlet_id, order_id, complaint_details,
+             TRY_CAST(NULLIF(regexp_extract({sql_strip("order_id")}, '^B([0-9]+)$', 1), '') AS BIGINT) AS bill_row_id
+      FROM tf WHERE upper(complaint_flag) = 'YES')
+SELECT c.call_row_id, c.call_day, c.outlet_id, c.order_id, c.complaint_details, c.bill_row_id,
+       tb.outlet_id AS bill_outlet_id, tb.day AS bill_day, tb.amount, tb.items
+FROM c LEFT JOIN tb ON tb.row_id = c.bill_row_id"""
