@@ -207,8 +207,7 @@ def complaint_bills(tx: DataFrame, fb: DataFrame) -> DataFrame:
     The call's ``order_id`` names a bill as ``B`` followed by its ``row_id``
     (surrounding white space ignored); other texts, or bills that are not
     present, leave the bill columns null.  Only complaints are joined, and the
-    bills side is reduced to the few columns shown, so the join shuffles the
-    small complaint side and one narrow projection of the bills.
+    bills side is reduced to the few columns shown.
     """
     bill_ref = F.regexp_extract(strip_whitespace("order_id"), r"^B([0-9]+)$", 1)
     calls = feedback.complaints(fb).select(
@@ -226,7 +225,9 @@ def complaint_bills(tx: DataFrame, fb: DataFrame) -> DataFrame:
         "amount",
         "items",
     )
-    return calls.join(bill_cols, "bill_row_id", "left").select(
+    # An outer join keeps every complaint; Spark picks the strategy from the
+    # measured sizes (at scale a sort-merge join on the bill id).
+    return bill_cols.join(calls, "bill_row_id", "right").select(
         "call_row_id",
         "call_day",
         "outlet_id",
