@@ -18,7 +18,8 @@ def plan_of(df):
 @pytest.mark.parametrize(
     "name",
     ["daily_kpis", "sales_report_by_outlet", "item_ranks", "top_pairs", "category_volume", "day_health",
-     "dish_feedback_vs_sales", "trend_labels", "sales_list_text", "feedback_list_text", "approx_top_items"],
+     "dish_feedback_vs_sales", "trend_labels", "sales_list_text", "feedback_list_text", "approx_top_items",
+     "hourly_sales", "complaint_bills"],
 )
 def test_reports_run_without_python(spark, sf0001, name):
     plan = plan_of(getattr(jobs, f"run_{name}")(spark, sf0001))
