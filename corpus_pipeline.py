@@ -12,6 +12,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tabletally.llm import contamination, packing, perplexity, repeats, simhash
 from tabletally.llm.common import read_table, staged
@@ -42,7 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     return cut.withColumn("text", text).where(F.length("text") > 0).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def whole_characters(data: pd.Series) -> pd.Series:
     return data.map(lambda b: b.decode("utf-8", "ignore"))
 
