@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 TIERS = (2048, 1024, 512, 256)
 BUFFER_TOKENS = 1 << 21
 STEP_TOKENS = 1 << 16
-WORD_CACHE = 1 << 20
+WORD_CACHE = 1 << 18
 PIECES = (
     "start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long, window long, step_group long"
 )
