@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from tabletally.llm.common import staged
 
 GRAM = 200
-SLICE = 1 << 20
+SLICE = 1 << 19
+RUN_BUFFER = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -109,29 +110,29 @@ SUFFIX_SCHEMA = "row_key long, row_check long, rank_key long, times long, first
 
 def _find_runs(length: int):
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: list[tuple] = []
+        size = 0
         for batch in batches:
-            found = []
-            for row in batch.itertuples(index=False):
-                for names, spans, first, last, looped in suffix_runs(row.body.encode(), length):
-                    found.append(
-                        pd.DataFrame(
-                            {
-                                "row_key": row.row_key,
-                                "row_check": row.row_check,
-                                "name": names.view(np.int64),
-                                "span": spans.view(np.int64),
-                                "first": first,
-                                "last": last,
-                                "looped": looped,
-                            }
-                        )
-                    )
-            if found:
-                yield pd.concat(found)
+            for key, check, body in zip(batch["row_key"], batch["row_check"], batch["body"]):
+                for names, spans, first, last, looped in suffix_runs(body.encode(), length):
+                    same = np.empty(len(names), np.int64)
+                    keys = np.full_like(same, key), np.full_like(same, check)
+                    found.append((*keys, names.view(np.int64), spans.view(np.int64), first, last, looped))
+                    size += len(names)
+                if size > RUN_BUFFER:
+                    yield _columns(found)
+                    found, size = [], 0
+        if found:
+            yield _columns(found)
 
     return find
 
 
+def _columns(parts: list[tuple]) -> pd.DataFrame:
+    names = [column.split()[0] for column in RUNS_SCHEMA.split(", ")]
+    return pd.DataFrame({name: np.concatenate(arrays) for name, arrays in zip(names, zip(*parts))})
+
+
 def _rank_suffixes(length: int):
     """Key every suffix of the open runs by its first ``length`` bytes.
 
