@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletally.llm import contamination, packing, perplexity, repeats, simhash
+from tabletally.llm import contamination, packing, perplexity, repeats, simhash, tokencount, toxicity, warc
 from tabletally.llm.common import read_table, staged
 
 
@@ -55,3 +55,27 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.explode("leaks").alias("leak")).select(
         "doc_id", F.col("leak.item").cast("long").alias("item_id"), "leak.start", "leak.end", "leak.edits"
     )
+
+
+def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC files, then read every capture back through the index."""
+    pages = read_table(spark, folder, "pages")
+    index = warc.build_index(warc.write_archives(pages))
+    wanted = pages.select(warc.url_key(F.col("url")).alias("url_key"), "page_id")
+    return warc.read_captures(warc.find_captures(index, wanted))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    classifier = toxicity.fit_classifier(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = toxicity.with_scores(docs, classifier)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of unigram tokens of every document."""
+    docs = read_table(spark, folder, "documents")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return docs.select("doc_id", tokencount.token_count(F.col("text"), model).alias("n_tokens"))
