@@ -14,7 +14,7 @@ Suffixes are compared block by block instead of in one suffix array:
 3. Only what is left is resolved suffix by suffix, by the rank key of its first
    ``length`` bytes.
 
-Memory per task is bounded by the slice size, whatever the text length, and a
+Names, rank keys and row keys are 64-bit hashes.  Memory per task is bounded by the slice size, whatever the text length, and a
 string that a third of all texts share is counted by partial aggregation.
 """
 
@@ -104,8 +104,8 @@ def suffix_runs(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield names[first], hashes.spans(first, last + length), first + base, last + base, looped
 
 
-RUNS_SCHEMA = "row_key long, row_check long, name long, span long, first long, last long, looped boolean"
-SUFFIX_SCHEMA = "row_key long, row_check long, rank_key long, times long, first long, last long"
+RUNS_SCHEMA = "row_key long, name long, span long, first long, last long, looped boolean"
+SUFFIX_SCHEMA = "row_key long, rank_key long, times long, first long, last long"
 
 
 def _find_runs(length: int):
@@ -113,11 +113,9 @@ def _find_runs(length: int):
         found: list[tuple] = []
         size = 0
         for batch in batches:
-            for key, check, body in zip(batch["row_key"], batch["row_check"], batch["body"]):
+            for key, body in zip(batch["row_key"], batch["body"]):
                 for names, spans, first, last, looped in suffix_runs(body.encode(), length):
-                    same = np.empty(len(names), np.int64)
-                    keys = np.full_like(same, key), np.full_like(same, check)
-                    found.append((*keys, names.view(np.int64), spans.view(np.int64), first, last, looped))
+                    found.append((np.full(len(names), key, np.int64), names.view(np.int64), spans.view(np.int64), first, last, looped))
                     size += len(names)
                 if size > RUN_BUFFER:
                     yield _columns(found)
@@ -158,7 +156,6 @@ def _rank_suffixes(length: int):
                 yield pd.DataFrame(
                     {
                         "row_key": row.row_key,
-                        "row_check": row.row_check,
                         "rank_key": pd.array(
                             np.concatenate((keys_out.view(np.int64), np.zeros(len(intervals), np.int64))), dtype="Int64"
                         ),
@@ -178,35 +175,34 @@ def _by_key(start: np.ndarray, keys: np.ndarray):
 
 
 def repeated_intervals(texts: DataFrame, length: int = 400) -> DataFrame:
-    """Starts of repeated strings: row_key, row_check, first, last (all starts between are repeats).
+    """Starts of repeated strings: row_key, first, last (all starts between are repeats).
 
-    ``texts`` has ``row_key``, ``row_check`` and ``body``.
+    ``texts`` has ``row_key`` and ``body``.
     """
-    key = ["row_key", "row_check"]
     long_enough = texts.where(F.octet_length("body") >= length)
     runs = staged(long_enough.mapInPandas(_find_runs(length), RUNS_SCHEMA), "suffix-runs")
     shared = runs.groupBy("name").agg(F.count("*").alias("n"), F.max("looped").alias("l")).where("n > 1 or l")
     runs = staged(runs.join(shared, "name", "left_semi"), "shared-runs")
     spans = runs.groupBy("name", "span").agg(
-        F.count("*").alias("copies"), F.max("looped").alias("looped"), F.min(F.struct(*key, "first", "last")).alias("one")
+        F.count("*").alias("copies"), F.max("looped").alias("looped"), F.min(F.struct("row_key", "first", "last")).alias("one")
     )
     whole = runs.join(spans.where("copies > 1").select("name", "span"), ["name", "span"], "left_semi")
     buckets = spans.groupBy("name").agg(F.count("*").alias("kinds"), F.max("looped").alias("l")).where("kinds > 1 or l")
     open_runs = (
         spans.join(buckets.select("name"), "name", "left_semi")
-        .groupBy("one.row_key", "one.row_check")
+        .groupBy("one.row_key")
         .agg(F.collect_list(F.struct("one.first", "one.last")).alias("runs"))
     )
     suffixes = staged(
-        texts.join(open_runs, key).select(*key, "body", "runs").mapInPandas(_rank_suffixes(length), SUFFIX_SCHEMA),
+        texts.join(open_runs, "row_key").select("row_key", "body", "runs").mapInPandas(_rank_suffixes(length), SUFFIX_SCHEMA),
         "open-suffixes",
     )
-    keyed = suffixes.where("times > 0")
+    keyed = suffixes.where("times > 0").select("row_key", "rank_key", "times", "first")
     repeated = keyed.groupBy("rank_key").agg(F.sum("times").alias("n")).where("n > 1").select("rank_key")
     settled = [
-        whole.select(*key, "first", "last"),
-        suffixes.where("times = 0").select(*key, "first", "last"),
-        keyed.where("times = 1").join(repeated, "rank_key", "left_semi").select(*key, "first", "last"),
+        whole.select("row_key", "first", "last"),
+        suffixes.where("times = 0").select("row_key", "first", "last"),
+        keyed.where("times = 1").join(repeated, "rank_key", "left_semi").select("row_key", "first", F.col("first").alias("last")),
     ]
     return settled[0].unionByName(settled[1]).unionByName(settled[2])
 
@@ -220,18 +216,18 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, id: s
     ``removed`` are replaced; all others, of any name, stay.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    keys = [F.xxhash64(F.col(id), body).alias("row_key"), F.xxhash64(body, F.col(id)).alias("row_check")]
-    found = repeated_intervals(docs.select(*keys, body.alias("body")), length)
-    found = found.groupBy("row_key", "row_check").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
+    key = F.xxhash64(F.col(id), body).alias("row_key")
+    found = repeated_intervals(docs.select(key, body.alias("body")), length)
+    found = found.groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
 
     @F.pandas_udf("kept binary, removed array<struct<start: long, end: long>>")
     def cut(bodies: pd.Series, starts: pd.Series) -> pd.DataFrame:
         rows = [_cut(b.encode(), s, length) for b, s in zip(bodies, starts)]
         return pd.DataFrame(rows, columns=["kept", "removed"])
 
-    wrapped = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("kept", "removed")]).alias("row"), *keys)
+    wrapped = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("kept", "removed")]).alias("row"), key)
     cuts = cut(F.coalesce(F.col(f"row.{text}"), F.lit("")), F.col("starts"))
-    return wrapped.join(found, ["row_key", "row_check"], "left").select("row", cuts.alias("cut")).select("row.*", "cut.*")
+    return wrapped.join(found, "row_key", "left").select("row", cuts.alias("cut")).select("row.*", "cut.*")
 
 
 def _cut(data: bytes, starts, length: int) -> tuple[bytes, list[dict]]:
