@@ -31,6 +31,8 @@ TIERS = (2048, 1024, 512, 256)
 BUFFER_TOKENS = 1 << 21
 STEP_TOKENS = 1 << 16
 WORD_CACHE = 1 << 18
+# Plain words, alone or before one of these signs, need no normalising and go straight to the merges.
+SIGNS = ".,"
 PIECES = (
     "start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long, window long, step_group long"
 )
@@ -51,7 +53,7 @@ def load_tokenizer(path: str):
 
 
 class WordTokenizer:
-    """Token ids of whole texts for tokenizers that drop white space and never join words across it.
+    """Token ids of whole texts, for tokenizers that lower-case, drop white space and part letters from signs.
 
     Distinct words are encoded once and kept as little-endian 32-bit ids; the table is
     emptied when it reaches ``WORD_CACHE`` words.
@@ -60,6 +62,8 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         self.words: dict[str, bytes] = {}
+        ends = {sign: self.tokenizer.encode(sign, add_special_tokens=False).ids for sign in ("", *SIGNS)}
+        self.signs = {sign: np.array(ids, "<u4").tobytes() for sign, ids in ends.items()}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         if len(self.words) > WORD_CACHE:
@@ -71,8 +75,15 @@ class WordTokenizer:
                 yield np.array(found.ids, "<u4").tobytes()
                 continue
             words = text.split()
-            new = list({word for word in words if word not in known})
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            other = []
+            for word in {word for word in words if word not in known}:
+                letters, sign = (word[:-1], word[-1]) if word[-1] in SIGNS else (word, "")
+                if letters.isascii() and letters.isalpha():
+                    ids = [token.id for token in self.tokenizer.model.tokenize(letters.lower())]
+                    known[word] = np.array(ids, "<u4").tobytes() + self.signs[sign]
+                else:
+                    other.append(word)
+            for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
                 known[word] = np.array(found.ids, "<u4").tobytes()
             yield b"".join([known[word] for word in words])
 
