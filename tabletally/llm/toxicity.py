@@ -45,11 +45,14 @@ def word_features(word: str) -> list[int]:
     return [xxh32_intdigest(part) >> (32 - FEATURE_BITS) for part in parts]
 
 
-def text_features(text: str | None, swap: bool = False) -> np.ndarray:
-    """Distinct features of a text, with its identity terms swapped if asked for."""
+def text_features(text: str | None, swap: bool = False) -> np.ndarray | None:
+    """Distinct features of a text; with ``swap`` those after its identity terms are swapped, None without such terms."""
     words = set((text or "").split())
     if swap:
-        words = {SWAP.get(EDGES.sub("", w.lower()), w) for w in words}
+        swapped = {SWAP.get(EDGES.sub("", w.lower()), w) for w in words}
+        if swapped == words:
+            return None
+        words = swapped
     return np.unique(np.array([f for w in words for f in word_features(w)], np.int32))
 
 
@@ -64,7 +67,7 @@ class Classifier:
     def fit(self, texts: list[np.ndarray], swapped: list[np.ndarray], labels: np.ndarray, prior: float) -> Classifier:
         """``prior`` is the share of label 1 outside the sample."""
         size, positive = 1 << FEATURE_BITS, labels == 1
-        sides = [np.bincount(np.concatenate([t for t, p in zip(texts, positive) if p == side] or [np.zeros(0, int)]), minlength=size) for side in (True, False)]
+        sides = [np.bincount(np.concatenate([t for t, p in zip(texts, positive) if p == side] or [np.zeros(0, np.int32)]), minlength=size) for side in (True, False)]
         n1, n0 = max(1, positive.sum()), max(1, (~positive).sum())
         p1, p0, p = sides[0] / n1, sides[1] / n0, (sides[0] + sides[1]) / (n1 + n0)
         z = np.abs(p1 - p0) / np.sqrt(np.maximum(p * (1 - p), 1e-12) * (1 / n1 + 1 / n0))
@@ -94,7 +97,7 @@ class Classifier:
     @staticmethod
     def _present(texts: list[np.ndarray], chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Text number and feature number of every chosen feature in the texts."""
-        features = np.concatenate([np.zeros(0, np.int64), *texts])
+        features = np.concatenate([np.zeros(0, np.int32), *texts])
         row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
         keep = np.isin(features, chosen)
         return row[keep], np.searchsorted(chosen, features[keep])
@@ -137,7 +140,8 @@ def fit_classifier(
 
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(sample, "id")
     found = rows.select("label", features("text").alias("f")).select("label", "f.*").toPandas()
-    plain, swapped = ([np.asarray(f, np.int32) for f in found[c]] for c in ("plain", "swapped"))
+    plain = [np.asarray(f, np.int32) for f in found["plain"]]
+    swapped = [p if s is None else np.asarray(s, np.int32) for p, s in zip(plain, found["swapped"])]
     return Classifier().fit(plain, swapped, found["label"].to_numpy(np.float32), totals.get(1, 0) / sum(totals.values()))
 
 
