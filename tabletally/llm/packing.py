@@ -66,10 +66,10 @@ class WordTokenizer:
         self.signs = {sign: np.array(ids, "<u4").tobytes() for sign, ids in ends.items()}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.words) > WORD_CACHE:
-            self.words.clear()
         known = self.words
         for text in texts:
+            if len(known) > WORD_CACHE:
+                known.clear()
             if OTHER_SPACES.search(text):
                 found = self.tokenizer.encode(text, add_special_tokens=False)
                 yield np.array(found.ids, "<u4").tobytes()
