@@ -53,10 +53,9 @@ def normalize_customer(c: Column | str) -> Column:
 
     One trailing ``.0`` (left by a spreadsheet that stored the phone as a
     number) is removed first, then surrounding white space.  Prefixes such as
-    ``+91`` and dashes are kept.  ``(?d)`` makes ``$`` treat only ``\\n`` as a
-    line end, as Python's regular expressions do.
+    ``+91`` and dashes are kept.
     """
-    return strip_whitespace(F.regexp_replace(_col(c).cast("string"), r"(?d)\.0$", ""))
+    return strip_whitespace(F.regexp_replace(_col(c).cast("string"), r"\.0\z", ""))
 
 
 def split_items(c: Column | str) -> Column:
@@ -163,6 +162,23 @@ def trend_label(diff: Column | str, pct: Column | str, kind: str) -> Column:
 ISO_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 
 
+def exact_cast(value: Column, kind: str, place: Column) -> Column:
+    """``value`` as ``kind``; a value that does not fit fails the query with ``place`` in the message."""
+    cast = value.try_cast(kind)
+    failure = F.raise_error(F.concat(place, F.lit(": value does not fit: "), value.cast("string"))).cast(kind)
+    return F.when(value.isNotNull() & cast.isNull(), failure).otherwise(cast)
+
+
+def zoneless_timestamp(text: Column, fmt: str) -> Column:
+    """Text in a format without a zone as a zone-less timestamp, or null.
+
+    The text is read as UTC and counted from the epoch, so that the session's time
+    zone, and the hours its clocks skip, do not matter.
+    """
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(f"{fmt} XXX"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def parse_timestamp(c: Column | str, formats: Sequence[str] = (ISO_TIMESTAMP, "yyyy-MM-dd")) -> Column:
     """Text (or a timestamp) to a zone-less timestamp, trying ``formats`` in order.
 
@@ -174,9 +190,8 @@ def parse_timestamp(c: Column | str, formats: Sequence[str] = (ISO_TIMESTAMP, "y
     text = col.cast("string")
     parsed = None
     for fmt in formats:
-        attempt = F.try_to_timestamp(text, F.lit(fmt))
+        attempt = zoneless_timestamp(text, fmt)
         parsed = attempt if parsed is None else F.coalesce(parsed, attempt)
-    parsed = parsed.cast("timestamp_ntz")
     return F.when(col.isNull(), F.lit(None).cast("timestamp_ntz")).when(
         parsed.isNull(), F.raise_error(F.concat(F.lit("unparseable date: "), text)).cast("timestamp_ntz")
     ).otherwise(parsed)

@@ -33,7 +33,7 @@ def _last_day(spark: SparkSession, base: str):
 def _stored(spark: SparkSession, df: DataFrame, name: str, cluster=()) -> DataFrame:
     path = new_table_dir(spark, name)
     write_by_day(df, path, "parquet", cluster)
-    return read_by_day(spark, path, df.columns)
+    return read_by_day(spark, path, df.columns, schema=df.schema)
 
 
 # Typed inputs ---------------------------------------------------------------

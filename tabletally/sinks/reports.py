@@ -11,6 +11,7 @@ it disappear while no file outside the job's own output is deleted.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from tabletally.sinks.tables import TOMBSTONE, read_by_day, with_tombstones, write_by_day
 
 PROGRESS_DIR = "_backfill_progress"
+# A row without days closes its run.
+PROGRESS_SCHEMA = "span string, run string, first date, last date"
 
 
 def write_daily_reports(report: DataFrame, path: str, days: DataFrame | None = None, fmt: str = "parquet") -> None:
@@ -48,6 +51,20 @@ def day_span(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
     return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
 
 
+def _open_run(spark: SparkSession, progress_path: str, span: str) -> tuple[str, list[tuple[dt.date, dt.date]]]:
+    """The unfinished backfill of a span with the day ranges it has written, or a new one."""
+    try:
+        rows = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).where(F.col("span") == span).collect()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = []
+    closed = {r.run for r in rows if r.first is None}
+    unfinished = [r for r in rows if r.run not in closed]
+    run = unfinished[0].run if unfinished else uuid.uuid4().hex
+    return run, [(r.first, r.last) for r in unfinished if r.run == run]
+
+
 def backfill_daily_reports(
     spark: SparkSession,
     compute: Callable[[], DataFrame],
@@ -60,34 +77,32 @@ def backfill_daily_reports(
 
     ``compute`` returns the report over all bills.  It is computed once and
     checkpointed to the shared folder (so a chunk never recomputes history);
-    then each chunk of days is written and recorded in a progress table next
-    to the report (``_backfill_progress``, ignored by readers).  A rerun of the
-    same span skips recorded chunks, so an interrupted backfill resumes where
-    it stopped.  Days outside the span are never written.  Returns the stored
-    rows of the span.
+    then each chunk of days is written and recorded, with both its ends, in a
+    progress table next to the report (``_backfill_progress``, ignored by
+    readers).  When every day is in, the run is closed.  A call after an
+    interrupted run of the same span writes only the days still missing, with
+    any chunk size; a call after a closed run rebuilds the whole span, so it
+    picks up changed history.  Days outside the span are never written.
+    Returns the stored rows of the span.
     """
     if chunk_days < 1:
         raise ValueError("chunk_days must be at least 1")
     progress_path = f"{path}/{PROGRESS_DIR}"
-    span_key = f"{from_day.isoformat()}..{to_day.isoformat()}"
-    try:
-        done_rows = spark.read.parquet(progress_path).where(F.col("span") == span_key).select("chunk_start").collect()
-        done = {r["chunk_start"] for r in done_rows}
-    except AnalysisException:
-        done = set()
-    chunks = []
-    start = from_day
-    while start <= to_day:
-        end = min(to_day, start + dt.timedelta(days=chunk_days - 1))
-        chunks.append((start, end))
-        start = end + dt.timedelta(days=1)
-    pending = [c for c in chunks if c[0] not in done]
-    if pending:
-        report = compute().where(F.col("day").between(F.lit(from_day), F.lit(to_day))).checkpoint(eager=True)
-        for start, end in pending:
-            days = day_span(spark, start, end)
-            write_daily_reports(report.where(F.col("day").between(F.lit(start), F.lit(end))), path, days)
-            marker = spark.createDataFrame([(span_key, start, end)], "span string, chunk_start date, chunk_end date")
-            marker.coalesce(1).write.mode("append").parquet(progress_path)
-    columns = [c for c in compute().columns]
-    return read_daily_reports(spark, path, columns).where(F.col("day").between(F.lit(from_day), F.lit(to_day)))
+    span = f"{from_day.isoformat()}..{to_day.isoformat()}"
+    run, done = _open_run(spark, progress_path, span)
+
+    def record(first: dt.date | None, last: dt.date | None) -> None:
+        row = spark.createDataFrame([(span, run, first, last)], PROGRESS_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(progress_path)
+
+    all_days = [from_day + dt.timedelta(days=n) for n in range((to_day - from_day).days + 1)]
+    pending = [d for d in all_days if not any(first <= d <= last for first, last in done)]
+    report = compute().where(F.col("day").between(F.lit(from_day), F.lit(to_day))).checkpoint(eager=True)
+    while pending:
+        start = end = pending.pop(0)
+        while pending and pending[0] == end + dt.timedelta(days=1) and (end - start).days + 1 < chunk_days:
+            end = pending.pop(0)
+        write_daily_reports(report.where(F.col("day").between(F.lit(start), F.lit(end))), path, day_span(spark, start, end))
+        record(start, end)
+    record(None, None)
+    return read_daily_reports(spark, path, report.columns).where(F.col("day").between(F.lit(from_day), F.lit(to_day)))

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TOMBSTONE = "deleted"
 
@@ -39,9 +41,20 @@ def write_by_day(df: DataFrame, path: str, fmt: str = "parquet", cluster: Sequen
     )
 
 
-def read_by_day(spark: SparkSession, path: str, columns: Sequence[str], fmt: str = "parquet") -> DataFrame:
-    """Read a day-partitioned table back with ``columns`` in order, without tombstones."""
-    df = spark.read.format(fmt).load(path)
+def read_by_day(
+    spark: SparkSession, path: str, columns: Sequence[str], fmt: str = "parquet", schema: StructType | None = None
+) -> DataFrame:
+    """Read a day-partitioned table back with ``columns`` in order, without tombstones.
+
+    A table that was written without rows has no files to tell its types; with
+    ``schema`` it reads as an empty table.
+    """
+    try:
+        df = spark.read.format(fmt).load(path)
+    except AnalysisException as e:
+        if schema is None or e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema).select(*columns)
     if TOMBSTONE in df.columns:
         df = df.where(~F.coalesce(F.col(TOMBSTONE), F.lit(False)))
     return df.select(*columns)

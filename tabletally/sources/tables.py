@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletally.functions.columns import WHITESPACE, normalize_customer, parse_timestamp
+from tabletally.functions.columns import WHITESPACE, exact_cast, normalize_customer, parse_timestamp
 from tabletally.schema import (
     MONEY,
     RATING_COLUMNS,
@@ -67,7 +67,7 @@ def load_transactions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
         ts.alias("ts"),
         F.to_date(ts).alias("day"),
         normalize_customer("customer_phone").alias("customer"),
-        nan_to_null("total_bill_value").try_cast(MONEY).alias("amount"),
+        exact_cast(nan_to_null("total_bill_value"), MONEY, F.format_string("row_id %s", "row_id")).alias("amount"),
         F.col("dishes_ordered").cast("string").alias("items"),
         F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at"),
     )

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabletally.functions.columns import normalize_customer
+from tabletally.functions.columns import exact_cast, normalize_customer, zoneless_timestamp
 from tabletally.schema import MONEY, require_columns
 from tabletally.session import ship_package
 from tabletally.sources import xlsx
@@ -158,13 +158,22 @@ def _cell_double(name: str) -> Column:
 
 
 def _cell_timestamp(name: str) -> Column:
-    """A date cell: a serial day count (1900 or 1904 system, to the millisecond) or ISO text."""
+    """A date cell: a serial day count (1900 or 1904 system, to the millisecond) or ISO text.
+
+    Any other text fails the query and names the file and row.
+    """
     num = F.col(f"{name}_num")
     epoch = F.when(F.col("date1904"), F.lit(EPOCH_1904)).otherwise(F.lit(EPOCH_1900)).cast("timestamp_ntz")
     millis = F.round(num * F.lit(86_400_000.0)).cast("bigint")
     from_serial = F.timestamp_add("MILLISECOND", millis, epoch)
-    from_text = F.try_to_timestamp(F.col(f"{name}_text"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
-    return F.when(num.isNotNull(), from_serial).otherwise(from_text)
+    text = F.col(f"{name}_text")
+    from_text = zoneless_timestamp(F.trim(text), "yyyy-MM-dd HH:mm:ss")
+    place = F.format_string("file_id %s, row %s: unreadable date '%s'", "file_id", "sheet_row", text)
+    return (
+        F.when(num.isNotNull(), from_serial)
+        .when(from_text.isNull() & (F.trim(text) != ""), F.raise_error(place).cast("timestamp_ntz"))
+        .otherwise(from_text)
+    )
 
 
 def _data_rows(decoded: DataFrame) -> DataFrame:
@@ -181,13 +190,14 @@ def ingest_workbook_transactions(workbooks: DataFrame) -> DataFrame:
 
 def _typed_transactions(decoded: DataFrame) -> DataFrame:
     ts = _cell_timestamp("ts")
+    amount = F.when(~F.isnan(_cell_double("amount")), _cell_double("amount"))
     return _data_rows(decoded).select(
         "file_id",
         "sheet_row",
         ts.alias("ts"),
         F.to_date(ts).alias("day"),
         normalize_customer(_cell_text("customer")).alias("customer"),
-        _cell_double("amount").try_cast(MONEY).alias("amount"),
+        exact_cast(amount, MONEY, F.format_string("file_id %s, row %s", "file_id", "sheet_row")).alias("amount"),
         _cell_text("items").alias("items"),
     )
 

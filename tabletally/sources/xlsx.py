@@ -62,7 +62,10 @@ def parse_number(text: str | None) -> float | None:
 
 def column_index(ref: str) -> int:
     """0-based column of a cell reference such as ``AB12``."""
-    letters = _CELL_REF.match(ref).group(1)
+    found = _CELL_REF.match(ref)
+    if not found:
+        raise UnreadableWorkbook(f"odd cell reference {ref!r}")
+    letters = found.group(1)
     n = 0
     for ch in letters:
         n = n * 26 + (ord(ch) - 64)

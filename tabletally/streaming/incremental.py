@@ -31,10 +31,12 @@ INDEX_BUCKETS = 64
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before its first write."""
+    """The Parquet table at ``path``, or None before its first row."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -138,7 +140,7 @@ def customer_bucket(c: F.Column | str = "customer") -> F.Column:
 def customer_index(spark: SparkSession, index_path: str, customers: DataFrame | None = None) -> DataFrame | None:
     """``(customer, first_day)``: the current first day of every indexed customer key.
 
-    The index is append-only (see :func:`_update_customer_index`), so the
+    The index is append-only (see :func:`_index_changes`), so the
     current value is the minimum over a customer's rows; with ``customers``
     only those keys are looked up (null-safe).
     """
@@ -153,9 +155,12 @@ def customer_index(spark: SparkSession, index_path: str, customers: DataFrame |
     return index.groupBy("customer").agg(F.min("first_day").alias("first_day"))
 
 
-def _update_customer_index(spark: SparkSession, typed: DataFrame, index_path: str) -> DataFrame:
-    """Fold a batch into the customer first-day index; returns ``(customer, old_first_day)``
-    for customers whose first day moved earlier (their old first day must be recomputed).
+def _index_changes(spark: SparkSession, typed: DataFrame, index_path: str) -> DataFrame:
+    """What a batch adds to the customer first-day index: customer, first_day, bucket, old_first_day.
+
+    ``old_first_day`` is set where a first day moves earlier; that day must be
+    recomputed.  Nothing is written here: the rows are appended once the reports
+    that depend on them are stored, so a replay after a crash finds the same changes.
 
     The index is append-only and partitioned by a hash bucket of the key: a
     batch appends one row for each customer that is new or bought earlier than
@@ -167,14 +172,16 @@ def _update_customer_index(spark: SparkSession, typed: DataFrame, index_path: st
     firsts = firsts.withColumn("bucket", customer_bucket()).checkpoint(eager=True)
     known = customer_index(spark, index_path, firsts)
     if known is None:
-        firsts.write.mode("append").partitionBy("bucket").parquet(index_path)
-        return firsts.select("customer", F.lit(None).cast("date").alias("old_first_day")).where(F.lit(False))
+        return firsts.withColumn("old_first_day", F.lit(None).cast("date"))
     prev = known.select(F.col("customer").alias("__c"), F.col("first_day").alias("old_first_day"))
     cmp = firsts.join(prev, firsts["customer"].eqNullSafe(prev["__c"]), "left")
     earlier = cmp.where(F.col("old_first_day").isNull() | (F.col("first_day") < F.col("old_first_day")))
-    earlier = earlier.select("customer", "first_day", "bucket", "old_first_day").checkpoint(eager=True)
-    earlier.select("customer", "first_day", "bucket").write.mode("append").partitionBy("bucket").parquet(index_path)
-    return earlier.where(F.col("old_first_day").isNotNull()).select("customer", "old_first_day")
+    return earlier.select("customer", "first_day", "bucket", "old_first_day").checkpoint(eager=True)
+
+
+def _append_index(changes: DataFrame, index_path: str) -> None:
+    rows = changes.select("customer", "first_day", "bucket").repartition("bucket")
+    rows.write.mode("append").partitionBy("bucket").parquet(index_path)
 
 
 def refresh_sales_batch(batch: DataFrame, bills_path: str, index_path: str, report_path: str) -> list:
@@ -189,12 +196,12 @@ def refresh_sales_batch(batch: DataFrame, bills_path: str, index_path: str, repo
     """
     spark = batch.sparkSession
     typed = load_transactions(batch).checkpoint(eager=True)
-    moved = _update_customer_index(spark, typed, index_path)
+    changes = _index_changes(spark, typed, index_path)
     upsert_partitions(spark, typed, bills_path, ["row_id"], order=[F.desc("arrived_at")])
     batch_days = sales.dated(typed).select("day").distinct()
     affected_df = (
         batch_days.unionByName(batch_days.select(F.date_add("day", 1).alias("day")))
-        .unionByName(moved.select(F.col("old_first_day").alias("day")))
+        .unionByName(changes.where("old_first_day is not null").select(F.col("old_first_day").alias("day")))
         .distinct()
     )
     affected = sorted(r["day"] for r in affected_df.collect())
@@ -202,10 +209,14 @@ def refresh_sales_batch(batch: DataFrame, bills_path: str, index_path: str, repo
         return affected
     window = sorted(set(affected) | {d.fromordinal(d.toordinal() - 1) for d in affected})
     bills = spark.read.parquet(bills_path).where(F.col("day").isin(window))
-    history = customer_index(spark, index_path, sales.dated(bills).select("customer"))
+    history = changes.select("customer", "first_day")
+    known = customer_index(spark, index_path, sales.dated(bills).select("customer"))
+    if known is not None:
+        history = history.unionByName(known).groupBy("customer").agg(F.min("first_day").alias("first_day"))
     report = reports.sales_report(bills, history=history).where(F.col("day").isin(affected))
     days = spark.createDataFrame([(d,) for d in affected], "day date")
     _write_partitions(with_tombstones(report, days).checkpoint(eager=True), report_path, "day", [])
+    _append_index(changes, index_path)
     return affected
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from rows import EDGE_BILLS, EDGE_CALLS, bills, calls
 from tabletally.plans import reports
 from tabletally.session import new_table_dir
@@ -48,3 +49,25 @@ def test_merge_is_idempotent(spark):
     rows = spark.read.parquet(path)
     assert rows.count() == len(EDGE_BILLS)
     assert rows.select("row_id").distinct().count() == len(EDGE_BILLS)
+
+
+@pytest.mark.parametrize("stop_after", ["upsert_partitions", "_write_partitions", "_append_index"])
+def test_replay_after_a_stop_gives_the_batch_result(spark, monkeypatch, stop_after):
+    # Customer 9000000001 is made up: first seen on the 8th, then with a late bill of the 2nd.
+    def row(i, day):
+        return i, f"2026-01-{day:02} 12:00:00", "9000000001", 100, "Naan, Dal"
+
+    paths = [new_table_dir(spark, n) for n in ("b", "i", "r")]
+    inc.refresh_sales_batch(bills(spark, [row(1, 8), row(2, 9)]), *paths)
+    late, write = bills(spark, [row(3, 2)]), getattr(inc, stop_after)
+
+    def write_and_stop(*args, **kwargs):
+        write(*args, **kwargs)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(inc, stop_after, write_and_stop)
+        inc.refresh_sales_batch(late, *paths)
+    inc.refresh_sales_batch(late, *paths)
+    whole = load_transactions(bills(spark, [row(1, 8), row(2, 9), row(3, 2)]))
+    assert stored(spark, paths[2]) == {r["day"]: r for r in reports.sales_report(whole).collect()}
