@@ -39,13 +39,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     A character that a cut splits is dropped.  ``n_chars`` follows the new text.
     """
     cut = repeats.remove_repeats(docs, length=400)
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(whole_characters(F.col("kept")))
+    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(whole_characters(F.when(F.size("removed") > 0, F.col("kept"))))
     return cut.withColumn("text", text).where(F.length("text") > 0).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 @F.pandas_udf(StringType())
 def whole_characters(data: pd.Series) -> pd.Series:
-    return data.map(lambda b: b.decode("utf-8", "ignore"))
+    return data.map(lambda b: b.decode("utf-8", "ignore"), na_action="ignore")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

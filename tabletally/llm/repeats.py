@@ -222,12 +222,16 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, id: s
 
     @F.pandas_udf("kept binary, removed array<struct<start: long, end: long>>")
     def cut(bodies: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        rows = [_cut(b.encode(), s, length) for b, s in zip(bodies, starts)]
+        rows = [(None, []) if b is None else _cut(b.encode(), s, length) for b, s in zip(bodies, starts)]
         return pd.DataFrame(rows, columns=["kept", "removed"])
 
     wrapped = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("kept", "removed")]).alias("row"), key)
-    cuts = cut(F.coalesce(F.col(f"row.{text}"), F.lit("")), F.col("starts"))
-    return wrapped.join(found, "row_key", "left").select("row", cuts.alias("cut")).select("row.*", "cut.*")
+    # Only texts with something to cut are sent to Python.
+    whole = F.coalesce(F.col(f"row.{text}"), F.lit(""))
+    cuts = cut(F.when(F.col("starts").isNotNull(), whole), F.col("starts"))
+    joined = wrapped.join(found, "row_key", "left").select("row", cuts.alias("cut"))
+    kept = F.coalesce("cut.kept", whole.cast("binary"))
+    return joined.select("row.*", kept.alias("kept"), F.col("cut.removed").alias("removed"))
 
 
 def _cut(data: bytes, starts, length: int) -> tuple[bytes, list[dict]]:
