@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tabletally.session import new_table_dir
@@ -21,3 +26,26 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def release_memory() -> None:
+    """Give the memory that this process has freed back to the system.
+
+    Python workers live on between tasks, and their allocators keep what earlier
+    tasks used; an executor's limit counts it all.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def releasing(run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]):
+    """``run`` for ``mapInPandas``, in a worker that releases memory before and after the task."""
+
+    def released(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_memory()
+        yield from run(batches)
+        release_memory()
+
+    return released

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabletally.llm.common import release_memory
+
 Q = 16
 EDIT_RATE = 0.05
 BLOCK_CHARS = 8_000_000
@@ -162,6 +164,8 @@ def find_passages(
 def _search(block):
     @F.pandas_udf(LEAKS)
     def search(texts: pd.Series) -> pd.Series:
-        return pd.Series([block.value.find(t) for t in texts], dtype=object)
+        leaks = pd.Series([block.value.find(t) for t in texts], dtype=object)
+        release_memory()
+        return leaks
 
     return search

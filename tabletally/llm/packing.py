@@ -27,6 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabletally.llm.common import releasing
+
 TIERS = (2048, 1024, 512, 256)
 BUFFER_TOKENS = 1 << 21
 STEP_TOKENS = 1 << 16
@@ -214,4 +216,4 @@ def pack_documents(
         yield flush()
 
     columns = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    return columns.mapInPandas(run, f"id {kind}, {PIECES}").withColumnRenamed("id", id)
+    return columns.mapInPandas(releasing(run), f"id {kind}, {PIECES}").withColumnRenamed("id", id)

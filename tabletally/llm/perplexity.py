@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabletally.llm.common import staged
+from tabletally.llm.common import release_memory, releasing, staged
 
 ORDER = 4
 BITS = 7
@@ -90,7 +90,7 @@ def gram_counts(docs: DataFrame) -> DataFrame:
         for lang, (grams, n) in totals.items():
             yield pd.DataFrame({"lang": lang, "gram": grams.astype(np.int64), "n": n})
 
-    return docs.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return docs.mapInPandas(releasing(count), "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
 def kneser_ney(counts: DataFrame) -> DataFrame:
@@ -210,6 +210,7 @@ def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFram
             body = body or ""
             bits = -float(shared.value.log2_p(code, packed_grams(body)).mean(dtype=np.float64)) if body else None
             rows.append((*word_measures(body), bits))
+        release_memory()
         return pd.DataFrame(rows, columns=[c.split()[0] for c in MEASURES.split(", ")])
 
     code = language_key(F.col(lang))

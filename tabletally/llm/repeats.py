@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletally.llm.common import staged
+from tabletally.llm.common import release_memory, releasing, staged
 
 GRAM = 200
 SLICE = 1 << 19
@@ -180,7 +180,7 @@ def repeated_intervals(texts: DataFrame, length: int = 400) -> DataFrame:
     ``texts`` has ``row_key`` and ``body``.
     """
     long_enough = texts.where(F.octet_length("body") >= length)
-    runs = staged(long_enough.mapInPandas(_find_runs(length), RUNS_SCHEMA), "suffix-runs")
+    runs = staged(long_enough.mapInPandas(releasing(_find_runs(length)), RUNS_SCHEMA), "suffix-runs")
     shared = runs.groupBy("name").agg(F.count("*").alias("n"), F.max("looped").alias("l")).where("n > 1 or l")
     runs = staged(runs.join(shared, "name", "left_semi"), "shared-runs")
     spans = runs.groupBy("name", "span").agg(
@@ -194,7 +194,7 @@ def repeated_intervals(texts: DataFrame, length: int = 400) -> DataFrame:
         .agg(F.collect_list(F.struct("one.first", "one.last")).alias("runs"))
     )
     suffixes = staged(
-        texts.join(open_runs, "row_key").select("row_key", "body", "runs").mapInPandas(_rank_suffixes(length), SUFFIX_SCHEMA),
+        texts.join(open_runs, "row_key").select("row_key", "body", "runs").mapInPandas(releasing(_rank_suffixes(length)), SUFFIX_SCHEMA),
         "open-suffixes",
     )
     keyed = suffixes.where("times > 0").select("row_key", "rank_key", "times", "first")
@@ -223,6 +223,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, id: s
     @F.pandas_udf("kept binary, removed array<struct<start: long, end: long>>")
     def cut(bodies: pd.Series, starts: pd.Series) -> pd.DataFrame:
         rows = [(None, []) if b is None else _cut(b.encode(), s, length) for b, s in zip(bodies, starts)]
+        release_memory()
         return pd.DataFrame(rows, columns=["kept", "removed"])
 
     wrapped = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("kept", "removed")]).alias("row"), key)

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletally.llm.common import staged
+from tabletally.llm.common import release_memory, releasing, staged
 from tabletally.llm.components import connected_components
 
 SEED = 42
@@ -53,7 +53,9 @@ def fingerprints(text, words: int):
 
     @F.pandas_udf("long")
     def compute(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
+        prints = pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
+        release_memory()
+        return prints
 
     return compute(text)
 
@@ -122,7 +124,7 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
     masks = F.explode(F.array(*[F.lit(m).cast("long") for m in block_masks(distance)]))
     keyed = prints.select("print", masks.alias("mask")).withColumn("bits", F.col("print").bitwiseAND(F.col("mask")))
     keyed = keyed.repartition("mask", "bits").sortWithinPartitions("mask", "bits", "print").select("mask", "bits", "print")
-    return keyed.mapInPandas(_link_groups(distance), "node long, root long")
+    return keyed.mapInPandas(releasing(_link_groups(distance)), "node long, root long")
 
 
 def near_duplicates(
