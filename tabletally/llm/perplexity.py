@@ -141,7 +141,7 @@ class GramModel:
 
     def __init__(self, model: pd.DataFrame):
         self.tables = {}
-        for (lang, size), rows in model.sort_values("gram").groupby(["lang", "size"]):
+        for (lang, size), rows in model.sort_values("gram").groupby(["lang", "size"], observed=True):
             arrays = rows["gram"].to_numpy(np.uint32), rows["log2_p"].to_numpy(np.float32), rows["log2_backoff"].to_numpy(np.float32)
             self.tables[lang, size] = arrays
 
@@ -201,7 +201,8 @@ def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFram
     """
     columns = docs.select(language_key(F.col(lang)).alias("lang"), F.col(text).alias("text"))
     model = kneser_ney(staged(gram_counts(columns), "gram-counts"))
-    shared = docs.sparkSession.sparkContext.broadcast(GramModel(model.toPandas()))
+    shared = docs.sparkSession.sparkContext.broadcast(GramModel(model.toArrow().to_pandas(strings_to_categorical=True)))
+    release_memory()
 
     @F.pandas_udf(MEASURES)
     def score(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
