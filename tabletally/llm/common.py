@@ -11,16 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabletally.session import new_table_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the cluster's shared folder and read it back.
 
     Cuts the lineage: a lost executor costs a re-read, not a recomputation, and
-    later plans see the measured size.
+    later plans see the measured size.  The shuffle files of the write go once the
+    table is there.
     """
-    path = new_table_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_table_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
