@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 
 from tabletally.llm.common import release_memory, releasing, staged
 
-GRAM = 200
+# Length of the short strings as a part of the whole.  Longer ones give more runs, about 2 / (length - gram) a
+# byte, but shorter ones, so that fewer suffixes stay open.
+GRAM_SHARE = 0.7
 SLICE = 1 << 19
 RUN_BUFFER = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
@@ -89,7 +91,7 @@ def suffix_runs(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     ``looped`` marks runs whose name occurs more than once nearby, so that two
     suffixes of the run itself may be equal.  Arrays cover one slice at a time.
     """
-    gram = max(1, min(GRAM, length // 2))
+    gram = max(1, round(GRAM_SHARE * length))
     width = length - gram + 1
     whole = np.frombuffer(data, np.uint8)
     for base in range(0, len(whole) - length + 1, SLICE):
