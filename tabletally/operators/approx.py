@@ -1,18 +1,16 @@
 """Bounded-error variants of the daily rankings and the customer split.
 
-The top lists use Spark's ``approx_top_k`` aggregate (a frequent-items
+The dish list uses Spark's ``approx_top_k`` aggregate (a frequent-items
 sketch, merged across tasks like any partial aggregate), so each day keeps a
-sketch of bounded size instead of an exact count of every dish or pair.  The
+sketch of bounded size instead of an exact count of every dish.  The
 sketch's error is at most about ``3.5 / max_tracked`` times the number of
-values it has seen; the defaults keep it well inside the stated tolerances:
+values it has seen; the default keeps it well inside the stated
+tolerance: ``max_tracked = 10_000`` gives an error under 0.00035 of the day's
+tokens, within the 0.001 allowed.
 
-* dishes: ``max_tracked = 10_000`` gives an error under 0.00035 of the day's
-  tokens, within the 0.001 allowed;
-* pairs: the error is relative to the day's pair occurrences, up to 1,770
-  per bill for a 60-dish basket, while the tolerance is 0.002 of the day's
-  bills; ``max_tracked = 1_000_000`` (the largest the aggregate accepts)
-  keeps the error within bounds as long as bills average fewer than 570
-  pairs.
+Pairs are counted exactly.  Their tolerance is relative to the day's bills,
+while a sketch errs relative to the pairs it has seen, and one large basket
+holds thousands of them; no sketch size keeps that promise for every basket.
 
 The customer split needs no sketch: the first-day arithmetic of
 :mod:`tabletally.operators.sales` is exact and already avoids joining bills
@@ -24,12 +22,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletally.operators.baskets import explode_items, explode_pairs
+from tabletally.operators.baskets import explode_items, pair_counts
 from tabletally.operators.common import rank_within
 from tabletally.operators.sales import dated, split_totals
 
 ITEMS_TRACKED = 10_000
-PAIRS_TRACKED = 1_000_000
 
 
 def _top_k(col, k: int, tracked: int):
@@ -45,21 +42,11 @@ def approx_top_items(tx: DataFrame, k: int = 10, max_tracked: int = ITEMS_TRACKE
     return ranked.select("day", "rank", "item", "est_quantity")
 
 
-def approx_top_pairs(tx: DataFrame, k: int = 4, max_tracked: int = PAIRS_TRACKED) -> DataFrame:
-    """``(day, rank, item_a, item_b, est_baskets)``: the ``k`` most frequent pairs per day from a sketch.
-
-    A pair is sketched as the JSON text of ``[item_a, item_b]``, which turns
-    back into the two names exactly.
-    """
-    pairs = explode_pairs(dated(tx), ["day"])
-    keyed = pairs.select("day", F.to_json(F.array("item_a", "item_b")).alias("pair"))
-    sketched = keyed.groupBy("day").agg(_top_k(F.col("pair"), k, max_tracked).alias("top"))
-    flat = sketched.select("day", F.inline("top")).select(
-        "day", F.from_json("item", "array<string>").alias("p"), F.col("count").alias("est_baskets")
-    )
-    flat = flat.select("day", F.col("p")[0].alias("item_a"), F.col("p")[1].alias("item_b"), "est_baskets")
-    ranked = rank_within(flat, ["day"], [F.desc("est_baskets"), F.asc("item_a"), F.asc("item_b")])
-    return ranked.select("day", "rank", "item_a", "item_b", "est_baskets")
+def approx_top_pairs(tx: DataFrame, k: int = 4) -> DataFrame:
+    """``(day, rank, item_a, item_b, est_baskets)``: the ``k`` most frequent pairs per day, without error."""
+    counts = pair_counts(tx).withColumnRenamed("baskets", "est_baskets")
+    ranked = rank_within(counts, ["day"], [F.desc("est_baskets"), F.asc("item_a"), F.asc("item_b")])
+    return ranked.where(F.col("rank") <= k).select("day", "rank", "item_a", "item_b", "est_baskets")
 
 
 def approx_returning_orders(tx: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletally.functions.columns import (
@@ -28,6 +28,9 @@ from tabletally.operators.common import rank_within
 from tabletally.operators.sales import BILLS_CTE, dated
 from tabletally.sources.tables import sql_strip
 
+# More than the largest position of a dish in a bill.
+POSITIONS = 1 << 31
+
 
 def split_baskets(tx: DataFrame) -> DataFrame:
     """``(row_id, tokens, n_tokens)``: each bill's basket as an array of tokens."""
@@ -51,6 +54,14 @@ def explode_items(tx: DataFrame, keep_missing: bool = False, by: Sequence[str] =
     )
 
 
+def place(row_id: str = "row_id", pos: str = "pos") -> Column:
+    """``(row_id, pos)`` as one number in the same order.
+
+    A hash aggregation can keep the minimum of a number, but not of a struct.
+    """
+    return F.col(row_id).cast("decimal(20,0)") * F.lit(POSITIONS).cast("decimal(10,0)") + F.col(pos).cast("decimal(10,0)")
+
+
 def item_counts(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(day, item, quantity, first_row_id, first_pos)`` over dated bills.
 
@@ -59,15 +70,10 @@ def item_counts(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     units = explode_items(dated(tx), by=by)
     return (
         units.groupBy(*by, "day", "item")
-        .agg(F.count(F.lit(1)).alias("quantity"), F.min(F.struct("row_id", "pos")).alias("first"))
-        .select(
-            *by,
-            "day",
-            "item",
-            "quantity",
-            F.col("first.row_id").alias("first_row_id"),
-            F.col("first.pos").alias("first_pos"),
-        )
+        .agg(F.count(F.lit(1)).alias("quantity"), F.min(place()).alias("first"))
+        .withColumn("first_pos", F.pmod("first", F.lit(POSITIONS)).cast("bigint"))
+        .withColumn("first_row_id", F.expr(f"(first - first_pos) div {POSITIONS}"))
+        .select(*by, "day", "item", "quantity", "first_row_id", "first_pos")
     )
 
 
@@ -154,7 +160,7 @@ def category_volume(
     counted = (
         units.select(*by, "day", "row_id", F.coalesce("pos", F.lit(0)).alias("pos"), category.alias("category"))
         .groupBy(*by, "day", "category")
-        .agg(F.count(F.lit(1)).alias("quantity"), F.min(F.struct("row_id", "pos")).alias("first"))
+        .agg(F.count(F.lit(1)).alias("quantity"), F.min(place()).alias("first"))
     )
     ranked = rank_within(counted, [*by, "day"], [F.desc("quantity"), F.asc("first")])
     return ranked.select(*by, "day", "category", "quantity", "rank")
@@ -335,7 +341,7 @@ def basket_summary(
         .where((kind != "pair") | F.col("b").isNotNull())
     )
     counts = units.groupBy(*by, "day", "kind", "a", "b").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("row_id", "pos")).alias("first")
+        F.count(F.lit(1)).alias("n"), F.min(place()).alias("first")
     )
     keys = [*by, "day", "kind"]
     forward = Window.partitionBy(*keys).orderBy(F.desc("n"), F.asc("first"), F.asc("a"), F.asc("b"))

@@ -27,7 +27,7 @@ from tabletally.sources.tables import read_bills, read_feedback, read_table
 
 
 def _last_day(spark: SparkSession, base: str):
-    return days.last_bill_day(read_bills(spark, base))
+    return days.last_bill_day(read_bills(spark, base, []))
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str, cluster=()) -> DataFrame:
@@ -65,78 +65,78 @@ def run_bills_before_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_date_bounds(spark: SparkSession, base: str) -> DataFrame:
-    return days.date_bounds(read_bills(spark, base))
+    return days.date_bounds(read_bills(spark, base, []))
 
 
 def run_default_report_day(spark: SparkSession, base: str) -> DataFrame:
-    return days.default_report_day(read_bills(spark, base), F.date_add(_last_day(spark, base), 1))
+    return days.default_report_day(read_bills(spark, base, []), F.date_add(_last_day(spark, base), 1))
 
 
 def run_day_coverage(spark: SparkSession, base: str) -> DataFrame:
-    return days.day_coverage(read_bills(spark, base), read_feedback(spark, base))
+    return days.day_coverage(read_bills(spark, base, []), read_feedback(spark, base))
 
 
 # Sales ----------------------------------------------------------------------
 
 
 def run_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return sales.daily_revenue(read_bills(spark, base))
+    return sales.daily_revenue(read_bills(spark, base, ["amount"]))
 
 
 def run_daily_orders(spark: SparkSession, base: str) -> DataFrame:
-    return sales.daily_orders(read_bills(spark, base))
+    return sales.daily_orders(read_bills(spark, base, ["amount"]))
 
 
 def run_average_order_value(spark: SparkSession, base: str) -> DataFrame:
-    return sales.average_order_value(read_bills(spark, base))
+    return sales.average_order_value(read_bills(spark, base, ["amount"]))
 
 
 def run_revenue_change(spark: SparkSession, base: str) -> DataFrame:
-    return sales.revenue_change(read_bills(spark, base))
+    return sales.revenue_change(read_bills(spark, base, ["amount"]))
 
 
 def run_orders_change(spark: SparkSession, base: str) -> DataFrame:
-    return sales.orders_change(read_bills(spark, base))
+    return sales.orders_change(read_bills(spark, base, ["amount"]))
 
 
 def run_customer_split(spark: SparkSession, base: str) -> DataFrame:
-    return sales.customer_split(read_bills(spark, base))
+    return sales.customer_split(read_bills(spark, base, ["customer", "amount"]))
 
 
 def run_acquisition_share(spark: SparkSession, base: str) -> DataFrame:
-    return sales.acquisition_share(read_bills(spark, base))
+    return sales.acquisition_share(read_bills(spark, base, ["customer", "amount"]))
 
 
 def run_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
-    return sales.daily_kpis(read_bills(spark, base))
+    return sales.daily_kpis(read_bills(spark, base, ["customer", "amount"]))
 
 
 def run_hourly_sales(spark: SparkSession, base: str) -> DataFrame:
     """Revenue and orders per day and hour of the bill time."""
-    return sales.hourly_sales(read_bills(spark, base))
+    return sales.hourly_sales(read_bills(spark, base, ["ts", "amount"]))
 
 
 def run_sales_report_by_outlet(spark: SparkSession, base: str) -> DataFrame:
-    return reports.sales_report_by_outlet(read_bills(spark, base))
+    return reports.sales_report_by_outlet(read_bills(spark, base, ["outlet_id", "customer", "amount"]))
 
 
 def run_city_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return reports.city_daily_revenue(read_bills(spark, base), read_table(spark, base, "outlets"))
+    return reports.city_daily_revenue(read_bills(spark, base, ["outlet_id", "amount"]), read_table(spark, base, "outlets"))
 
 
 # Customers ------------------------------------------------------------------
 
 
 def run_known_customers(spark: SparkSession, base: str) -> DataFrame:
-    return customers.known_customers(read_bills(spark, base), _last_day(spark, base))
+    return customers.known_customers(read_bills(spark, base, ["customer"]), _last_day(spark, base))
 
 
 def run_returning_bills(spark: SparkSession, base: str) -> DataFrame:
-    return customers.returning_bills(read_bills(spark, base))
+    return customers.returning_bills(read_bills(spark, base, ["customer"]))
 
 
 def run_customer_first_days(spark: SparkSession, base: str) -> DataFrame:
-    return customers.customer_first_days(read_bills(spark, base))
+    return customers.customer_first_days(read_bills(spark, base, ["customer"]))
 
 
 def run_normalize_customers(spark: SparkSession, base: str) -> DataFrame:
@@ -147,51 +147,51 @@ def run_normalize_customers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_explode_items(spark: SparkSession, base: str) -> DataFrame:
-    return baskets.explode_items(read_bills(spark, base))
+    return baskets.explode_items(read_bills(spark, base, ["items"]))
 
 
 def run_split_items(spark: SparkSession, base: str) -> DataFrame:
-    return baskets.split_baskets(read_bills(spark, base))
+    return baskets.split_baskets(read_bills(spark, base, ["items"]))
 
 
 def run_item_counts(spark: SparkSession, base: str) -> DataFrame:
-    return baskets.item_counts(read_bills(spark, base))
+    return baskets.item_counts(read_bills(spark, base, ["items"]))
 
 
 def run_item_ranks(spark: SparkSession, base: str) -> DataFrame:
-    return baskets.item_ranks(read_bills(spark, base))
+    return baskets.item_ranks(read_bills(spark, base, ["items"]))
 
 
 def run_top_items(spark: SparkSession, base: str) -> DataFrame:
-    return baskets.top_items(read_bills(spark, base), 3)
+    return baskets.top_items(read_bills(spark, base, ["items"]), 3)
 
 
 def run_bottom_items(spark: SparkSession, base: str) -> DataFrame:
-    return baskets.bottom_items(read_bills(spark, base), 3)
+    return baskets.bottom_items(read_bills(spark, base, ["items"]), 3)
 
 
 def run_best_and_least_item(spark: SparkSession, base: str) -> DataFrame:
-    return baskets.best_and_least_item(read_bills(spark, base))
+    return baskets.best_and_least_item(read_bills(spark, base, ["items"]))
 
 
 def run_categorize_items(spark: SparkSession, base: str) -> DataFrame:
-    return baskets.categorize_items(read_bills(spark, base))
+    return baskets.categorize_items(read_bills(spark, base, ["items"]))
 
 
 def run_category_volume(spark: SparkSession, base: str) -> DataFrame:
-    return baskets.category_volume(read_bills(spark, base))
+    return baskets.category_volume(read_bills(spark, base, ["items"]))
 
 
 def run_basket_pairs(spark: SparkSession, base: str) -> DataFrame:
-    return baskets.basket_pairs(read_bills(spark, base))
+    return baskets.basket_pairs(read_bills(spark, base, ["items"]))
 
 
 def run_pair_counts(spark: SparkSession, base: str) -> DataFrame:
-    return baskets.pair_counts(read_bills(spark, base))
+    return baskets.pair_counts(read_bills(spark, base, ["items"]))
 
 
 def run_top_pairs(spark: SparkSession, base: str) -> DataFrame:
-    return baskets.top_pairs(read_bills(spark, base), 4)
+    return baskets.top_pairs(read_bills(spark, base, ["items"]), 4)
 
 
 # Feedback -------------------------------------------------------------------
@@ -261,11 +261,11 @@ def run_experience_report_by_outlet(spark: SparkSession, base: str) -> DataFrame
 
 def run_complaint_bills(spark: SparkSession, base: str) -> DataFrame:
     """Every complaint with the bill its order id names."""
-    return reports.complaint_bills(read_bills(spark, base), read_feedback(spark, base))
+    return reports.complaint_bills(read_bills(spark, base, ["outlet_id", "amount", "items"]), read_feedback(spark, base))
 
 
 def run_dish_feedback_vs_sales(spark: SparkSession, base: str) -> DataFrame:
-    return reports.dish_feedback_vs_sales(read_bills(spark, base), read_feedback(spark, base))
+    return reports.dish_feedback_vs_sales(read_bills(spark, base, ["items"]), read_feedback(spark, base))
 
 
 # Reports and text -----------------------------------------------------------
@@ -273,18 +273,18 @@ def run_dish_feedback_vs_sales(spark: SparkSession, base: str) -> DataFrame:
 
 def run_sales_report(spark: SparkSession, base: str) -> DataFrame:
     """The daily sales report, stored partitioned by day."""
-    return _stored(spark, reports.sales_report(read_bills(spark, base)), "sales_report")
+    return _stored(spark, reports.sales_report(read_bills(spark, base, ["customer", "amount", "items"])), "sales_report")
 
 
 def run_daily_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """The one-day snapshot of the last sales day, stored under its day."""
-    tx = read_bills(spark, base)
+    tx = read_bills(spark, base, ["customer", "amount", "items"])
     return _stored(spark, reports.daily_snapshot(tx, days.last_bill_day(tx)), "daily_snapshot")
 
 
 def run_yesterday_report(spark: SparkSession, base: str) -> DataFrame:
     """The nightly report for the day after the last sales day, stored as UTF-8 JSON."""
-    tx = read_bills(spark, base)
+    tx = read_bills(spark, base, ["customer", "amount", "items"])
     snap = reports.yesterday_report(tx, F.date_add(days.last_bill_day(tx), 1))
     path = new_table_dir(spark, "yesterday_report")
     write_by_day(snap, path, "json")
@@ -293,11 +293,11 @@ def run_yesterday_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_day_health(spark: SparkSession, base: str) -> DataFrame:
-    return reports.day_health(read_bills(spark, base), read_feedback(spark, base))
+    return reports.day_health(read_bills(spark, base, ["customer", "amount"]), read_feedback(spark, base))
 
 
 def run_sales_list_text(spark: SparkSession, base: str) -> DataFrame:
-    return reports.sales_list_text(read_bills(spark, base))
+    return reports.sales_list_text(read_bills(spark, base, ["items"]))
 
 
 def run_feedback_list_text(spark: SparkSession, base: str) -> DataFrame:
@@ -305,15 +305,15 @@ def run_feedback_list_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_trend_labels(spark: SparkSession, base: str) -> DataFrame:
-    return reports.trend_labels(read_bills(spark, base))
+    return reports.trend_labels(read_bills(spark, base, ["customer", "amount"]))
 
 
 def run_format_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return reports.format_metrics(read_bills(spark, base), read_feedback(spark, base))
+    return reports.format_metrics(read_bills(spark, base, ["customer", "amount"]), read_feedback(spark, base))
 
 
 def run_daily_summary_text(spark: SparkSession, base: str) -> DataFrame:
-    return reports.daily_summary_text(read_bills(spark, base))
+    return reports.daily_summary_text(read_bills(spark, base, ["customer", "amount", "items"]))
 
 
 # Spreadsheet exports ----------------------------------------------------------
@@ -366,7 +366,7 @@ def run_write_daily_reports(spark: SparkSession, base: str) -> DataFrame:
     The second run replaces exactly those days' partitions; the returned
     table is the stored result.
     """
-    tx = read_bills(spark, base)
+    tx = read_bills(spark, base, ["customer", "amount"])
     path = new_table_dir(spark, "daily_reports")
     report_sinks.write_daily_reports(sales.daily_kpis(tx), path)
     last = days.last_bill_day(tx)
@@ -377,7 +377,7 @@ def run_write_daily_reports(spark: SparkSession, base: str) -> DataFrame:
 
 def run_backfill_sales_reports(spark: SparkSession, base: str) -> DataFrame:
     """Rebuild the stored daily headline report over the whole bill date range in chunks of 92 days."""
-    tx = read_bills(spark, base)
+    tx = read_bills(spark, base, ["customer", "amount"])
     bounds = days.date_bounds(tx).first()
     path = new_table_dir(spark, "backfill_reports")
     if bounds["first_day"] is None:
@@ -391,12 +391,12 @@ def run_backfill_sales_reports(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_approx_top_items(spark: SparkSession, base: str) -> DataFrame:
-    return approx.approx_top_items(read_bills(spark, base), 10)
+    return approx.approx_top_items(read_bills(spark, base, ["items"]), 10)
 
 
 def run_approx_top_pairs(spark: SparkSession, base: str) -> DataFrame:
-    return approx.approx_top_pairs(read_bills(spark, base), 4)
+    return approx.approx_top_pairs(read_bills(spark, base, ["items"]), 4)
 
 
 def run_approx_returning_orders(spark: SparkSession, base: str) -> DataFrame:
-    return approx.approx_returning_orders(read_bills(spark, base))
+    return approx.approx_returning_orders(read_bills(spark, base, ["customer", "amount"]))

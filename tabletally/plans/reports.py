@@ -24,7 +24,7 @@ from tabletally.functions.columns import (
     trend_label,
 )
 from tabletally.operators import baskets, feedback, sales
-from tabletally.operators.common import DateLike, as_date
+from tabletally.operators.common import DateLike, as_date, null_safe_join
 from tabletally.operators.days import fill_day_gaps
 from tabletally.sources.tables import TYPED_FEEDBACK_SQL, sql_strip
 
@@ -155,12 +155,14 @@ def daily_snapshot(tx: DataFrame, d: DateLike, top_k: int = 10) -> DataFrame:
     """Exactly one row for day ``d``: zeros and ``N/A`` when nothing was sold.
 
     Only bills up to ``d`` are read; returning customers are judged against
-    all bills of earlier days.
+    all bills of earlier days, of which only those of the day's customers are
+    aggregated.
     """
     day = as_date(d)
     history = sales.dated(tx).where(F.col("day") <= day)
     today = history.where(F.col("day") == day)
-    split = sales.split_totals(history).where(F.col("day") == day)
+    buyers = today.select("customer").distinct()
+    split = sales.split_totals(null_safe_join(history, buyers, ["customer"], "left_semi")).where(F.col("day") == day)
     lists = baskets.basket_summary(today, top_k=top_k, bottom_k=1, with_pairs=False).select(
         "day", "best_item", "best_quantity", "least_item", F.col("top_items").alias("top10")
     )
@@ -347,7 +349,7 @@ def format_metrics(tx: DataFrame, fb: DataFrame) -> DataFrame:
 def daily_summary_text(tx: DataFrame) -> DataFrame:
     """A one-paragraph plain-text summary per sales day from a fixed template."""
     k = sales.daily_kpis(tx)
-    best = baskets.best_and_least_item(tx).select("day", "best_item")
+    best = baskets.top_items(tx, 1).select("day", F.col("item").alias("best_item"))
     j = k.join(best, "day", "left")
     arrow = F.when(F.col("revenue_diff") >= 0, F.lit(UP_ARROW)).otherwise(F.lit(DOWN_ARROW))
     summary = F.concat(

@@ -17,6 +17,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Checkpoints that no DataFrame uses any more are removed; micro-batches make many.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -73,6 +75,10 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     target = shared_dir(spark)
+    default_fs = sc._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:"
+    if "://" not in target and not target.startswith("file:") and not default_fs.startswith("file:"):
+        # A path without a scheme lies on the cluster's default file system.
+        target = default_fs.rstrip("/") + target
     if target.startswith("file:"):
         target = target[len("file:"):]
     if "://" in target:

@@ -32,12 +32,14 @@ def write_daily_reports(report: DataFrame, path: str, days: DataFrame | None = N
     partitions are replaced; days of ``days`` without a report row are
     tombstoned.  Without ``days`` every day of ``report`` is written.  Every
     stored row carries the tombstone flag, so all files share one schema.
+    The chosen rows, one per day, are checkpointed first, so the report is
+    computed once.
     """
     if days is None:
         write_by_day(report.withColumn(TOMBSTONE, F.lit(False)), path, fmt)
         return
-    chosen = days.select("day").where(F.col("day").isNotNull()).distinct()
-    rows = report.join(chosen, "day", "left_semi")
+    chosen = days.select("day").where(F.col("day").isNotNull()).distinct().checkpoint(eager=True)
+    rows = report.join(chosen, "day", "left_semi").checkpoint(eager=True)
     write_by_day(with_tombstones(rows, chosen), path, fmt)
 
 

@@ -11,6 +11,8 @@ Everything else is row-local and stays inside whole-stage codegen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def as_timestamp(raw: DataFrame, column: str):
     return F.col(column).cast("timestamp_ntz")
 
 
-def load_transactions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+def load_transactions(raw: DataFrame, dedupe: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
     """Type raw bills.
 
     Output columns: ``row_id, outlet_id, ts, day, customer, amount, items,
@@ -58,6 +60,10 @@ def load_transactions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     ``DECIMAL(18,2)`` with NaN and null as null.  With ``dedupe`` (the default)
     each ``row_id`` is kept once; copies of a row are identical, so which one
     survives does not matter.
+
+    A report that names its ``columns`` gets these beside ``row_id`` and
+    ``day``.  Copies then differ in no column, and a plain ``distinct`` removes
+    them by hashing, where keeping one row per key would sort the table.
     """
     require_columns(raw, RAW_BILL_COLUMNS, "bills")
     ts = as_timestamp(raw, "bill_ts")
@@ -71,6 +77,9 @@ def load_transactions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
         F.col("dishes_ordered").cast("string").alias("items"),
         F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at"),
     )
+    if columns is not None:
+        typed = typed.select("row_id", "day", *columns)
+        return typed.distinct() if dedupe else typed
     return typed.dropDuplicates(["row_id", "day"]) if dedupe else typed
 
 
@@ -101,9 +110,9 @@ def load_feedback(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     return typed.dropDuplicates(["row_id", "day"]) if dedupe else typed
 
 
-def read_bills(spark: SparkSession, base: str) -> DataFrame:
-    """Typed, de-duplicated bills of a data folder."""
-    return load_transactions(read_table(spark, base, "bills"))
+def read_bills(spark: SparkSession, base: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Typed, de-duplicated bills of a data folder (``columns`` as in :func:`load_transactions`)."""
+    return load_transactions(read_table(spark, base, "bills"), columns=columns)
 
 
 def read_feedback(spark: SparkSession, base: str) -> DataFrame:

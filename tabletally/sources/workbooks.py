@@ -54,9 +54,6 @@ FEEDBACK_HEADERS: tuple[tuple[str, str], ...] = (
 
 WORKBOOK_COLUMNS = ("file_id", "path", "outlet_id", "exported_at", "content")
 
-# Files handed to the decoder per Arrow batch (each row is a whole file).
-FILES_PER_BATCH = 32
-
 # Day 0 of the two spreadsheet date systems.
 EPOCH_1900 = "1899-12-30 00:00:00"
 EPOCH_1904 = "1904-01-01 00:00:00"
@@ -88,38 +85,35 @@ def _decoder(sheet: str, headers: Sequence[tuple[str, str]], required: bool):
         for f in schema.fields
     }
 
+    def records_of(file_id: int, content: bytes) -> list[dict]:
+        """One status record and the data rows of a file."""
+        base = {"file_id": file_id, "status": "ok", "reason": None, "date1904": None, "sheet_row": None}
+        try:
+            book = xlsx.Workbook(content)
+            if TRANSACTIONS_SHEET not in book.sheets:
+                # A file without bills is quarantined whichever sheet is decoded.
+                base["quarantine_reason"] = f"no sheet named {TRANSACTIONS_SHEET!r}"
+            date1904, rows = xlsx.sheet_records(book, sheet, header_text)
+            cells_by_row = list(rows)
+        except xlsx.UnreadableWorkbook as e:
+            return [{**base, "status": "unreadable", "reason": str(e), "quarantine_reason": str(e)}]
+        except xlsx.MissingSheet as e:
+            return [{**base, "status": "unreadable" if required else "no_sheet", "reason": str(e)}]
+        except xlsx.MissingHeaders as e:
+            raise xlsx.MissingHeaders(f"file_id {file_id}: {e}") from None
+        out = [{**base, "date1904": date1904}]
+        for r, cells in cells_by_row:
+            row = {**base, "status": "row", "date1904": date1904, "sheet_row": r}
+            for name, (text, num) in zip(names, cells):
+                row[f"{name}_text"] = text
+                row[f"{name}_num"] = num
+            out.append(row)
+        return out
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for file_id, content in zip(batch["file_id"], batch["content"]):
-                base = {"file_id": int(file_id), "status": "ok", "reason": None, "date1904": None, "sheet_row": None}
-                try:
-                    book = xlsx.Workbook(bytes(content))
-                    if TRANSACTIONS_SHEET not in book.sheets:
-                        # A file without bills is quarantined whichever sheet is decoded.
-                        base["quarantine_reason"] = f"no sheet named {TRANSACTIONS_SHEET!r}"
-                    date1904, rows = xlsx.sheet_records(book, sheet, header_text)
-                    records = list(rows)
-                except xlsx.UnreadableWorkbook as e:
-                    out.append({**base, "status": "unreadable", "reason": str(e), "quarantine_reason": str(e)})
-                    continue
-                except xlsx.MissingSheet as e:
-                    if required:
-                        out.append({**base, "status": "unreadable", "reason": str(e)})
-                    else:
-                        out.append({**base, "status": "no_sheet", "reason": str(e)})
-                    continue
-                except xlsx.MissingHeaders as e:
-                    raise xlsx.MissingHeaders(f"file_id {int(file_id)}: {e}") from None
-                out.append({**base, "date1904": date1904})
-                for r, cells in records:
-                    row = {**base, "status": "row", "date1904": date1904, "sheet_row": r}
-                    for name, (text, num) in zip(names, cells):
-                        row[f"{name}_text"] = text
-                        row[f"{name}_num"] = num
-                    out.append(row)
-            frame = pd.DataFrame(out, columns=list(dtypes))
-            yield frame.astype(dtypes)
+                yield pd.DataFrame(records_of(int(file_id), bytes(content)), columns=list(dtypes)).astype(dtypes)
 
     return decode
 
@@ -135,10 +129,8 @@ def decode_sheet(workbooks: DataFrame, sheet: str, headers: Sequence[tuple[str,
     require_columns(workbooks, WORKBOOK_COLUMNS, "workbooks")
     spark = workbooks.sparkSession
     ship_package(spark)
-    # Each row carries a whole file, so Arrow batches must hold few rows:
-    # the default of 10,000 rows per batch could mean gigabytes per batch.
-    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")) > FILES_PER_BATCH:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(FILES_PER_BATCH))
+    # Each row carries a whole file; Spark bounds the bytes of an Arrow batch
+    # (spark.sql.execution.arrow.maxBytesPerBatch).
     files = workbooks.select("file_id", "content")
     parallelism = spark.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < parallelism:

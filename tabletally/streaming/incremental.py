@@ -93,6 +93,14 @@ def upsert_partitions(
     return touched
 
 
+def _append_new(rows: DataFrame, path: str, key: str) -> None:
+    """Append the rows whose ``key`` the table at ``path`` does not hold yet."""
+    known = read_if_exists(rows.sparkSession, path)
+    if known is not None:
+        rows = rows.join(known.select(key), key, "left_anti")
+    rows.write.mode("append").parquet(path)
+
+
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "10 minutes"}))
@@ -213,9 +221,9 @@ def refresh_sales_batch(batch: DataFrame, bills_path: str, index_path: str, repo
     known = customer_index(spark, index_path, sales.dated(bills).select("customer"))
     if known is not None:
         history = history.unionByName(known).groupBy("customer").agg(F.min("first_day").alias("first_day"))
-    report = reports.sales_report(bills, history=history).where(F.col("day").isin(affected))
+    report = reports.sales_report(bills, history=history).where(F.col("day").isin(affected)).checkpoint(eager=True)
     days = spark.createDataFrame([(d,) for d in affected], "day date")
-    _write_partitions(with_tombstones(report, days).checkpoint(eager=True), report_path, "day", [])
+    _write_partitions(with_tombstones(report, days), report_path, "day", [])
     _append_index(changes, index_path)
     return affected
 
@@ -268,9 +276,9 @@ def refresh_experience_batch(batch: DataFrame, feedback_path: str, report_path:
     if not affected:
         return affected
     calls = spark.read.parquet(feedback_path).where(F.col("day").isin(affected))
-    report = reports.experience_report(calls)
+    report = reports.experience_report(calls).checkpoint(eager=True)
     days = spark.createDataFrame([(d,) for d in affected], "day date")
-    _write_partitions(with_tombstones(report, days).checkpoint(eager=True), report_path, "day", [])
+    _write_partitions(with_tombstones(report, days), report_path, "day", [])
     return affected
 
 
@@ -315,8 +323,8 @@ def ingest_workbooks_batch(batch: DataFrame, rows_path: str, registry_path: str,
         return 0
     rows, quarantine = workbooks.decode_transactions_once(files)
     upsert_partitions(spark, rows, rows_path, ["file_id", "sheet_row"])
-    quarantine.write.mode("append").parquet(quarantine_path)
-    files.select("file_id", "path").write.mode("append").parquet(registry_path)
+    _append_new(quarantine, quarantine_path, "file_id")
+    _append_new(files.select("file_id", "path"), registry_path, "file_id")
     return n
 
 
@@ -336,6 +344,7 @@ def stream_ingest_workbooks(
 __all__ = [
     "TOMBSTONE",
     "append_complaints_batch",
+    "current_files",
     "customer_index",
     "ingest_workbooks_batch",
     "merge_bills_batch",
@@ -357,53 +366,64 @@ __all__ = [
 # Re-exported sheets -------------------------------------------------------------------
 
 
+def current_files(spark: SparkSession, files_path: str) -> DataFrame | None:
+    """``(path, exported_at, file_id)``: the newest readable file of every path, or None before the first."""
+    files = read_if_exists(spark, files_path)
+    return None if files is None else _newest_by_path(files)
+
+
+def _newest_by_path(files: DataFrame) -> DataFrame:
+    newest = files.groupBy("path").agg(F.max(F.struct("exported_at", "file_id")).alias("newest"))
+    return newest.select("path", "newest.exported_at", "newest.file_id")
+
+
 def reconcile_reexports(batch: DataFrame, rows_path: str, files_path: str, quarantine_path: str) -> list:
     """Apply re-exported spreadsheets to the decoded bill rows, as a full reload would.
 
     A file whose ``path`` was loaded before is a re-export: it supersedes the
     earlier file of that path (the later ``exported_at`` wins).  Rows of the
     superseded file disappear — deletions — and the new file's rows take
-    their place — edits and additions.  Only the day partitions holding rows
-    of superseded or new files are rewritten; a day left empty is marked by
-    a tombstone row, which :func:`tabletally.sinks.tables.read_by_day` drops.
-    ``files_path`` keeps the current file of every path.  Returns the
-    rewritten days.
+    their place — edits and additions.  A file that cannot be read goes to the
+    quarantine, and the last good file of its path keeps its rows.
+
+    Only the day partitions holding rows of superseded or new files are
+    rewritten; a day left empty is marked by a tombstone row, which
+    :func:`tabletally.sinks.tables.read_by_day` drops.  ``files_path`` lists the
+    files that were loaded and is written last, so a batch that is replayed
+    after a failure finds the same files to load and replaces their rows.
+    Returns the rewritten days.
     """
     spark = batch.sparkSession
-    w = Window.partitionBy("path").orderBy(F.desc("exported_at"), F.desc("file_id"))
-    newest = batch.withColumn("__n", F.row_number().over(w)).where(F.col("__n") == 1).drop("__n")
-    current = read_if_exists(spark, files_path)
+    current = current_files(spark, files_path)
+    files = batch.dropDuplicates(["file_id"])
     if current is not None:
-        newest = newest.join(
-            current.select("path", F.col("exported_at").alias("__loaded_at")), "path", "left"
-        ).where(F.col("__loaded_at").isNull() | (F.col("exported_at") > F.col("__loaded_at"))).drop("__loaded_at")
-    newest = newest.checkpoint(eager=True)
-    if newest.isEmpty():
-        return []
-    superseded = (
-        []
-        if current is None
-        else [r[0] for r in current.join(newest.select("path"), "path", "left_semi").select("file_id").collect()]
-    )
-    fresh, quarantine = workbooks.decode_transactions_once(newest)
-    stored = read_if_exists(spark, rows_path)
-    old_days = []
-    if stored is not None and superseded:
-        old_days = [r[0] for r in stored.where(F.col("file_id").isin(superseded)).select("day").distinct().collect()]
-    new_days = [r[0] for r in fresh.select("day").distinct().collect()]
-    days = sorted(set(old_days) | set(new_days), key=lambda d: (d is None, d))
-    merged = fresh
-    if stored is not None and days:
-        kept = stored.where(_partition_filter("day", days) & ~F.coalesce(F.col(TOMBSTONE), F.lit(False)))
-        kept = kept.where(~F.col("file_id").isin(superseded or [-1]))
-        merged = kept.select(*fresh.columns).unionByName(fresh)
-    # A day left without rows keeps a tombstone, so its old partition is replaced too.
-    day_list = spark.createDataFrame([(d,) for d in days], "day date")
-    out = with_tombstones(merged, day_list).checkpoint(eager=True)
-    _write_partitions(out, rows_path, "day", ["file_id", "sheet_row"])
-    quarantine.write.mode("append").parquet(quarantine_path)
-    registry = newest.select("path", "file_id", "exported_at")
+        loaded = current.select("path", F.col("exported_at").alias("__loaded_at"))
+        later = F.col("__loaded_at").isNull() | (F.col("exported_at") > F.col("__loaded_at"))
+        files = files.join(loaded, "path", "left").where(later).drop("__loaded_at")
+    decoded, quarantine = workbooks.decode_transactions_once(files)
+    quarantine = quarantine.checkpoint(eager=True)
+    readable = files.select("path", "exported_at", "file_id").join(quarantine.select("file_id"), "file_id", "left_anti")
+    newest = _newest_by_path(readable).checkpoint(eager=True)
+    fresh = decoded.join(newest.select("file_id"), "file_id", "left_semi").checkpoint(eager=True)
+    # Rows of the new files are replaced too: an earlier attempt may have stored them.
+    replaced = newest.select("file_id")
     if current is not None:
-        registry = current.join(newest.select("path"), "path", "left_anti").unionByName(registry)
-    registry.checkpoint(eager=True).write.mode("overwrite").parquet(files_path)
+        replaced = replaced.unionByName(current.join(newest.select("path"), "path", "left_semi").select("file_id"))
+    stored = read_if_exists(spark, rows_path)
+    touched = fresh.select("day")
+    if stored is not None:
+        touched = touched.unionByName(stored.join(replaced, "file_id", "left_semi").select("day"))
+    touched = touched.distinct().checkpoint(eager=True)
+    # One value per calendar day.
+    days = sorted((r["day"] for r in touched.collect()), key=lambda d: (d is not None, d))
+    if days:
+        merged = fresh
+        if stored is not None:
+            kept = stored.where(_partition_filter("day", days) & ~F.coalesce(F.col(TOMBSTONE), F.lit(False)))
+            kept = kept.join(replaced, "file_id", "left_anti")
+            merged = kept.select(*fresh.columns).unionByName(fresh).checkpoint(eager=True)
+        # A day left without rows keeps a tombstone, so its old partition is replaced too.
+        _write_partitions(with_tombstones(merged, touched), rows_path, "day", ["file_id", "sheet_row"])
+    _append_new(quarantine, quarantine_path, "file_id")
+    _append_new(newest, files_path, "file_id")
     return days
