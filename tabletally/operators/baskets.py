@@ -22,6 +22,7 @@ from tabletally.functions.columns import (
     DEFAULT_CATEGORY,
     DEFAULT_CATEGORY_RULES,
     categorize,
+    safe_ratio,
     split_items,
 )
 from tabletally.operators.common import rank_within
@@ -166,6 +167,36 @@ def category_volume(
     return ranked.select(*by, "day", "category", "quantity", "rank")
 
 
+def outlet_item_mix(
+    tx: DataFrame,
+    rules: Sequence[tuple[str, Sequence[str]]] = DEFAULT_CATEGORY_RULES,
+    default: str = DEFAULT_CATEGORY,
+) -> DataFrame:
+    """Units per outlet, day and dish, with their share of the outlet's and of the whole chain's units.
+
+    A bill with a missing basket is one unit of a null dish in the fallback
+    category.  The windows run over counted dishes and share one shuffle by day.
+    """
+    units = explode_items(dated(tx), keep_missing=True, by=["outlet_id"])
+    counts = units.groupBy("outlet_id", "day", "item").agg(F.count(F.lit(1)).alias("units"))
+    category = F.when(F.col("item").isNull(), F.lit(default)).otherwise(categorize("item", rules, default))
+
+    def total(*keys):
+        return F.sum("units").over(Window.partitionBy(*keys))
+
+    chain = counts.withColumn("category", category).withColumn("chain_units", total("day"))
+    return chain.select(
+        "outlet_id",
+        "day",
+        "item",
+        "category",
+        "units",
+        total("day", "outlet_id", "category").alias("category_units"),
+        safe_ratio("units", total("day", "outlet_id"), 100.0).alias("share_pct"),
+        safe_ratio(total("day", "item"), "chain_units", 100.0).alias("chain_share_pct"),
+    )
+
+
 def explode_pairs(tx: DataFrame, keep: Sequence[str] = ("row_id", "day")) -> DataFrame:
     """``(*keep, item_a, item_b)``: one row per unordered pair of distinct dishes of a bill.
 
@@ -211,6 +242,7 @@ __all__ = [
     "explode_items",
     "item_counts",
     "item_ranks",
+    "outlet_item_mix",
     "pair_counts",
     "split_baskets",
     "top_items",
@@ -271,6 +303,16 @@ cr AS (SELECT day, category, quantity,
 
 CATEGORY_VOLUME_SQL = f"{TOKENS_CTE}, {CATEGORY_CTES} SELECT * FROM cr"
 
+OUTLET_ITEM_MIX_SQL = f"""{TOKENS_CTE},
+ou AS (SELECT db.outlet_id, db.day, tok.item FROM db JOIN tok ON tok.row_id = db.row_id
+       UNION ALL SELECT outlet_id, day, NULL FROM db WHERE items IS NULL),
+oc AS (SELECT outlet_id, day, item, {_CATEGORY_CASE} AS category, COUNT(*) AS units FROM ou GROUP BY outlet_id, day, item)
+SELECT outlet_id, day, item, category, CAST(units AS BIGINT) AS units,
+       CAST(SUM(units) OVER (PARTITION BY outlet_id, day, category) AS BIGINT) AS category_units,
+       CAST(units AS DOUBLE) / SUM(units) OVER (PARTITION BY outlet_id, day) * 100 AS share_pct,
+       CAST(SUM(units) OVER (PARTITION BY day, item) AS DOUBLE) / SUM(units) OVER (PARTITION BY day) * 100 AS chain_share_pct
+FROM oc"""
+
 BASKET_PAIRS_SQL = f"{TOKENS_CTE}, {PAIRS_CTES} SELECT row_id, day, item_a, item_b FROM pr"
 PAIR_COUNTS_SQL = f"{TOKENS_CTE}, {PAIRS_CTES} SELECT day, item_a, item_b, baskets, first_row_id FROM pc"
 TOP_PAIRS_SQL = f"""{TOKENS_CTE}, {PAIRS_CTES},

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabletally.functions.columns import normalize_customer
+from tabletally.functions.columns import normalize_customer, safe_ratio
 from tabletally.operators.common import DateLike, as_date, null_safe_join
 from tabletally.operators.sales import dated, first_days
 from tabletally.operators.sales import BILLS_CTE
@@ -43,6 +43,31 @@ def returning_bills(tx: DataFrame, match_anonymous: bool = True) -> DataFrame:
     return j.where(F.col("day") > F.col("first_day")).select("row_id", "day", "customer", "first_day")
 
 
+def customer_cohorts(tx: DataFrame) -> DataFrame:
+    """Customers by the month of their first bill, and how many of them buy in each later month.
+
+    One row per cohort and calendar month up to the last bill's, months without
+    bills included: ``(cohort_month, month, month_number, customers, active, active_pct)``.
+    """
+    months = dated(tx).select("customer", F.to_date(F.trunc("day", "month")).alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("customer"))
+    active = months.withColumn("cohort_month", cohort).groupBy("cohort_month", "month").agg(F.count("*").alias("active"))
+    # From here on there is one row per month.
+    cohorts = active.groupBy("cohort_month").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "active"))).alias("active"), F.max("month").alias("last")
+    )
+    cohorts = cohorts.withColumn("last", F.max("last").over(Window.partitionBy()))
+    every_month = F.explode(F.sequence("cohort_month", "last", F.expr("INTERVAL 1 MONTH")))
+    grid = cohorts.select("cohort_month", every_month.alias("month"), "active")
+    return grid.select(
+        "cohort_month",
+        "month",
+        F.months_between("month", "cohort_month").cast("int").alias("month_number"),
+        F.try_element_at("active", "cohort_month").alias("customers"),
+        F.coalesce(F.try_element_at("active", "month"), F.lit(0)).alias("active"),
+    ).withColumn("active_pct", safe_ratio("active", "customers", 100.0))
+
+
 def normalize_customers(raw_bills: DataFrame) -> DataFrame:
     """Audit of the key cleaning: ``(raw_phone, customer, bills)`` per raw spelling.
 
@@ -62,6 +87,7 @@ def normalize_customers(raw_bills: DataFrame) -> DataFrame:
 
 
 __all__ = [
+    "customer_cohorts",
     "customer_first_days",
     "known_customers",
     "null_safe_join",
@@ -87,6 +113,17 @@ SELECT customer, MIN(day) AS first_day, MAX(day) AS last_day,
        CAST(COUNT(DISTINCT row_id) AS BIGINT) AS bills, CAST(COUNT(DISTINCT day) AS BIGINT) AS days
 FROM db GROUP BY customer"""
 
+CUSTOMER_COHORTS_SQL = f"""{BILLS_CTE},
+f AS (SELECT customer, date_trunc('month', MIN(day)) AS cohort FROM db GROUP BY customer),
+m AS (SELECT DISTINCT customer, date_trunc('month', day) AS month FROM db),
+s AS (SELECT cohort, COUNT(*) AS customers FROM f GROUP BY cohort),
+g AS (SELECT s.*, unnest(generate_series(s.cohort, (SELECT MAX(month) FROM m), INTERVAL 1 MONTH)) AS month FROM s),
+a AS (SELECT f.cohort, m.month, COUNT(*) AS active FROM f JOIN m ON m.customer IS NOT DISTINCT FROM f.customer GROUP BY ALL)
+SELECT CAST(g.cohort AS DATE) AS cohort_month, CAST(g.month AS DATE) AS month,
+       CAST(date_diff('month', g.cohort, g.month) AS INTEGER) AS month_number, CAST(g.customers AS BIGINT) AS customers,
+       CAST(COALESCE(a.active, 0) AS BIGINT) AS active, CAST(COALESCE(a.active, 0) AS DOUBLE) / g.customers * 100 AS active_pct
+FROM g LEFT JOIN a ON a.cohort = g.cohort AND a.month = g.month"""
+
 NORMALIZE_CUSTOMERS_SQL = f"""
 SELECT customer_phone AS raw_phone,
        regexp_replace(regexp_replace(customer_phone, '\\.0$', ''), '^{WS}+|{WS}+$', '', 'g') AS customer,

@@ -9,14 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabletally.functions.columns import RATING_PILLARS, complaint_alert, nps_band, safe_ratio
+from tabletally.functions.columns import RATING_PILLARS, categorize, complaint_alert, nps_band, safe_ratio
 from tabletally.operators.common import rank_within
 from tabletally.schema import RATING_COLUMNS
 from tabletally.sources.tables import TYPED_FEEDBACK_SQL
 
+# Themes of complaint texts, with the keywords that name them; the first match wins.
+COMPLAINT_THEMES: tuple[tuple[str, tuple[str, ...]], ...] = (
+    ("Wrong order", ("wrong", "missed")),
+    ("Staff", ("staff", "rude", "waiter")),
+    ("Delay", ("wait", "slow")),
+    ("Billing", ("bill", "charge")),
+    ("Premises", ("clean", "chair", "not working", "parking")),
+    ("Food", ("cold", "spicy", "burnt", "portion", "hair")),
+)
+
 
 def dated_calls(fb: DataFrame) -> DataFrame:
     """Calls with a day; undated calls take part in no daily figure."""
@@ -112,6 +122,16 @@ def complaint_log(fb: DataFrame) -> DataFrame:
     ).select("row_id", "day", "order_id", "complaint_details")
 
 
+def complaint_themes(
+    fb: DataFrame, rules: Sequence[tuple[str, Sequence[str]]] = COMPLAINT_THEMES, default: str = "Other"
+) -> DataFrame:
+    """``(day, theme, complaints, share_pct)``: the day's complaints by the first theme with a matching keyword."""
+    themed = dated_calls(complaints(fb)).withColumn("theme", categorize("complaint_details", rules, default))
+    counts = themed.groupBy("day", "theme").agg(F.count(F.lit(1)).alias("complaints"))
+    total = F.sum("complaints").over(Window.partitionBy("day"))
+    return counts.withColumn("share_pct", safe_ratio("complaints", total, 100.0))
+
+
 def mentions(fb: DataFrame, column: str) -> DataFrame:
     """``(day, item, mentions, first_row_id)``: the whole cell is the key, no cleaning."""
     return (
@@ -175,6 +195,18 @@ UNION ALL SELECT day, 'Service', service_speed FROM x
 UNION ALL SELECT day, 'Hospitality', staff_hospitality FROM x
 UNION ALL SELECT day, 'Menu Knowledge', menu_knowledge FROM x"""
 COMPLAINTS_SQL = f"{FEEDBACK_CTE} SELECT * FROM tf WHERE upper(complaint_flag) = 'YES'"
+COMPLAINT_THEMES_SQL = f"""{FEEDBACK_CTE},
+th AS (SELECT day, CASE WHEN regexp_matches(lower(complaint_details), 'wrong|missed') THEN 'Wrong order'
+                        WHEN regexp_matches(lower(complaint_details), 'staff|rude|waiter') THEN 'Staff'
+                        WHEN regexp_matches(lower(complaint_details), 'wait|slow') THEN 'Delay'
+                        WHEN regexp_matches(lower(complaint_details), 'bill|charge') THEN 'Billing'
+                        WHEN regexp_matches(lower(complaint_details), 'clean|chair|not working|parking') THEN 'Premises'
+                        WHEN regexp_matches(lower(complaint_details), 'cold|spicy|burnt|portion|hair') THEN 'Food'
+                        ELSE 'Other' END AS theme
+       FROM df WHERE upper(complaint_flag) = 'YES')
+SELECT day, theme, CAST(COUNT(*) AS BIGINT) AS complaints,
+       CAST(COUNT(*) AS DOUBLE) / SUM(COUNT(*)) OVER (PARTITION BY day) * 100 AS share_pct
+FROM th GROUP BY day, theme"""
 COMPLAINT_LOG_SQL = f"""{FEEDBACK_CTE}
 SELECT row_id, day, order_id, complaint_details FROM df
 WHERE upper(complaint_flag) = 'YES' AND order_id IS NOT NULL AND complaint_details IS NOT NULL"""

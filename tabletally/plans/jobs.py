@@ -6,18 +6,22 @@ tables (``bills.parquet``, ``feedback_calls.parquet``, ``outlets.parquet``,
 tables and returns its DataFrame.  Jobs that store a table write it below the
 cluster's shared folder (``spark.checkpoint.dir``) and return the stored rows.
 
-Jobs with a day parameter take it from the data, so they run anywhere
-without a clock: ``d`` is the last day with a bill, and ``today`` is the day
-after it (the nightly run that reports the last sales day).
+Jobs with a ``day`` parameter take it from the data by default, so they run
+anywhere without a clock: it is the last day with a bill, and ``today`` is the
+day after it (the nightly run that reports the last sales day).  Jobs with a
+``path`` parameter store their table there; a later run replaces the days it
+reports and leaves the others.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletally.operators import approx, baskets, customers, days, feedback, sales
-from tabletally.plans import reports
+from tabletally.plans import insights, reports
 from tabletally.schema import BILL_COLUMNS, FEEDBACK_COLUMNS
 from tabletally.session import new_table_dir
 from tabletally.sinks import reports as report_sinks
@@ -26,12 +30,13 @@ from tabletally.sources import workbooks
 from tabletally.sources.tables import read_bills, read_feedback, read_table
 
 
-def _last_day(spark: SparkSession, base: str):
-    return days.last_bill_day(read_bills(spark, base, []))
+def _day(spark: SparkSession, base: str, day: dt.date | None):
+    """``day`` as a column, by default the last day with a bill."""
+    return F.lit(day) if day else days.last_bill_day(read_bills(spark, base, []))
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str, cluster=()) -> DataFrame:
-    path = new_table_dir(spark, name)
+def _stored(spark: SparkSession, df: DataFrame, name: str, cluster=(), path: str | None = None) -> DataFrame:
+    path = path or new_table_dir(spark, name)
     write_by_day(df, path, "parquet", cluster)
     return read_by_day(spark, path, df.columns, schema=df.schema)
 
@@ -52,24 +57,24 @@ def run_load_feedback(spark: SparkSession, base: str) -> DataFrame:
 # Day selection --------------------------------------------------------------
 
 
-def run_bills_on_day(spark: SparkSession, base: str) -> DataFrame:
-    return days.on_day(read_bills(spark, base), _last_day(spark, base))
+def run_bills_on_day(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    return days.on_day(read_bills(spark, base), _day(spark, base, day))
 
 
-def run_bills_on_previous_day(spark: SparkSession, base: str) -> DataFrame:
-    return days.on_previous_day(read_bills(spark, base), _last_day(spark, base))
+def run_bills_on_previous_day(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    return days.on_previous_day(read_bills(spark, base), _day(spark, base, day))
 
 
-def run_bills_before_day(spark: SparkSession, base: str) -> DataFrame:
-    return days.before_day(read_bills(spark, base), _last_day(spark, base))
+def run_bills_before_day(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    return days.before_day(read_bills(spark, base), _day(spark, base, day))
 
 
 def run_date_bounds(spark: SparkSession, base: str) -> DataFrame:
     return days.date_bounds(read_bills(spark, base, []))
 
 
-def run_default_report_day(spark: SparkSession, base: str) -> DataFrame:
-    return days.default_report_day(read_bills(spark, base, []), F.date_add(_last_day(spark, base), 1))
+def run_default_report_day(spark: SparkSession, base: str, today: dt.date | None = None) -> DataFrame:
+    return days.default_report_day(read_bills(spark, base, []), F.lit(today) if today else F.date_add(_day(spark, base, None), 1))
 
 
 def run_day_coverage(spark: SparkSession, base: str) -> DataFrame:
@@ -127,8 +132,8 @@ def run_city_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
 # Customers ------------------------------------------------------------------
 
 
-def run_known_customers(spark: SparkSession, base: str) -> DataFrame:
-    return customers.known_customers(read_bills(spark, base, ["customer"]), _last_day(spark, base))
+def run_known_customers(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    return customers.known_customers(read_bills(spark, base, ["customer"]), _day(spark, base, day))
 
 
 def run_returning_bills(spark: SparkSession, base: str) -> DataFrame:
@@ -146,6 +151,14 @@ def run_normalize_customers(spark: SparkSession, base: str) -> DataFrame:
 # Baskets --------------------------------------------------------------------
 
 
+def run_customer_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    return customers.customer_cohorts(read_bills(spark, base, ["customer"]))
+
+
+def run_outlet_item_mix(spark: SparkSession, base: str) -> DataFrame:
+    return baskets.outlet_item_mix(read_bills(spark, base, ["outlet_id", "items"]))
+
+
 def run_explode_items(spark: SparkSession, base: str) -> DataFrame:
     return baskets.explode_items(read_bills(spark, base, ["items"]))
 
@@ -234,6 +247,10 @@ def run_complaint_log(spark: SparkSession, base: str) -> DataFrame:
     return _stored(spark, feedback.complaint_log(read_feedback(spark, base)), "complaint_log", ["row_id"])
 
 
+def run_complaint_themes(spark: SparkSession, base: str) -> DataFrame:
+    return feedback.complaint_themes(read_feedback(spark, base))
+
+
 def run_liked_mentions(spark: SparkSession, base: str) -> DataFrame:
     return feedback.liked_mentions(read_feedback(spark, base))
 
@@ -276,22 +293,45 @@ def run_sales_report(spark: SparkSession, base: str) -> DataFrame:
     return _stored(spark, reports.sales_report(read_bills(spark, base, ["customer", "amount", "items"])), "sales_report")
 
 
-def run_daily_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """The one-day snapshot of the last sales day, stored under its day."""
+def run_daily_snapshot(spark: SparkSession, base: str, day: dt.date | None = None, path: str | None = None) -> DataFrame:
+    """The snapshot of one day, stored under that day."""
+    day = day or read_bills(spark, base, []).agg(F.max("day")).first()[0]
     tx = read_bills(spark, base, ["customer", "amount", "items"])
-    return _stored(spark, reports.daily_snapshot(tx, days.last_bill_day(tx)), "daily_snapshot")
+    return _stored(spark, reports.daily_snapshot(tx, F.lit(day).cast("date")), "daily_snapshot", path=path).where(
+        F.col("day").eqNullSafe(F.lit(day))
+    )
 
 
-def run_yesterday_report(spark: SparkSession, base: str) -> DataFrame:
-    """The nightly report for the day after the last sales day, stored as UTF-8 JSON."""
-    tx = read_bills(spark, base, ["customer", "amount", "items"])
-    snap = reports.yesterday_report(tx, F.date_add(days.last_bill_day(tx), 1))
-    path = new_table_dir(spark, "yesterday_report")
+def run_yesterday_report(
+    spark: SparkSession, base: str, today: dt.date | None = None, path: str | None = None
+) -> DataFrame:
+    """The nightly report of the day before ``today``, stored under that day as UTF-8 JSON."""
+    last = read_bills(spark, base, []).agg(F.max("day")).first()[0]
+    day = today - dt.timedelta(days=1) if today else last
+    snap = reports.daily_snapshot(read_bills(spark, base, ["customer", "amount", "items"]), F.lit(day).cast("date"))
+    path = path or new_table_dir(spark, "yesterday_report")
     write_by_day(snap, path, "json")
-    stored = spark.read.schema(snap.schema).json(path)
+    stored = spark.read.schema(snap.schema).json(path).where(F.col("day").eqNullSafe(F.lit(day)))
     return stored.select(*reports.SNAPSHOT_COLUMNS)
 
 
+def run_day_dashboard(spark: SparkSession, base: str, day: dt.date | None = None, path: str | None = None) -> DataFrame:
+    """Sales, customer experience and complaints of one day, stored under that day."""
+    tx = read_bills(spark, base, ["customer", "amount", "items"])
+    board = insights.day_dashboard(tx, read_feedback(spark, base), day).checkpoint(eager=True)
+    return _stored(spark, board, "day_dashboard", path=path).join(board.select("day"), "day", "left_semi")
+
+
+def run_return_after_feedback(spark: SparkSession, base: str) -> DataFrame:
+    """Whether guests come back within 60 days of a survey call."""
+    return insights.return_after_feedback(read_bills(spark, base, ["customer"]), read_feedback(spark, base))
+
+
+def run_outlet_load_status(spark: SparkSession, base: str) -> DataFrame:
+    """Per outlet, whether its newest export failed to load and how far good data reaches."""
+    return insights.outlet_load_status(read_table(spark, base, "workbooks"), read_table(spark, base, "outlets"))
+
+
 def run_day_health(spark: SparkSession, base: str) -> DataFrame:
     return reports.day_health(read_bills(spark, base, ["customer", "amount"]), read_feedback(spark, base))
 
@@ -375,15 +415,24 @@ def run_write_daily_reports(spark: SparkSession, base: str) -> DataFrame:
     return report_sinks.read_daily_reports(spark, path, sales.daily_kpis(tx).columns)
 
 
-def run_backfill_sales_reports(spark: SparkSession, base: str) -> DataFrame:
-    """Rebuild the stored daily headline report over the whole bill date range in chunks of 92 days."""
+def run_backfill_sales_reports(
+    spark: SparkSession,
+    base: str,
+    path: str | None = None,
+    from_day: dt.date | None = None,
+    to_day: dt.date | None = None,
+) -> DataFrame:
+    """Rebuild the stored daily headline report, by default for all bill dates, in chunks of 92 days.
+
+    With a ``path``, a run that was stopped goes on where it was.
+    """
     tx = read_bills(spark, base, ["customer", "amount"])
-    bounds = days.date_bounds(tx).first()
-    path = new_table_dir(spark, "backfill_reports")
-    if bounds["first_day"] is None:
+    first, last = days.date_bounds(tx).first()
+    if first is None:
         return sales.daily_kpis(tx).where(F.lit(False))
+    path = path or new_table_dir(spark, "backfill_reports")
     return report_sinks.backfill_daily_reports(
-        spark, lambda: sales.daily_kpis(tx), path, bounds["first_day"], bounds["last_day"], chunk_days=92
+        spark, lambda: sales.daily_kpis(tx), path, from_day or first, to_day or last, chunk_days=92
     )
 
 
