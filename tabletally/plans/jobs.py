@@ -137,11 +137,11 @@ def run_known_customers(spark: SparkSession, base: str, day: dt.date | None = No
 
 
 def run_returning_bills(spark: SparkSession, base: str) -> DataFrame:
-    return customers.returning_bills(read_bills(spark, base, ["customer"]))
+    return customers.returning_bills(read_bills(spark, base, ["customer", "amount"]))
 
 
 def run_customer_first_days(spark: SparkSession, base: str) -> DataFrame:
-    return customers.customer_first_days(read_bills(spark, base, ["customer"]))
+    return customers.customer_first_days(read_bills(spark, base, ["customer", "amount"]))
 
 
 def run_normalize_customers(spark: SparkSession, base: str) -> DataFrame:
