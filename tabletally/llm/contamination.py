@@ -114,12 +114,10 @@ class PassageIndex:
         marks = np.unique(np.stack((bands, np.concatenate((places, places)))), axis=1)
         starts, counts = np.unique(marks[0], return_counts=True)
         for start in starts[counts >= needed].tolist():
-            low, high = max(0, start - budget), min(len(points), start + width + budget + len(passage))
-            if high - low < len(passage):
-                low = max(0, high - len(passage) - budget)
-            region = points[low:high]
-            if len(region) < len(passage):
-                region = np.append(region, np.full(len(passage) - len(region), 0xFFFFFFFE, np.uint32))
+            # Beyond the text's ends the region holds symbols that match nothing, so edits there have room too.
+            low, high = start - budget, start + width + budget + len(passage)
+            inside = points[max(0, low) : high]
+            region = np.pad(inside, (max(0, -low), max(0, high - len(points))), constant_values=0xFFFFFFFE)
             aligned = band_alignment(passage, region, budget)
             if aligned and low + aligned[1] > shown:
                 shown = low + aligned[1] + budget

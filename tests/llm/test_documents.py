@@ -136,6 +136,21 @@ def test_edited_passages_are_found(spark, nothing):
     assert contamination.find_passages(nothing, items).collect() == []
 
 
+def test_edits_at_the_ends_of_a_text():
+    passage = ("the quick brown fox jumps over the lazy dog while seven wizards box with a jolly queen of far lands " * 2).strip()
+    index = contamination.PassageIndex([("10", passage)])
+    before, after = "something else comes first ", " and more text follows here"
+    for at in (0, 1, 60, len(passage) - 2, len(passage) - 1):
+        for edited in (passage[:at] + passage[at + 1 :], passage[:at] + "#" + passage[at:]):
+            for text in (edited, edited + after, before + edited, before + edited + after):
+                found = index.find(text)
+                assert [(x["item"], x["edits"] <= 1) for x in found] == [("10", True)], (at, text)
+                assert 0 <= found[0]["start"] < found[0]["end"] <= len(text)
+    assert contamination.edit_budget(len(passage)) == 9
+    assert [x["edits"] for x in index.find(passage[5:-4])] == [9]
+    assert index.find(passage[6:-4]) == []
+
+
 def test_word_measures_and_bands(spark, docs, nothing):
     text = "a b\na b\n\n# x\n" + "one two three four five six seven eight nine " * 2
     assert perplexity.word_measures(text) == (24, len(re.sub(r"\s", "", text)), 1, 1, 18)
