@@ -34,13 +34,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without strings of 400 bytes that occur elsewhere; those left empty go.
+    """Documents without passages that occur elsewhere; those left without a word go.
 
-    A character that a cut splits is dropped.  ``n_chars`` follows the new text.
+    A passage is any run of more than 50 words, or a string of 400 bytes, which also
+    covers scripts that do not part words by spaces.  A character that a cut splits is dropped.  ``n_chars`` follows the new text.
     """
-    cut = repeats.remove_repeats(docs, length=400)
+    cut = repeats.remove_repeats(docs, length=400, words=51)
     text = F.when(F.size("removed") == 0, F.col("text")).otherwise(whole_characters(F.when(F.size("removed") > 0, F.col("kept"))))
-    return cut.withColumn("text", text).where(F.length("text") > 0).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return cut.withColumn("text", text).where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 @F.pandas_udf(StringType())

@@ -14,16 +14,19 @@ Suffixes are compared block by block instead of in one suffix array:
 3. Only what is left is resolved suffix by suffix, by the rank key of its first
    ``length`` bytes.
 
+Runs of words are found in the same way, with words in place of bytes.
+
 Names, rank keys and row keys are 64-bit hashes.  Memory per task is bounded by the slice size, whatever the text length, and a
 string that a third of all texts share is counted by partial aggregation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,7 @@ from tabletally.llm.common import release_memory, releasing, staged
 GRAM_SHARE = 0.7
 SLICE = 1 << 19
 RUN_BUFFER = 1 << 17
+WORD_CHUNK = 1 << 14
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -50,12 +54,34 @@ def _power_table(base: int, size: int) -> np.ndarray:
     return table[:size]
 
 
+def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text starts and ends; words are parted by ASCII white space."""
+    codes = np.frombuffer(data, np.uint8)
+    inside = np.zeros(len(codes) + 2, bool)
+    inside[1:-1] = (codes != 32) & ((codes < 9) | (codes > 13))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
+def text_units(data: bytes, in_words: bool) -> np.ndarray:
+    """What is compared: the bytes of a text, or a 64-bit hash of each of its words."""
+    if not in_words:
+        return np.frombuffer(data, np.uint8)
+    starts, ends = word_bounds(data)
+    hashes = np.empty(len(starts), np.uint64)
+    for i in range(0, len(starts), WORD_CHUNK):
+        words = data[starts[i] : ends[i : i + WORD_CHUNK][-1]].split()
+        hashes[i : i + len(words)] = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    return hashes
+
+
 class SliceHashes:
-    """Hashes of any substring of a slice of bytes, from prefix sums."""
+    """Hashes of any part of a slice of bytes or word hashes, from prefix sums."""
 
     def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data)), out=self.sums[1:])
+        values = data if data.dtype == np.uint64 else _BYTE_VALUES[data]
+        np.cumsum(values * _power_table(_BASE, len(data)), out=self.sums[1:])
         self.inverse = _power_table(_INVERSE, len(data) + 1)
 
     def windows(self, length: int, first: int = 0, last: int | None = None) -> np.ndarray:
@@ -85,7 +111,7 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:count], ahead[width - 1 : width - 1 + count])
 
 
-def suffix_runs(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+def suffix_runs(whole: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of neighbouring suffixes with one name: name, text hash, first and last start, looped.
 
     ``looped`` marks runs whose name occurs more than once nearby, so that two
@@ -93,7 +119,6 @@ def suffix_runs(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """
     gram = max(1, round(GRAM_SHARE * length))
     width = length - gram + 1
-    whole = np.frombuffer(data, np.uint8)
     for base in range(0, len(whole) - length + 1, SLICE):
         hashes = SliceHashes(whole[base : base + SLICE + length - 1])
         grams = hashes.windows(gram)
@@ -110,13 +135,13 @@ RUNS_SCHEMA = "row_key long, name long, span long, first long, last long, looped
 SUFFIX_SCHEMA = "row_key long, rank_key long, times long, first long, last long"
 
 
-def _find_runs(length: int):
+def _find_runs(length: int, in_words: bool):
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: list[tuple] = []
         size = 0
         for batch in batches:
             for key, body in zip(batch["row_key"], batch["body"]):
-                for names, spans, first, last, looped in suffix_runs(body.encode(), length):
+                for names, spans, first, last, looped in suffix_runs(text_units(body.encode(), in_words), length):
                     found.append((np.full(len(names), key, np.int64), names.view(np.int64), spans.view(np.int64), first, last, looped))
                     size += len(names)
                 if size > RUN_BUFFER:
@@ -133,8 +158,8 @@ def _columns(parts: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame({name: np.concatenate(arrays) for name, arrays in zip(names, zip(*parts))})
 
 
-def _rank_suffixes(length: int):
-    """Key every suffix of the open runs by its first ``length`` bytes.
+def _rank_suffixes(length: int, in_words: bool):
+    """Key every suffix of the open runs by its first ``length`` bytes or words.
 
     Keys that repeat inside the text are settled here: their starts come back as
     intervals without a key, and the key itself once, with its number of starts.
@@ -143,7 +168,7 @@ def _rank_suffixes(length: int):
     def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                data = np.frombuffer(row.body.encode(), np.uint8)
+                data = text_units(row.body.encode(), in_words)
                 starts, keys = [], []
                 for run in row.runs:
                     for base in range(run["first"], run["last"] + 1, SLICE):
@@ -176,13 +201,13 @@ def _by_key(start: np.ndarray, keys: np.ndarray):
     return start, (distinct, start[at]), key_of, times
 
 
-def repeated_intervals(texts: DataFrame, length: int = 400) -> DataFrame:
+def repeated_intervals(texts: DataFrame, length: int = 400, in_words: bool = False) -> DataFrame:
     """Starts of repeated strings: row_key, first, last (all starts between are repeats).
 
-    ``texts`` has ``row_key`` and ``body``.
+    ``texts`` has ``row_key`` and ``body``.  With ``in_words``, length and starts count words, not bytes.
     """
     long_enough = texts.where(F.octet_length("body") >= length)
-    runs = staged(long_enough.mapInPandas(releasing(_find_runs(length)), RUNS_SCHEMA), "suffix-runs")
+    runs = staged(long_enough.mapInPandas(releasing(_find_runs(length, in_words)), RUNS_SCHEMA), "suffix-runs")
     shared = runs.groupBy("name").agg(F.count("*").alias("n"), F.max("looped").alias("l")).where("n > 1 or l")
     runs = staged(runs.join(shared, "name", "left_semi"), "shared-runs")
     spans = runs.groupBy("name", "span").agg(
@@ -196,7 +221,7 @@ def repeated_intervals(texts: DataFrame, length: int = 400) -> DataFrame:
         .agg(F.collect_list(F.struct("one.first", "one.last")).alias("runs"))
     )
     suffixes = staged(
-        texts.join(open_runs, "row_key").select("row_key", "body", "runs").mapInPandas(releasing(_rank_suffixes(length)), SUFFIX_SCHEMA),
+        texts.join(open_runs, "row_key").select("row_key", "body", "runs").mapInPandas(releasing(_rank_suffixes(length, in_words)), SUFFIX_SCHEMA),
         "open-suffixes",
     )
     keyed = suffixes.where("times > 0").select("row_key", "rank_key", "times", "first")
@@ -209,22 +234,27 @@ def repeated_intervals(texts: DataFrame, length: int = 400) -> DataFrame:
     return settled[0].unionByName(settled[1]).unionByName(settled[2])
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, id: str = "doc_id") -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, id: str = "doc_id", words: int | None = None) -> DataFrame:
     """Add ``kept`` (binary) and ``removed`` (array of start, end) to every row of ``docs``.
 
     Texts are compared as UTF-8 bytes, a null text as an empty one.  Cuts may fall
     inside a character, so ``kept`` is binary.  Rows that are given twice are two
-    texts: all their strings of ``length`` bytes repeat.  Columns named ``kept`` or
+    texts: all their strings of ``length`` bytes repeat.  With ``words``, runs of that
+    many words that occur more than once go as well, however short they are in bytes
+    and whatever white space parts their words.  Columns named ``kept`` or
     ``removed`` are replaced; all others, of any name, stay.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     key = F.xxhash64(F.col(id), body).alias("row_key")
-    found = repeated_intervals(docs.select(key, body.alias("body")), length)
-    found = found.groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
+    texts = docs.select(key, body.alias("body"))
+    found = repeated_intervals(texts, length).withColumn("in_words", F.lit(False))
+    if words:
+        found = found.unionByName(repeated_intervals(texts, words, in_words=True).withColumn("in_words", F.lit(True)))
+    found = found.groupBy("row_key").agg(F.collect_list(F.struct("first", "last", "in_words")).alias("starts"))
 
     @F.pandas_udf("kept binary, removed array<struct<start: long, end: long>>")
     def cut(bodies: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        rows = [(None, []) if b is None else _cut(b.encode(), s, length) for b, s in zip(bodies, starts)]
+        rows = [(None, []) if b is None else _cut(b.encode(), s, length, words) for b, s in zip(bodies, starts)]
         release_memory()
         return pd.DataFrame(rows, columns=["kept", "removed"])
 
@@ -237,15 +267,25 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, id: s
     return joined.select("row.*", kept.alias("kept"), F.col("cut.removed").alias("removed"))
 
 
-def _cut(data: bytes, starts, length: int) -> tuple[bytes, list[dict]]:
+def _cut(data: bytes, starts, length: int, words: int | None) -> tuple[bytes, list[dict]]:
     if starts is None or not len(starts):
         return data, []
-    removed: list[list[int]] = []
-    for first, last in sorted((s["first"], s["last"]) for s in starts):
-        if removed and first <= removed[-1][1]:
-            removed[-1][1] = max(removed[-1][1], last + length)
-        else:
-            removed.append([first, last + length])
+    removed = _merged([s["first"], s["last"] + length] for s in starts if not s["in_words"])
+    runs = _merged([s["first"], s["last"] + words] for s in starts if s["in_words"])
+    if runs:
+        word_starts, word_ends = word_bounds(data)
+        removed = _merged([*removed, *([int(word_starts[a]), int(word_ends[b - 1])] for a, b in runs)])
     edges = [0, *(x for span in removed for x in span), len(data)]
     kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
     return kept, [{"start": a, "end": b} for a, b in removed]
+
+
+def _merged(spans: Iterable[list[int]]) -> list[list[int]]:
+    """Spans in order, with those that overlap or touch made one."""
+    merged: list[list[int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return merged

@@ -3,11 +3,13 @@
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from tabletally.llm import contamination, packing, perplexity, repeats, simhash, tokencount, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, kept string, print string"
@@ -64,6 +66,27 @@ def test_repeated_strings_are_cut_everywhere(docs, nothing):
     assert repeats.remove_repeats(nothing).collect() == []
 
 
+def test_repeated_runs_of_words_are_cut(spark, docs):
+    words = 51
+    rows = repeats.remove_repeats(docs, length=400, words=words).collect()
+    bodies = [(r.text or "").split() for r in rows]
+    seen = Counter(tuple(b[i : i + words]) for b in bodies for i in range(len(b) - words + 1))
+    only_bytes = {(r.doc_id, r.lang): r.kept for r in repeats.remove_repeats(docs, length=400).collect()}
+    for row, b in zip(rows, bodies):
+        kept = row.kept.decode(errors="ignore").split()
+        assert all(seen[tuple(kept[i : i + words])] <= 1 for i in range(len(kept) - words + 1))
+        assert len(row.kept) <= len(only_bytes[row.doc_id, row.lang])
+
+
+def test_short_passage_of_many_words_leaves_the_documents(spark):
+    shared = " ".join(f"w{i}" for i in range(51))
+    almost = " ".join(f"v{i}" for i in range(50))
+    texts = [f"first {shared} one {almost} end", f"second\n{shared.replace(' ', '  ')} two {almost} stop", shared]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    rows = {r.doc_id: r.text.split() for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert rows == {0: f"first one {almost} end".split(), 1: f"second two {almost} stop".split()}
+
+
 def test_fingerprints_and_groups(docs, nothing):
     rows = simhash.near_duplicates(docs).collect()
     found = {r.doc_id: r for r in rows}
