@@ -27,10 +27,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id.
 
-    Documents without an id stay, since no other can stand for them.
+    Each row has its own key, so that of rows without an id, or with the same one, one stays too.
     """
-    groups = simhash.near_duplicates(docs, words=4, distance=4)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    keyed = staged(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    groups = simhash.near_duplicates(keyed.select("text", place.alias("place")), id="place", words=4, distance=4)
+    copies = groups.where("place != component_id").select("place.row_key")
+    return keyed.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -109,6 +109,16 @@ def test_fingerprints_and_groups(docs, nothing):
     assert simhash.near_duplicates(nothing).collect() == []
 
 
+def test_one_copy_outlives_both_stages(spark):
+    first, second, third = prose(11, 150), prose(12, 150), prose(13, 150)
+    rows = [(5, first), (None, first), (5, first), (3, first), (None, second), (None, second), (8, third), (8, third)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    cut = corpus_pipeline.cut_repeated_passages(spark, single, "")
+    for left in (single, cut):
+        assert Counter((r.doc_id, r.text) for r in left.collect()) == {(3, first): 1, (None, second): 1, (8, third): 1}
+
+
 def test_candidate_groups_find_all_close_fingerprints():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
