@@ -17,7 +17,7 @@ import hashlib
 import json
 import uuid
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -96,7 +96,7 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> Data
     return staged(marked.select("url_key", *columns).mapInPandas(write, RECORDS), "archive-records")
 
 
-def build_index(records: DataFrame) -> DataFrame:
+def build_index(records: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Compressed blocks of sorted captures: part, number, first_key (of url_key and page_id), lines."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,10 +107,9 @@ def build_index(records: DataFrame) -> DataFrame:
             return pd.DataFrame({"part": [part], "number": [number], "first_key": [sort_key(*lines[0][:2])], "lines": [data]})
 
         for batch in batches:
-            batch = batch.astype({"page_id": object}).where(batch["page_id"].notna(), None)
             for row in batch.itertuples(index=False):
-                lines.append((row.url_key, None if row.page_id is None else int(row.page_id), row.file, int(row.offset), int(row.size)))
-                if len(lines) == BLOCK_LINES:
+                lines.append((row.url_key, None if pd.isna(row.page_id) else int(row.page_id), row.file, int(row.offset), int(row.size)))
+                if len(lines) == block_lines:
                     yield block()
                     number, lines = number + 1, []
         if lines:
@@ -144,16 +143,12 @@ def find_captures(index: DataFrame, wanted: DataFrame) -> DataFrame:
         lines, line_keys = [], []
         ids = [None if pd.isna(i) else int(i) for i in wanted["page_id"]]
         for key in sorted({sort_key(k, i) for k, i in zip(wanted["url_key"], ids)}):
-            place = bisect_right(directory, key) - 1
-            if place < 0:
-                continue
-            if place != opened:
-                lines = [json.loads(x) for x in zlib.decompress(blocks["lines"].iloc[place]).decode().split("\n")]
-                line_keys, opened = [sort_key(*line[:2]) for line in lines], place
-            at = bisect_right(line_keys, key)
-            while at and line_keys[at - 1] == key:
-                at -= 1
-                found.append(lines[at])
+            # Captures with one key may fill several blocks, and begin inside the one before.
+            for place in range(max(0, bisect_left(directory, key) - 1), bisect_right(directory, key)):
+                if place != opened:
+                    lines = [json.loads(x) for x in zlib.decompress(blocks["lines"].iloc[place]).decode().split("\n")]
+                    line_keys, opened = [sort_key(*line[:2]) for line in lines], place
+                found.extend(lines[bisect_left(line_keys, key) : bisect_right(line_keys, key)])
         return pd.DataFrame(found, columns=[c.split()[0] for c in RECORDS.split(", ")]).astype({"page_id": "Int64"})
 
     placed = wanted.select("url_key", "page_id", part_of("url_key", "page_id").alias("part")).where("part is not null")

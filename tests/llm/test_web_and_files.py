@@ -56,3 +56,11 @@ def test_captures_come_back_through_the_index(spark):
         assert (rows[i].payload_bytes, rows[i].payload_digest) == (len(body), hashlib.sha256(body).hexdigest())
     assert [(rows[i].record_type, rows[i].refers_to) for i in range(3)] == [("response", None), ("revisit", 0), ("response", None)]
     assert warc.read_captures(warc.find_captures(warc.build_index(warc.write_archives(pages.limit(0))), wanted)).collect() == []
+
+
+def test_equal_captures_may_fill_several_blocks(spark):
+    keys = [("a", 1)] + [("b", None)] * 8 + [("b", 2)] * 7 + [("c", 3)]
+    rows = [(key, page, "file", offset, 1) for offset, (key, page) in enumerate(keys)]
+    index = warc.build_index(spark.createDataFrame(rows, warc.RECORDS).coalesce(1), block_lines=3)
+    wanted = spark.createDataFrame([*set(keys), ("b", 9)], "url_key string, page_id long")
+    assert sorted(r.offset for r in warc.find_captures(index, wanted).collect()) == list(range(len(keys)))
