@@ -25,10 +25,12 @@ from tabletally.functions.columns import (
     safe_ratio,
     split_items,
 )
-from tabletally.operators.common import rank_within
+from tabletally.operators.common import null_safe_join, rank_within
 from tabletally.operators.sales import BILLS_CTE, dated
 from tabletally.sources.tables import sql_strip
 
+# Parts of a day that are ranked on their own before the day is.
+RANKING_PARTS = 16
 # More than the largest position of a dish in a bill.
 POSITIONS = 1 << 31
 
@@ -175,25 +177,29 @@ def outlet_item_mix(
     """Units per outlet, day and dish, with their share of the outlet's and of the whole chain's units.
 
     A bill with a missing basket is one unit of a null dish in the fallback
-    category.  The windows run over counted dishes and share one shuffle by day.
+    category.  Only units already summed per dish and per day cover the whole chain,
+    so no task gets all outlets' dishes of a day.
     """
     units = explode_items(dated(tx), keep_missing=True, by=["outlet_id"])
     counts = units.groupBy("outlet_id", "day", "item").agg(F.count(F.lit(1)).alias("units"))
     category = F.when(F.col("item").isNull(), F.lit(default)).otherwise(categorize("item", rules, default))
 
+    dishes = counts.groupBy("day", "item").agg(F.sum("units").alias("dish_units"))
+    whole_days = dishes.groupBy("day").agg(F.sum("dish_units").alias("chain_units"))
+    chain = null_safe_join(counts, dishes.join(whole_days, "day"), ["day", "item"], "inner")
+
     def total(*keys):
-        return F.sum("units").over(Window.partitionBy(*keys))
+        return F.sum("units").over(Window.partitionBy("outlet_id", "day", *keys))
 
-    chain = counts.withColumn("category", category).withColumn("chain_units", total("day"))
-    return chain.select(
+    return chain.withColumn("category", category).select(
         "outlet_id",
         "day",
         "item",
         "category",
         "units",
-        total("day", "outlet_id", "category").alias("category_units"),
-        safe_ratio("units", total("day", "outlet_id"), 100.0).alias("share_pct"),
-        safe_ratio(total("day", "item"), "chain_units", 100.0).alias("chain_share_pct"),
+        total("category").alias("category_units"),
+        safe_ratio("units", total(), 100.0).alias("share_pct"),
+        safe_ratio("dish_units", "chain_units", 100.0).alias("chain_share_pct"),
     )
 
 
@@ -342,10 +348,10 @@ def basket_summary(
     rows — one per dish token, one per token's category (a missing basket is
     one fallback unit), and one per pair of distinct dishes — and a single
     aggregation by ``(day, kind, key)`` counts them all, so the bills are
-    scanned and shuffled once for every list.  One window per day and kind
-    ranks the counts (its row count gives the positions from the end for the
-    least sellers), and a last aggregation by day collects the few rows each
-    list keeps.
+    scanned and shuffled once for every list.  Counts are ranked in two steps:
+    first in parts of each day and kind, so that all the pairs of a busy day are
+    never in one task, then the few best and last rows of every part per day.  A
+    last aggregation by day collects the rows each list keeps.
     """
     tokens = split_items("items")
     base = dated(tx).select(
@@ -385,18 +391,19 @@ def basket_summary(
     counts = units.groupBy(*by, "day", "kind", "a", "b").agg(
         F.count(F.lit(1)).alias("n"), F.min(place()).alias("first")
     )
-    keys = [*by, "day", "kind"]
-    forward = Window.partitionBy(*keys).orderBy(F.desc("n"), F.asc("first"), F.asc("a"), F.asc("b"))
-    everything = forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = counts.select(
-        "*",
-        F.row_number().over(forward).cast("bigint").alias("rank"),
-        F.count(F.lit(1)).over(everything).alias("__total"),
-    ).withColumn("from_end", F.col("__total") - F.col("rank") + 1)
     kind = F.col("kind")
     keep = ((kind == "item") & ((F.col("rank") <= max(top_k, 1)) | (F.col("from_end") <= max(bottom_k, 1)))) | (
         (kind == "pair") & (F.col("rank") <= pairs_k)) | (kind == "cat")
-    kept = ranked.where(keep)
+
+    def ends(rows: DataFrame, *keys: str) -> DataFrame:
+        """The rows that a list may keep: the first and last ones of every group."""
+        forward = Window.partitionBy(*keys).orderBy(F.desc("n"), F.asc("first"), F.asc("a"), F.asc("b"))
+        everything = forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = rows.withColumn("rank", F.row_number().over(forward).cast("bigint"))
+        return ranked.withColumn("from_end", F.count(F.lit(1)).over(everything) - F.col("rank") + 1).where(keep)
+
+    part = F.pmod(F.xxhash64("a", "b"), F.lit(RANKING_PARTS))
+    kept = ends(ends(counts.withColumn("part", part), *by, "day", "kind", "part"), *by, "day", "kind")
 
     def listed(cond, *fields):
         return F.sort_array(F.collect_list(F.when(cond, F.struct(*fields))))

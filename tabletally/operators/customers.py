@@ -11,6 +11,9 @@ from tabletally.operators.sales import dated, first_days
 from tabletally.operators.sales import BILLS_CTE
 from tabletally.sources.tables import WS
 
+# A customer with more than one in this many bills is busy.
+BUSY_SHARE = 1000
+
 
 def customer_first_days(tx: DataFrame) -> DataFrame:
     """``(customer, first_day, last_day, bills, days)`` for every customer key.
@@ -29,18 +32,24 @@ def known_customers(tx: DataFrame, d: DateLike) -> DataFrame:
 def returning_bills(tx: DataFrame, match_anonymous: bool = True) -> DataFrame:
     """Bills whose customer bought on an earlier day, with that customer's first day.
 
-    This is the one place a bill meets its customer's history: a null-safe
-    equi-join against one row per customer.  The walk-in number makes one join
-    key very large on the bill side; adaptive execution splits such skewed
-    partitions (``spark.sql.adaptive.skewJoin.enabled``), and the customer side
-    is never broadcast blindly because it grows with the data.
+    This is the one place a bill meets its customer's history.  Customers with more
+    than one in :data:`BUSY_SHARE` bills, such as the walk-in number, are fewer than
+    that, so their first days go to every task and their bills are spread evenly.  All
+    other bills join their customer's row, which grows with the data and is shuffled.
     """
-    firsts = first_days(tx).select("customer", "first_day")
+    firsts = first_days(tx).select("customer", "first_day", "bills")
     bills = dated(tx).select("row_id", "day", "customer")
     if not match_anonymous:
         bills = bills.where(F.col("customer").isNotNull())
-    j = null_safe_join(bills, firsts, ["customer"], "inner")
-    return j.where(F.col("day") > F.col("first_day")).select("row_id", "day", "customer", "first_day")
+    all_bills = firsts.agg(F.sum("bills")).scalar()
+    busy = firsts.where(F.col("bills") * BUSY_SHARE > all_bills).select("customer", F.col("first_day").alias("busy_since"))
+    bills = null_safe_join(bills, F.broadcast(busy), ["customer"], "left")
+    # A busy customer's bills get places that no customer row has, so they match nothing more.
+    bills = bills.withColumn("place", F.when(F.col("busy_since").isNull(), 0).otherwise(F.col("row_id") % BUSY_SHARE + BUSY_SHARE))
+    rest = firsts.select("customer", "first_day", F.lit(0).cast("long").alias("place"))
+    j = null_safe_join(bills, rest, ["customer", "place"], "left")
+    first_day = F.coalesce("busy_since", "first_day")
+    return j.where(F.col("day") > first_day).select("row_id", "day", "customer", first_day.alias("first_day"))
 
 
 def customer_cohorts(tx: DataFrame) -> DataFrame:

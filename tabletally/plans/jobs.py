@@ -20,12 +20,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletally.operators import approx, baskets, customers, days, feedback, sales
+from tabletally.operators import approx, baskets, customers, days, feedback, forecast, restatements, sales
 from tabletally.plans import insights, reports
 from tabletally.schema import BILL_COLUMNS, FEEDBACK_COLUMNS
 from tabletally.session import new_table_dir
 from tabletally.sinks import reports as report_sinks
-from tabletally.sinks.tables import read_by_day, write_by_day
+from tabletally.sinks.tables import read_by_day, read_if_exists, write_by_day
 from tabletally.sources import workbooks
 from tabletally.sources.tables import read_bills, read_feedback, read_table
 
@@ -327,9 +327,25 @@ def run_return_after_feedback(spark: SparkSession, base: str) -> DataFrame:
     return insights.return_after_feedback(read_bills(spark, base, ["customer"]), read_feedback(spark, base))
 
 
+def run_report_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """Each day's figures as the report of the next day knew them, beside today's."""
+    return restatements.report_restatements(read_bills(spark, base, ["customer", "amount", "arrived_at"]))
+
+
+def run_dish_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Units of each dish that each outlet will sell in the coming week, and the last week's forecast beside its sales."""
+    return forecast.dish_demand_forecast(read_bills(spark, base, ["outlet_id", "items"]))
+
+
 def run_outlet_load_status(spark: SparkSession, base: str) -> DataFrame:
-    """Per outlet, whether its newest export failed to load and how far good data reaches."""
-    return insights.outlet_load_status(read_table(spark, base, "workbooks"), read_table(spark, base, "outlets"))
+    """Per outlet, whether its newest export failed to load and how far good data reaches.
+
+    Every bad file is stored in the quarantine with its path and reason.
+    """
+    wb = read_table(spark, base, "workbooks")
+    rows, quarantine = workbooks.decode_transactions_once(wb)
+    quarantine.write.parquet(new_table_dir(spark, "quarantined_workbooks"))
+    return insights.outlet_load_status(wb, read_table(spark, base, "outlets"), rows, quarantine)
 
 
 def run_day_health(spark: SparkSession, base: str) -> DataFrame:
@@ -400,19 +416,15 @@ def run_experience_report_from_workbooks(spark: SparkSession, base: str) -> Data
 # Stored report tables -------------------------------------------------------------
 
 
-def run_write_daily_reports(spark: SparkSession, base: str) -> DataFrame:
-    """Store the daily headline report for all days, then rerun it for the last three bill days.
-
-    The second run replaces exactly those days' partitions; the returned
-    table is the stored result.
-    """
-    tx = read_bills(spark, base, ["customer", "amount"])
-    path = new_table_dir(spark, "daily_reports")
-    report_sinks.write_daily_reports(sales.daily_kpis(tx), path)
-    last = days.last_bill_day(tx)
-    recent = sales.dated(tx).where(F.col("day") >= F.date_sub(last, 2)).select("day").distinct()
-    report_sinks.write_daily_reports(sales.daily_kpis(tx), path, recent)
-    return report_sinks.read_daily_reports(spark, path, sales.daily_kpis(tx).columns)
+def run_write_daily_reports(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Store the whole sales report of every day; a table already at ``path`` gets only its changed days rewritten."""
+    report = reports.sales_report(read_bills(spark, base, ["customer", "amount", "items"]))
+    if path and read_if_exists(spark, path) is not None:
+        report_sinks.restate_daily_reports(report, path)
+    else:
+        path = path or new_table_dir(spark, "daily_reports")
+        report_sinks.write_daily_reports(report, path)
+    return report_sinks.read_daily_reports(spark, path, report.columns)
 
 
 def run_backfill_sales_reports(
@@ -422,17 +434,17 @@ def run_backfill_sales_reports(
     from_day: dt.date | None = None,
     to_day: dt.date | None = None,
 ) -> DataFrame:
-    """Rebuild the stored daily headline report, by default for all bill dates, in chunks of 92 days.
+    """Rebuild the stored sales report, by default for all bill dates, in chunks of 92 days.
 
     With a ``path``, a run that was stopped goes on where it was.
     """
-    tx = read_bills(spark, base, ["customer", "amount"])
+    tx = read_bills(spark, base, ["customer", "amount", "items"])
     first, last = days.date_bounds(tx).first()
     if first is None:
-        return sales.daily_kpis(tx).where(F.lit(False))
+        return reports.sales_report(tx).where(F.lit(False))
     path = path or new_table_dir(spark, "backfill_reports")
     return report_sinks.backfill_daily_reports(
-        spark, lambda: sales.daily_kpis(tx), path, from_day or first, to_day or last, chunk_days=92
+        spark, lambda: reports.sales_report(tx), path, from_day or first, to_day or last, chunk_days=92
     )
 
 

@@ -43,6 +43,25 @@ def write_daily_reports(report: DataFrame, path: str, days: DataFrame | None = N
     write_by_day(with_tombstones(rows, chosen), path, fmt)
 
 
+def changed_days(report: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """``(day)``: every day whose stored row differs from ``report``, is missing, or has no report row any more."""
+    stored = read_daily_reports(report.sparkSession, path, report.columns, fmt)
+    new = report.select(F.struct(*report.columns).alias("new"))
+    old = stored.select(F.struct(*report.columns).alias("old"))
+    pairs = new.join(old, F.col("new.day") == F.col("old.day"), "full")
+    return pairs.where(~F.col("new").eqNullSafe(F.col("old"))).select(F.coalesce("new.day", "old.day").alias("day"))
+
+
+def restate_daily_reports(report: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Bring the table at ``path`` up to ``report``, rewriting only the days that changed.
+
+    Bills that arrive late change their own day, the comparison on the next day and the
+    returning customers of any later day; comparing rows finds them all.
+    """
+    report = report.checkpoint(eager=True)
+    write_daily_reports(report, path, changed_days(report, path, fmt), fmt)
+
+
 def read_daily_reports(spark: SparkSession, path: str, columns, fmt: str = "parquet") -> DataFrame:
     """The live rows of a stored report table, tombstones dropped."""
     return read_by_day(spark, path, columns, fmt)

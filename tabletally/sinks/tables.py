@@ -19,6 +19,17 @@ from pyspark.sql.types import StructType
 TOMBSTONE = "deleted"
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first row."""
+    try:
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def write_by_day(df: DataFrame, path: str, fmt: str = "parquet", cluster: Sequence[str] = ()) -> None:
     """Write ``df`` partitioned by ``day``, replacing only the days present in ``df``.
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,21 +22,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tabletally.operators import feedback as fb_ops
 from tabletally.operators import sales
 from tabletally.plans import reports
-from tabletally.sinks.tables import TOMBSTONE, with_tombstones
+from tabletally.sinks.appended import append_rows, compact, read_appended
+from tabletally.sinks.tables import TOMBSTONE, read_if_exists, with_tombstones
 from tabletally.sources import workbooks
 from tabletally.sources.tables import load_feedback, load_transactions
 
 INDEX_BUCKETS = 64
-
-
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before its first row."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
+# Files that batches may append to the customer index before it is compacted.
+INDEX_FILES = 32 * INDEX_BUCKETS
 
 
 def _partition_filter(column: str, values: Sequence) -> F.Column:
@@ -152,7 +144,7 @@ def customer_index(spark: SparkSession, index_path: str, customers: DataFrame |
     current value is the minimum over a customer's rows; with ``customers``
     only those keys are looked up (null-safe).
     """
-    index = read_if_exists(spark, index_path)
+    index = read_appended(spark, index_path)
     if index is None:
         return None
     if customers is not None:
@@ -172,9 +164,7 @@ def _index_changes(spark: SparkSession, typed: DataFrame, index_path: str) -> Da
 
     The index is append-only and partitioned by a hash bucket of the key: a
     batch appends one row for each customer that is new or bought earlier than
-    its indexed first day, and never rewrites existing files.  A customer's
-    rows only multiply when late bills move its first day earlier, so the
-    index stays close to one row per customer.
+    its indexed first day.  :func:`compact_index` merges the small files now and then.
     """
     firsts = sales.dated(typed).groupBy("customer").agg(F.min("day").alias("first_day"))
     firsts = firsts.withColumn("bucket", customer_bucket()).checkpoint(eager=True)
@@ -187,9 +177,17 @@ def _index_changes(spark: SparkSession, typed: DataFrame, index_path: str) -> Da
     return earlier.select("customer", "first_day", "bucket", "old_first_day").checkpoint(eager=True)
 
 
-def _append_index(changes: DataFrame, index_path: str) -> None:
-    rows = changes.select("customer", "first_day", "bucket").repartition("bucket")
-    rows.write.mode("append").partitionBy("bucket").parquet(index_path)
+def compact_index(spark: SparkSession, index_path: str, max_new_files: int = INDEX_FILES) -> bool:
+    """Merge the customer index to one row per customer once many files were appended; tells whether it did.
+
+    The stream that writes the index runs this after each batch; a stop in between
+    leaves the index as it was.
+    """
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer", "bucket").agg(F.min("first_day").alias("first_day"))
+
+    return compact(spark, index_path, "bucket", merge, max_new_files)
 
 
 def refresh_sales_batch(batch: DataFrame, bills_path: str, index_path: str, report_path: str) -> list:
@@ -224,7 +222,8 @@ def refresh_sales_batch(batch: DataFrame, bills_path: str, index_path: str, repo
     report = reports.sales_report(bills, history=history).where(F.col("day").isin(affected)).checkpoint(eager=True)
     days = spark.createDataFrame([(d,) for d in affected], "day date")
     _write_partitions(with_tombstones(report, days), report_path, "day", [])
-    _append_index(changes, index_path)
+    append_rows(changes.select("customer", "first_day", "bucket"), index_path, "bucket")
+    compact_index(spark, index_path)
     return affected
 
 
@@ -344,6 +343,7 @@ def stream_ingest_workbooks(
 __all__ = [
     "TOMBSTONE",
     "append_complaints_batch",
+    "compact_index",
     "current_files",
     "customer_index",
     "ingest_workbooks_batch",

@@ -9,6 +9,7 @@ from tabletally.plans import insights, reports
 from tabletally.session import new_table_dir
 from tabletally.sinks.tables import read_by_day
 from tabletally.sources.tables import load_feedback, load_transactions
+from tabletally.sources.workbooks import decode_transactions_once
 from tabletally.streaming import incremental as inc
 from test_workbooks import TX_HEAD, files
 from xlsx_builder import build
@@ -39,7 +40,7 @@ def test_load_status_keeps_earlier_good_files(spark):
     good = export(["2026-01-03 09:00:00", "7", 1, "Tea"], ["2026-01-04 09:00:00", "7", 1, "Tea"])
     rows = files(spark, [(1, good), (2, b"cut off")]).selectExpr("file_id", "path", "5L outlet_id", "exported_at", "content")
     outlets = spark.createDataFrame([(5, "Pier"), (6, "Mill")], "outlet_id bigint, outlet_name string")
-    pier, mill = insights.outlet_load_status(rows, outlets).orderBy("outlet_id").collect()
+    pier, mill = insights.outlet_load_status(rows, outlets, *decode_transactions_once(rows)).orderBy("outlet_id").collect()
     assert pier == (5, "Pier", 2, 1, dt.datetime(2026, 1, 3), 1, dt.datetime(2026, 1, 2), True, 2, dt.date(2026, 1, 4))
     assert mill == (6, "Mill", 0, 0, None, None, None, False, 0, None)
 
