@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletally.llm import contamination, packing, perplexity, repeats, simhash, tokencount, toxicity, warc
+from tabletally.llm import chat, contamination, divergence, packing, perplexity, repeats, simhash, tokencount, toxicity, warc
 from tabletally.llm.common import read_table, staged
 
 
@@ -79,3 +79,29 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return docs.select("doc_id", tokencount.token_count(F.col("text"), model).alias("n_tokens"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words that set each source off."""
+    return divergence.source_divergence(read_table(spark, folder, "documents").select("lang", "source", "text"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format ``turns`` as training windows, then read every conversation back: sizes and hashes of what they hold."""
+    read = chat.read_turns(chat.chat_windows(turns))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    part = F.struct("window", said.alias("said"), F.array_join("learned", "").alias("learned"))
+    whole = read.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sort_array(F.collect_list(part)).alias("parts"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+    )
+    learned = F.array_join("parts.learned", "")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("parts.said", ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
