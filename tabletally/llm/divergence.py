@@ -5,17 +5,21 @@ So texts are only cut at white space at first, each distinct chunk of the whole
 split into terms once, and its terms go back to the documents that hold the chunk:
 
 1. Documents are taken in blocks of bounded size.  A block numbers its distinct
-   chunks; every document keeps the numbers and counts of its own.
-2. Each distinct chunk is split into terms, which are joined back to the blocks.
-3. Every block counts documents and occurrences per term; the counts are added up.
+   chunks; every document keeps the numbers and counts of its own.  The chunks are
+   packed by a hash, one row per hash bucket, as rows of single words would take
+   several times the space.
+2. Equal chunks of all blocks meet in their bucket, where each is split into terms once.
+3. The terms return to their blocks, which count documents and occurrences per term.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import count
 from string import ascii_lowercase, ascii_uppercase
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -24,72 +28,100 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabletally.llm.common import releasing, staged
+from tabletally.llm.common import discard, releasing, staged
 
 # Runs of letters: ASCII letters and everything outside ASCII.
-TERM = r"([^\x00-\x40\x5B-\x60\x7B-\x7F]+)"
-BLOCK_BYTES = 1 << 23
+TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
+BLOCK_BYTES = 1 << 25
+BUCKETS = 1 << 10
 # Cells of the table of terms and sources that a task compares at a time.
 CELLS = 1 << 21
 SHARES = 1_000_000_000
-BLOCKS = "block long, lang string, source string, places binary, counts binary, place int, chunk string"
+BLOCKS = "block long, lang string, source string, places binary, counts binary, bucket int, first int, chunks string"
 TERMS = "lang string, source string, term string, docs long, occurrences long"
 
 
 def count_chunks(docs: DataFrame) -> DataFrame:
-    """One row per document and one per distinct chunk of a block, as in :data:`BLOCKS`."""
+    """One row per document and one per bucket of a block's chunks, as in :data:`BLOCKS`.
+
+    Chunks hold no space, so those of a bucket are joined by spaces; they are numbered from ``first``.
+    """
     columns = [c.split()[0] for c in BLOCKS.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block = TaskContext.get().partitionId() << 33
 
         def closed() -> Iterator[pd.DataFrame]:
-            yield pd.DataFrame(rows, columns=columns[1:5]).assign(block=block, place=None, chunk=None)[columns]
-            chunks = [chunk.decode() for chunk in places]
-            both = {"place": np.arange(len(chunks), dtype=np.int32), "chunk": chunks}
-            yield pd.DataFrame(both).assign(block=block, lang=None, source=None, places=None, counts=None)[columns]
-
-        rows, places, size = [], defaultdict(count().__next__), 0
+            chunks = list(numbers)
+            buckets = np.fromiter(map(crc32, chunks), np.int64, len(chunks)) % BUCKETS
+            order = np.argsort(buckets, kind="stable")
+            place = np.empty(len(chunks), "<u4")
+            place[order] = np.arange(len(chunks))
+            places = [place[own].tobytes() for own in held]
+            docs = pd.DataFrame({"lang": langs, "source": sources, "places": places, "counts": counts})
+            yield docs.assign(block=block, bucket=None, first=None, chunks=None)[columns]
+            present, firsts = np.unique(buckets[order], return_index=True)
+            ends = np.r_[firsts[1:], len(chunks)]
+            packed = [b" ".join([chunks[i] for i in order[a:b]]).decode() for a, b in zip(firsts, ends)]
+            words = pd.DataFrame({"bucket": present, "first": firsts, "chunks": packed})
+            yield words.assign(block=block, lang=None, source=None, places=None, counts=None)[columns]
+
+        langs, sources, held, counts, numbers, size = [], [], [], [], defaultdict(count().__next__), 0
         for batch in batches:
             for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
                 data = text.encode()
                 # Bytes split at ASCII white space only; other spaces may be part of a term.
                 found = Counter(data.split())
-                own = np.fromiter(map(places.__getitem__, found), "<u4", len(found))
-                rows.append((lang, source, own.tobytes(), np.fromiter(found.values(), "<u4", len(found)).tobytes()))
+                langs.append(lang)
+                sources.append(source)
+                held.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
+                counts.append(np.fromiter(found.values(), "<u4", len(found)).tobytes())
                 size += len(data)
                 if size >= BLOCK_BYTES:
                     yield from closed()
                     block += 1
-                    rows, places, size = [], defaultdict(count().__next__), 0
-        if rows:
+                    langs, sources, held, counts, numbers, size = [], [], [], [], defaultdict(count().__next__), 0
+        if held:
             yield from closed()
 
     return docs.mapInPandas(releasing(run), BLOCKS)
 
 
+def split_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The terms of each chunk, joined by commas, in place of the chunk; rows come bucket by bucket."""
+    bucket, known = None, {}
+    for batch in batches:
+        found = []
+        for own, chunks in zip(batch["bucket"], batch["chunks"]):
+            if own != bucket:
+                bucket, known = own, {}
+            chunks = chunks.split(" ")
+            for chunk in chunks:
+                if chunk not in known:
+                    known[chunk] = ",".join(TERM.findall(chunk.translate(LOWER)))
+            found.append(" ".join([known[chunk] for chunk in chunks]))
+        yield pd.DataFrame({"block": batch["block"], "first": batch["first"], "terms": found})
+
+
 def count_terms(docs: pd.DataFrame, terms: pd.DataFrame) -> pd.DataFrame:
     """Documents and occurrences of each term per language and source, for one block."""
     names = [c.split()[0] for c in TERMS.split(", ")]
-    if docs.empty or terms.empty:
-        return pd.DataFrame({n: [] for n in names}).astype({"docs": "int64", "occurrences": "int64"})
-    codes, words = pd.factorize(np.concatenate(terms["terms"].to_numpy()))
-    sizes = np.zeros(int(np.frombuffer(b"".join(docs["places"]), "<u4").max(initial=0)) + 1, np.int64)
-    firsts = np.zeros_like(sizes)
-    lengths = terms["terms"].map(len).to_numpy()
-    sizes[terms["place"]] = lengths
-    firsts[terms["place"]] = np.cumsum(lengths) - lengths
-
+    nothing = pd.DataFrame({n: [] for n in names}).astype({"docs": "int64", "occurrences": "int64"})
+    by_place = " ".join(terms.sort_values("first")["terms"]).split(" ")
+    lengths = np.array([t.count(",") + 1 if t else 0 for t in by_place])
+    if not lengths.any():
+        return nothing
+    codes, words = pd.factorize(np.array(",".join([t for t in by_place if t]).split(","), object))
+    firsts = np.cumsum(lengths) - lengths
     places = np.frombuffer(b"".join(docs["places"]), "<u4")
     counts = np.frombuffer(b"".join(docs["counts"]), "<u4").astype(np.int64)
     doc = np.repeat(np.arange(len(docs)), docs["places"].map(len).to_numpy() // 4)
     # One entry per document, chunk and term of the chunk.
-    times = sizes[places]
+    times = lengths[places]
     entry = np.repeat(np.arange(len(places)), times)
     nth = np.arange(len(entry)) - np.repeat(np.cumsum(times) - times, times)
     term = codes[firsts[places[entry]] + nth]
-    if not len(term):
-        return count_terms(docs.iloc[:0], terms)
     # Groups are numbered as they first appear.
     group = docs.groupby(["lang", "source"], sort=False).ngroup().to_numpy()
     keys = docs[["lang", "source"]].drop_duplicates().to_numpy()
@@ -104,17 +136,18 @@ def count_terms(docs: pd.DataFrame, terms: pd.DataFrame) -> pd.DataFrame:
 
 
 def term_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Counts of every term as in :data:`TERMS`, and all pairs of ``lang`` and ``source``, also those without terms."""
+    """Counts of every term per block as in :data:`TERMS`, and a number for each source of a language, also without terms."""
     texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
     blocks = staged(count_chunks(texts), "chunks")
-    chunks = blocks.where("chunk is not null").select("block", "place", "chunk")
-    lower = F.translate("chunk", ascii_uppercase, ascii_lowercase)
-    split = chunks.select("chunk").distinct().withColumn("terms", F.regexp_extract_all(lower, F.lit(TERM), F.lit(1)))
-    back = chunks.join(split.where(F.size("terms") > 0), "chunk").select(F.col("block").alias("block"), "place", "terms")
     counted = blocks.where("places is not null").select("block", "lang", "source", "places", "counts")
-    per_block = counted.groupBy("block").cogroup(back.groupBy("block")).applyInPandas(count_terms, TERMS)
-    totals = per_block.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("occurrences").alias("occurrences"))
-    return staged(totals, "term-counts"), counted.select("lang", "source").distinct()
+    numbers = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
+    numbered = staged(counted.select("lang", "source").distinct().withColumn("number", numbers), "sources")
+    packed = blocks.where("chunks is not null").select(F.col("block").alias("block"), "bucket", "first", "chunks")
+    met = packed.repartition("bucket").sortWithinPartitions("bucket")
+    terms = met.mapInPandas(releasing(split_chunks), "block long, first int, terms string")
+    per_block = staged(counted.groupBy("block").cogroup(terms.groupBy("block")).applyInPandas(count_terms, TERMS), "block-terms")
+    discard(blocks)
+    return per_block, numbered
 
 
 def share(occurrences: Column, total: Column) -> Column:
@@ -169,16 +202,18 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
     compared too; where a language keeps no term, all values are 0.  Other columns are
     ignored, repeated rows are documents of their own, and an empty table gives no rows.
     """
-    totals, groups = term_counts(docs)
-    numbered = groups.withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1)
-    numbered = staged(numbered, "sources")
+    per_block, numbered = term_counts(docs)
+    # Blocks have summed up their documents, so both sums below share one shuffle.
+    together = per_block.join(numbered, ["lang", "source"]).drop("source").repartition("lang", "term")
+    totals = together.groupBy("lang", "term", "number").agg(F.sum("docs").alias("docs"), F.sum("occurrences").alias("occurrences"))
     # At most one entry per source in each list.
-    kept = totals.join(numbered, ["lang", "source"]).groupBy("lang", "term").agg(
+    kept = totals.groupBy("lang", "term").agg(
         F.sum("docs").alias("docs"),
         F.sum("occurrences").alias("in_lang"),
         F.collect_list(F.struct("number", "occurrences")).alias("counts"),
     )
     kept = staged(kept.where(F.col("docs") >= min_docs).drop("docs"), "kept-terms")
+    discard(per_block)
     languages = kept.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("in_lang").alias("n_lang"))
     sizes = kept.select("lang", F.inline("counts")).groupBy("lang", "number").agg(F.sum("occurrences").alias("n"))
     smoothed = F.coalesce("n", F.lit(0)) + 2 * F.col("n_terms")
