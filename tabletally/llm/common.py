@@ -15,7 +15,7 @@ from tabletally.session import new_table_dir
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` to a new table in the cluster's shared folder and read it back.
 
     Cuts the lineage: a lost executor costs a re-read, not a recomputation, and
@@ -27,7 +27,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("compression", codec).parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     table = spark.read.schema(df.schema).parquet(path)

@@ -33,7 +33,7 @@ from tabletally.llm.common import discard, releasing, staged
 # Runs of letters: ASCII letters and everything outside ASCII.
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 24
 BUCKETS = 1 << 10
 # Cells of the table of terms and sources that a task compares at a time.
 CELLS = 1 << 21
@@ -115,30 +115,35 @@ def count_terms(docs: pd.DataFrame, terms: pd.DataFrame) -> pd.DataFrame:
     codes, words = pd.factorize(np.array(",".join([t for t in by_place if t]).split(","), object))
     firsts = np.cumsum(lengths) - lengths
     places = np.frombuffer(b"".join(docs["places"]), "<u4")
-    counts = np.frombuffer(b"".join(docs["counts"]), "<u4").astype(np.int64)
-    doc = np.repeat(np.arange(len(docs)), docs["places"].map(len).to_numpy() // 4)
     # One entry per document, chunk and term of the chunk.
     times = lengths[places]
-    entry = np.repeat(np.arange(len(places)), times)
+    entry = np.repeat(np.arange(len(places), dtype=np.int32), times)
     nth = np.arange(len(entry)) - np.repeat(np.cumsum(times) - times, times)
     term = codes[firsts[places[entry]] + nth]
+    del places, times, nth
+    doc = np.repeat(np.arange(len(docs)), docs["places"].map(len).to_numpy() // 4)[entry]
     # Groups are numbered as they first appear.
     group = docs.groupby(["lang", "source"], sort=False).ngroup().to_numpy()
     keys = docs[["lang", "source"]].drop_duplicates().to_numpy()
-    order = np.lexsort((doc[entry], term, group[doc[entry]]))
-    doc, term, counts = doc[entry][order], term[order], counts[entry][order]
-    group = group[doc]
-    new_key = np.r_[True, (group[1:] != group[:-1]) | (term[1:] != term[:-1])]
-    new_doc = new_key | np.r_[True, doc[1:] != doc[:-1]]
-    starts = np.flatnonzero(new_key)
-    found = (*keys[group[starts]].T, words[term[starts]], np.add.reduceat(new_doc.astype(np.int64), starts), np.add.reduceat(counts, starts))
+    # Group, term and document in one number.
+    key = (group[doc] * len(words) + term) * len(docs) + doc
+    del term, doc
+    order = np.argsort(key)
+    key = key[order]
+    counts = np.frombuffer(b"".join(docs["counts"]), "<u4")[entry[order]].astype(np.int64)
+    del entry, order
+    new_doc = np.r_[True, key[1:] != key[:-1]]
+    key //= len(docs)
+    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    group, term = np.divmod(key[starts], len(words))
+    found = (*keys[group].T, words[term], np.add.reduceat(new_doc.astype(np.int64), starts), np.add.reduceat(counts, starts))
     return pd.DataFrame(dict(zip(names, found)))
 
 
 def term_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Counts of every term per block as in :data:`TERMS`, and a number for each source of a language, also without terms."""
     texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    blocks = staged(count_chunks(texts), "chunks")
+    blocks = staged(count_chunks(texts), "chunks", "zstd")
     counted = blocks.where("places is not null").select("block", "lang", "source", "places", "counts")
     numbers = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
     numbered = staged(counted.select("lang", "source").distinct().withColumn("number", numbers), "sources")
