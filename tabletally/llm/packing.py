@@ -33,8 +33,12 @@ TIERS = (2048, 1024, 512, 256)
 BUFFER_TOKENS = 1 << 21
 STEP_TOKENS = 1 << 16
 WORD_CACHE = 1 << 18
+# Characters of the texts whose new words are encoded together.
+GROUP_CHARS = 1 << 20
 # Plain words, alone or before one of these signs, need no normalising and go straight to the merges.
 SIGNS = ".,"
+# Latin letters that are one character in every normal form and in lower case.
+PLAIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u0148\u014a-\u017e]+")
 PIECES = (
     "start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long, window long, step_group long"
 )
@@ -55,39 +59,78 @@ def load_tokenizer(path: str):
 
 
 class WordTokenizer:
-    """Token ids of whole texts, for tokenizers that lower-case, drop white space and part letters from signs.
+    """Token ids of whole texts, for tokenizers that lower-case, drop white space, part letters from signs and mark word ends.
 
-    Distinct words are encoded once and kept as little-endian 32-bit ids; the table is
-    emptied when it reaches ``WORD_CACHE`` words.
+    Words are kept as little-endian 32-bit ids.  Once there are ``WORD_CACHE`` of them, a
+    new table starts, and only words met again move over from the last one.  New plain
+    words of many texts go through the merges in one call, and the marked ends part
+    their ids again.
     """
 
     def __init__(self, path: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
         self.tokenizer = load_tokenizer(path)
+        self.merges = Tokenizer(self.tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.merges.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        pieces = self.tokenizer.get_vocab()
+        self.is_end = np.zeros(max(pieces.values()) + 1, bool)
+        self.is_end[[i for piece, i in pieces.items() if piece.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
+        self.last_words: dict[str, bytes] = {}
         ends = {sign: self.tokenizer.encode(sign, add_special_tokens=False).ids for sign in ("", *SIGNS)}
         self.signs = {sign: np.array(ids, "<u4").tobytes() for sign, ids in ends.items()}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        known = self.words
+        group, size = [], 0
         for text in texts:
-            if len(known) > WORD_CACHE:
-                known.clear()
-            if OTHER_SPACES.search(text):
+            group.append(text)
+            size += len(text)
+            if size >= GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
+        if len(self.words) > WORD_CACHE:
+            self.words, self.last_words = {}, self.words
+        split = [None if OTHER_SPACES.search(text) else text.split() for text in texts]
+        known, last = self.words, self.last_words
+        missing = set().union(*filter(None, split)).difference(known)
+        again = missing.intersection(last)
+        known.update(zip(again, map(last.__getitem__, again)))
+        self._learn(missing - again)
+        for text, words in zip(texts, split):
+            if words is None:
                 found = self.tokenizer.encode(text, add_special_tokens=False)
                 yield np.array(found.ids, "<u4").tobytes()
-                continue
-            words = text.split()
-            other = []
-            for word in {word for word in words if word not in known}:
-                letters, sign = (word[:-1], word[-1]) if word[-1] in SIGNS else (word, "")
-                if letters.isascii() and letters.isalpha():
-                    ids = [token.id for token in self.tokenizer.model.tokenize(letters.lower())]
-                    known[word] = np.array(ids, "<u4").tobytes() + self.signs[sign]
-                else:
-                    other.append(word)
-            for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-            yield b"".join([known[word] for word in words])
+            else:
+                yield b"".join([known[word] for word in words])
+
+    def _learn(self, words: set[str]) -> None:
+        plain, letters, signed, other = [], [], [], []
+        for word in words:
+            body = word[:-1] if word[-1] in SIGNS else word
+            if PLAIN.fullmatch(body):
+                plain.append(word)
+                letters.append(body)
+                if body is not word:
+                    signed.append(word)
+            else:
+                other.append(word)
+        if plain:
+            (found,) = self.merges.encode_batch_fast([" ".join(letters).lower()], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            ends = (np.flatnonzero(self.is_end[ids]) + 1) * 4
+            if len(ends) != len(plain):
+                raise ValueError("the tokenizer does not mark the ends of plain words")
+            pieces = map(slice, np.r_[0, ends[:-1]].tolist(), ends.tolist())
+            self.words.update(zip(plain, map(ids.tobytes().__getitem__, pieces)))
+            for word in signed:
+                self.words[word] += self.signs[word[-1]]
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.words[word] = np.array(found.ids, "<u4").tobytes()
 
 
 @cache
