@@ -234,11 +234,19 @@ def repeated_intervals(texts: DataFrame, length: int = 400, in_words: bool = Fal
     return settled[0].unionByName(settled[1]).unionByName(settled[2])
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, id: str = "doc_id", words: int | None = None) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame,
+    text: str = "text",
+    length: int = 400,
+    id: str = "doc_id",
+    words: int | None = None,
+    whole_characters: bool = False,
+) -> DataFrame:
     """Add ``kept`` (binary) and ``removed`` (array of start, end) to every row of ``docs``.
 
     Texts are compared as UTF-8 bytes, a null text as an empty one.  Cuts may fall
-    inside a character, so ``kept`` is binary.  Rows that are given twice are two
+    inside a character, so ``kept`` is binary; with ``whole_characters``, what is left of
+    a character goes too.  Rows that are given twice are two
     texts: all their strings of ``length`` bytes repeat.  With ``words``, runs of that
     many words that occur more than once go as well, however short they are in bytes
     and whatever white space parts their words.  Columns named ``kept`` or
@@ -250,14 +258,16 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, id: s
     found = repeated_intervals(texts, length).withColumn("in_words", F.lit(False))
     if words:
         found = found.unionByName(repeated_intervals(texts, words, in_words=True).withColumn("in_words", F.lit(True)))
-    found = found.groupBy("row_key").agg(F.collect_list(F.struct("first", "last", "in_words")).alias("starts"))
+    found = found.groupBy("row_key").agg(F.collect_set(F.struct("first", "last", "in_words")).alias("starts"))
 
     @F.pandas_udf("kept binary, removed array<struct<start: long, end: long>>")
     def cut(bodies: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        rows = [(None, []) if b is None else _cut(b.encode(), s, length, words) for b, s in zip(bodies, starts)]
+        rows = [(None, []) if b is None else _cut(b.encode(), s, length, words, whole_characters) for b, s in zip(bodies, starts)]
         release_memory()
         return pd.DataFrame(rows, columns=["kept", "removed"])
 
+    # Otherwise a filter on the result would run the function once more.
+    cut = cut.asNondeterministic()
     wrapped = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("kept", "removed")]).alias("row"), key)
     # Only texts with something to cut are sent to Python.
     whole = F.coalesce(F.col(f"row.{text}"), F.lit(""))
@@ -267,7 +277,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, id: s
     return joined.select("row.*", kept.alias("kept"), F.col("cut.removed").alias("removed"))
 
 
-def _cut(data: bytes, starts, length: int, words: int | None) -> tuple[bytes, list[dict]]:
+def _cut(data: bytes, starts, length: int, words: int | None, whole_characters: bool) -> tuple[bytes, list[dict]]:
     if starts is None or not len(starts):
         return data, []
     removed = _merged([s["first"], s["last"] + length] for s in starts if not s["in_words"])
@@ -276,8 +286,10 @@ def _cut(data: bytes, starts, length: int, words: int | None) -> tuple[bytes, li
         word_starts, word_ends = word_bounds(data)
         removed = _merged([*removed, *([int(word_starts[a]), int(word_ends[b - 1])] for a, b in runs)])
     edges = [0, *(x for span in removed for x in span), len(data)]
-    kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-    return kept, [{"start": a, "end": b} for a, b in removed]
+    parts = [data[a:b] for a, b in zip(edges[::2], edges[1::2])]
+    if whole_characters:
+        parts = [part.decode("utf-8", "ignore").encode() for part in parts]
+    return b"".join(parts), [{"start": a, "end": b} for a, b in removed]
 
 
 def _merged(spans: Iterable[list[int]]) -> list[list[int]]:

@@ -11,6 +11,7 @@ import xxhash
 
 import corpus_pipeline
 from tabletally.llm import contamination, packing, perplexity, repeats, simhash, tokencount, toxicity
+from tabletally.session import new_table_dir
 
 SCHEMA = "doc_id long, text string, lang string, kept string, print string"
 WORDS = "river stone cloud märz über gate lamp forty seven quiet orange window paper signal".split()
@@ -236,3 +237,33 @@ def test_identity_terms_lose_their_weight(spark):
 def test_checksum_is_unsigned(spark):
     row = spark.sql("select crc32(X'01000000') c").first()
     assert row.c == zlib.crc32(b"\1\0\0\0")
+
+
+def test_columns_of_any_name_pass_all_stages(spark, nothing):
+    names = ["low", "high", "kept", "removed", "measures", "leaks", "row_key", "score", "row", "starts", "a.b"]
+    texts = [prose(100 + i, 120 + i) for i in range(40)]
+    table = spark.createDataFrame([(i, t, "en", len(t), *[f"{n}{i}" for n in names]) for i, t in enumerate(texts)], ["doc_id", "text", "lang", "n_chars", *names])
+    benchmark = spark.createDataFrame([(1, prose(999, 40))], "item_id long, text string")
+    folder = new_table_dir(spark, "folder")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
+    docs = table
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+        assert docs.columns == table.columns
+        assert sorted(map(tuple, docs.collect())) == sorted(map(tuple, table.collect()))
+
+
+def test_many_equal_rows_without_ids_are_cut(spark):
+    docs = spark.createDataFrame([(None, prose(21, 100))] * 1000 + [(1, prose(22, 100))], "doc_id long, text string")
+    rows = Counter((r.doc_id, len(r.kept)) for r in repeats.remove_repeats(docs).collect())
+    assert rows == {(None, 0): 1000, (1, len(prose(22, 100).encode())): 1}
+
+
+def test_words_move_over_when_the_table_turns(monkeypatch):
+    monkeypatch.setattr(packing, "WORD_CACHE", 5)
+    monkeypatch.setattr(packing, "GROUP_CHARS", 40)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder = packing.load_tokenizer(path), packing.WordTokenizer(path)
+    texts = [*[prose(i, 9) for i in range(30)], "Über, ÉTÉ. naïve × ÷ İx ŉ ſo ... a.b '.' ,", "", "ﬁ éte. ǅa ß."] * 2
+    for text, found in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(found, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
