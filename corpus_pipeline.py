@@ -1,7 +1,8 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to packed token sequences, in five stages.
 
 Each stage is a function of (spark, docs, data_folder).  Stages before the last keep
 the columns of ``docs`` and drop or shorten documents; the last returns sequences.
+Inside a stage the user's columns travel in one struct, so their names may be any.
 """
 
 from __future__ import annotations
@@ -9,19 +10,18 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tabletally.llm import contamination, packing, perplexity, repeats, simhash
-from tabletally.llm.common import read_table, staged
+from tabletally.llm.common import discard, read_table, staged
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the length and repetition rules and their language's perplexity band."""
-    measured = staged(perplexity.measure(docs), "measured-documents")
-    return perplexity.judge(measured).where("kept").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text", "lang")
+    measured = staged(perplexity.measure(rows).drop("text", "lang"), "measured-documents")
+    return perplexity.judge(measured).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,11 +29,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Each row has its own key, so that of rows without an id, or with the same one, one stays too.
     """
-    keyed = staged(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    groups = simhash.near_duplicates(keyed.select("text", place.alias("place")), id="place", words=4, distance=4)
+    keyed = staged(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_key")), "keyed-documents")
+    place = F.struct(F.col("row.doc_id").isNull().alias("no_id"), "row.doc_id", "row_key")
+    groups = simhash.near_duplicates(keyed.select("row.text", place.alias("place")), id="place", words=4, distance=4)
     copies = groups.where("place != component_id").select("place.row_key")
-    return keyed.join(copies, "row_key", "left_anti").select(*docs.columns)
+    return keyed.join(copies, "row_key", "left_anti").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,20 +42,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     A passage is any run of more than 50 words, or a string of 400 bytes, which also
     covers scripts that do not part words by spaces.  A character that a cut splits is dropped.  ``n_chars`` follows the new text.
     """
-    cut = repeats.remove_repeats(docs, length=400, words=51)
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(whole_characters(F.when(F.size("removed") > 0, F.col("kept"))))
-    return cut.withColumn("text", text).where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
-
-
-@F.pandas_udf(StringType())
-def whole_characters(data: pd.Series) -> pd.Series:
-    return data.map(lambda b: b.decode("utf-8", "ignore"), na_action="ignore")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_chars")])
+    cut = repeats.remove_repeats(docs.select(others.alias("row"), "doc_id", "text"), length=400, words=51, whole_characters=True)
+    text = F.when(F.size("removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
+    left = cut.select("row", text.alias("text")).where(F.col("text").rlike(r"\S"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return left.select(*[new.get(c, F.col(f"row.`{c}`")) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    found = contamination.find_passages(docs, read_table(spark, folder, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(*docs.columns)
+    found = contamination.find_passages(docs.select(F.struct("*").alias("row"), "text"), read_table(spark, folder, "benchmark"))
+    return found.where(F.size("leaks") == 0).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -73,8 +71,11 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``; each result is stored before the next stage."""
-    docs = read_table(spark, folder, "documents")
+    """Apply all stages to the documents of ``folder``; each result is stored before the next stage, which replaces it."""
+    docs, last = read_table(spark, folder, "documents"), None
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, folder), name.replace(" ", "-"))
+        if last is not None:
+            discard(last)
+        last = docs
     return docs
