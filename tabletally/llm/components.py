@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletally.llm.common import staged
+from tabletally.llm.common import discard, staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -38,7 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             .where("node != root")
             .distinct()
         )
-        links = staged(small, "links")
+        links, used = staged(small, "links"), links
+        discard(used)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if now == before:
             return links

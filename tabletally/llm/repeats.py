@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletally.llm.common import release_memory, releasing, staged
+from tabletally.llm.common import discard, release_memory, releasing, staged
 
 # Length of the short strings as a part of the whole.  Longer ones give more runs, about 2 / (length - gram) a
 # byte, but shorter ones, so that fewer suffixes stay open.
@@ -207,9 +207,10 @@ def repeated_intervals(texts: DataFrame, length: int = 400, in_words: bool = Fal
     ``texts`` has ``row_key`` and ``body``.  With ``in_words``, length and starts count words, not bytes.
     """
     long_enough = texts.where(F.octet_length("body") >= length)
-    runs = staged(long_enough.mapInPandas(releasing(_find_runs(length, in_words)), RUNS_SCHEMA), "suffix-runs")
-    shared = runs.groupBy("name").agg(F.count("*").alias("n"), F.max("looped").alias("l")).where("n > 1 or l")
-    runs = staged(runs.join(shared, "name", "left_semi"), "shared-runs")
+    all_runs = staged(long_enough.mapInPandas(releasing(_find_runs(length, in_words)), RUNS_SCHEMA), "suffix-runs", "zstd")
+    shared = all_runs.groupBy("name").agg(F.count("*").alias("n"), F.max("looped").alias("l")).where("n > 1 or l")
+    runs = staged(all_runs.join(shared, "name", "left_semi"), "shared-runs", "zstd")
+    discard(all_runs)
     spans = runs.groupBy("name", "span").agg(
         F.count("*").alias("copies"), F.max("looped").alias("looped"), F.min(F.struct("row_key", "first", "last")).alias("one")
     )
@@ -223,6 +224,7 @@ def repeated_intervals(texts: DataFrame, length: int = 400, in_words: bool = Fal
     suffixes = staged(
         texts.join(open_runs, "row_key").select("row_key", "body", "runs").mapInPandas(releasing(_rank_suffixes(length, in_words)), SUFFIX_SCHEMA),
         "open-suffixes",
+        "zstd",
     )
     keyed = suffixes.where("times > 0").select("row_key", "rank_key", "times", "first")
     repeated = keyed.groupBy("rank_key").agg(F.sum("times").alias("n")).where("n > 1").select("rank_key")
