@@ -20,7 +20,7 @@ from tabletally.llm.common import discard, read_table, staged
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the length and repetition rules and their language's perplexity band."""
     rows = docs.select(F.struct("*").alias("row"), "text", "lang")
-    measured = staged(perplexity.measure(rows).drop("text", "lang"), "measured-documents")
+    measured = staged(perplexity.measure(rows).drop("text", "lang"), "measured-documents", "zstd")
     return perplexity.judge(measured).where("kept").select("row.*")
 
 
@@ -29,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Each row has its own key, so that of rows without an id, or with the same one, one stays too.
     """
-    keyed = staged(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_key")), "keyed-documents")
+    keyed = staged(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_key")), "keyed-documents", "zstd")
     place = F.struct(F.col("row.doc_id").isNull().alias("no_id"), "row.doc_id", "row_key")
     groups = simhash.near_duplicates(keyed.select("row.text", place.alias("place")), id="place", words=4, distance=4)
     copies = groups.where("place != component_id").select("place.row_key")
