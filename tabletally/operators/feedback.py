@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabletally.functions.columns import RATING_PILLARS, categorize, complaint_alert, nps_band, safe_ratio
+from tabletally.functions.columns import RATING_PILLARS, categorize, complaint_alert, nps_band, safe_ratio, strip_whitespace
 from tabletally.operators.common import rank_within
 from tabletally.schema import RATING_COLUMNS
 from tabletally.sources.tables import TYPED_FEEDBACK_SQL
@@ -33,6 +33,16 @@ def dated_calls(fb: DataFrame) -> DataFrame:
     return fb.where(F.col("day").isNotNull())
 
 
+def with_bills(fb: DataFrame, bills: DataFrame) -> DataFrame:
+    """Calls with the columns of the bill that their order id names: ``B`` and its ``row_id``, white space around it ignored.
+
+    Calls that name none of the ``bills`` are left out, those with other texts before
+    the join, so that a common one does not end up in a single task.
+    """
+    named = fb.withColumn("bill", strip_whitespace("order_id")).where(F.col("bill").rlike("^B[0-9]+$"))
+    return named.join(bills.withColumn("bill", F.concat(F.lit("B"), "row_id")).drop("row_id"), "bill").drop("bill")
+
+
 def is_complaint(flag: Column | str = "complaint_flag") -> Column:
     """The flag upper-cased (not trimmed) equals exactly ``YES``; null is no complaint."""
     c = F.col(flag) if isinstance(flag, str) else flag

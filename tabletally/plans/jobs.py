@@ -20,7 +20,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletally.operators import approx, baskets, customers, days, feedback, forecast, restatements, sales
+from tabletally.operators import approx, baskets, customers, days, dishsets, feedback, forecast, guests, periods, prices
+from tabletally.operators import restatements, sales
 from tabletally.plans import insights, reports
 from tabletally.schema import BILL_COLUMNS, FEEDBACK_COLUMNS
 from tabletally.session import new_table_dir
@@ -337,6 +338,42 @@ def run_dish_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     return forecast.dish_demand_forecast(read_bills(spark, base, ["outlet_id", "items"]))
 
 
+def run_period_report(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly, monthly and yearly sales of every outlet, every city and the chain."""
+    return periods.period_report(read_bills(spark, base, ["outlet_id", "customer", "amount"]), read_table(spark, base, "outlets"))
+
+
+def run_guest_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """One profile per guest, however the phone number was typed."""
+    return guests.guest_profiles(read_bills(spark, base, ["customer", "amount", "items"]), read_feedback(spark, base))
+
+
+def run_guest_return_chance(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each guest comes back within 30 days, and last month's estimate beside what happened."""
+    return guests.guest_return_chance(read_bills(spark, base, ["customer"]))
+
+
+def run_dish_prices(spark: SparkSession, base: str) -> DataFrame:
+    """The price of every dish, worked out from bill totals and baskets."""
+    return prices.dish_prices(read_bills(spark, base, ["amount", "items"]))
+
+
+def run_dish_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Money earned by each dish on each day."""
+    tx = read_bills(spark, base, ["amount", "items"])
+    return prices.dish_revenue(tx, prices.dish_prices(tx))
+
+
+def run_frequent_dish_sets(spark: SparkSession, base: str) -> DataFrame:
+    """Sets of dishes that guests often order together."""
+    return dishsets.frequent_dish_sets(read_bills(spark, base, ["items"]))
+
+
+def run_experience_by_dish(spark: SparkSession, base: str) -> DataFrame:
+    """How guests who ordered a dish rate their visit, beside those who did not."""
+    return insights.experience_by_dish(read_bills(spark, base, ["items"]), read_feedback(spark, base))
+
+
 def run_outlet_load_status(spark: SparkSession, base: str) -> DataFrame:
     """Per outlet, whether its newest export failed to load and how far good data reaches.
 
