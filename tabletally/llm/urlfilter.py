@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tabletally.llm.common import staged
 
 KEYS_PER_BLOCK = 16
+DECIDED_PLACES = 1 << 16
 Rule = tuple[str, str, str]
 
 
@@ -83,8 +84,11 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule], url: str
     key = canonical_url(F.col(f"row.{url}"))
     judged = pages.select(row, host.alias("host"), path.alias("path")).withColumns({"rule": rule, "verdict": verdict, "key": key})
     block, words = _places(F.col("key"), blocks)
-    probed = judged.withColumn("block", block).join(bloom_blocks(keys, blocks), "block", "left")
-    passes = F.col("verdict").isNull() & (F.col("host") != "")
+    is_open = F.col("verdict").isNull() & (F.col("host") != "")
+    # URLs already decided get places of no block, so that they match nothing and fill no single task.
+    nowhere = -1 - F.monotonically_increasing_id() % DECIDED_PLACES
+    probed = judged.withColumn("block", F.when(is_open, block).otherwise(nowhere)).join(bloom_blocks(keys, blocks), "block", "left")
+    passes = is_open
     for i, word in enumerate(words):
         passes &= F.coalesce(F.col(f"w{i}").bitwiseAND(word) != 0, F.lit(False))
     probed = staged(probed.select("row", *added, "key", passes.alias("passes")), "probed-urls")

@@ -26,6 +26,28 @@ def test_rules_then_list(spark):
     assert urlfilter.judge_urls(pages.limit(0), listed.limit(0), rules).collect() == []
 
 
+def test_decided_urls_fill_no_single_task(spark, monkeypatch):
+    urls = [None] * 3000 + ["http://a.org/x"] * 3000 + ["http://listed.net/p", "http://free.net/p"]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+    seen = []
+    stage = urlfilter.staged
+    monkeypatch.setattr(urlfilter, "staged", lambda df, name: seen.append((name, df)) or stage(df, name))
+    listed = spark.createDataFrame([("http://listed.net/p",)], "url string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        judged = urlfilter.judge_urls(pages, listed, [("org", "/", "allow")])
+        assert {r.verdict: r["count"] for r in judged.groupBy("verdict").count().collect()} == {"allow": 6001, "block": 1}
+        (probed,) = [df for name, df in seen if name == "probed-urls"]
+        sizes = [r["count"] for r in probed.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(sizes) == 8 and max(sizes) < 1500
+
+
 def test_nearest_license_file_counts(spark):
     mit, apache = licenses.TEMPLATES["MIT"], licenses.TEMPLATES["Apache-2.0"]
     files = [("LICENSE", mit), ("a/LICENSE.txt", apache), ("a/b/c.py", "code"), ("d/e.py", None), ("d/f.py", f"# {apache}\ncode"), (None, ""), ("d/f.py", f"# {apache}\ncode")]
