@@ -34,6 +34,8 @@ SWAP = {term: group[(i + 1) % len(group)] for group in IDENTITY_TERMS for i, ter
 FEATURE_BITS = 20
 BEGINNINGS = (4, 5, 6)
 SAMPLE_PER_LABEL = 4000
+# Weights of the ridge penalty to choose from, strongest first.
+RIDGES = (1e-2, 1e-3, 1e-4, 1e-5)
 WORD_CACHE = 1 << 18
 EDGES = re.compile(r"^\W+|\W+$")
 
@@ -59,7 +61,7 @@ def text_features(text: str | None, swap: bool = False) -> np.ndarray | None:
 class Classifier:
     """Logistic regression over the few features that go along with either label."""
 
-    def __init__(self, penalty: float = 10.0, ridge: float = 1e-4, steps: int = 600, min_z: float = 5.0):
+    def __init__(self, penalty: float = 10.0, ridge: float = RIDGES[0], steps: int = 600, min_z: float = 5.0):
         self.penalty, self.ridge, self.steps, self.min_z = penalty, ridge, steps, min_z
         self.weights: dict[int, float] = {}
         self.bias = 0.0
@@ -102,6 +104,12 @@ class Classifier:
         keep = np.isin(features, chosen)
         return row[keep], np.searchsorted(chosen, features[keep])
 
+    def loss(self, texts: list[np.ndarray], labels: np.ndarray, prior: float) -> float:
+        """Mean log loss over the features of ``texts``, each label weighed as in :meth:`fit`."""
+        scores = np.array([self.bias + sum(self.weights.get(f, 0.0) for f in t.tolist()) for t in texts])
+        losses = np.logaddexp(0, np.where(labels == 1, -scores, scores))
+        return sum(share * losses[labels == side].mean() for side, share in ((1, prior), (0, 1 - prior)))
+
     def score_all(self, texts: Iterator[str | None]) -> Iterator[float]:
         """Probability of label 1 for each text."""
         known: dict[str, tuple[int, ...]] = {}
@@ -118,12 +126,30 @@ class Classifier:
             yield float(1 / (1 + np.exp(-(self.bias + sum(self.weights[f] for f in present)))))
 
 
+def choose_ridge(texts: list[np.ndarray], swapped: list[np.ndarray], labels: np.ndarray, part: np.ndarray, prior: float) -> float:
+    """The ridge penalty that does best on the labelled rows of part 0 when fitted on all others.
+
+    Of equal ones the strongest is taken, also where a part lacks one of the labels.
+    """
+    test = part == 0
+    if len(set(labels[test])) < 2 or len(set(labels[~test])) < 2:
+        return RIDGES[0]
+    known, unseen = np.flatnonzero(~test), np.flatnonzero(test)
+
+    def loss(ridge: float) -> float:
+        fitted = Classifier(ridge=ridge).fit([texts[i] for i in known], [swapped[i] for i in known], labels[known], prior)
+        return fitted.loss([texts[i] for i in unseen], labels[unseen], prior)
+
+    return min(RIDGES, key=loss)
+
+
 def fit_classifier(
     docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic", per_label: int = SAMPLE_PER_LABEL
 ) -> Classifier:
     """Fit on at most ``per_label`` rows of each label, chosen by a hash of the id.
 
-    Rows without a label of 0 or 1 do not count.  Without any labelled row, every text
+    The strength of the ridge penalty is chosen on a fifth of these rows.  Rows without a
+    label of 0 or 1 do not count.  Without any labelled row, every text
     scores 0.5.
     """
     usable = labels.where(F.col(label).isin(0, 1)).select(F.col(id).alias("id"), F.col(label).cast("int").alias("label"))
@@ -139,10 +165,13 @@ def fit_classifier(
         return pd.DataFrame({"plain": [text_features(t) for t in texts], "swapped": [text_features(t, swap=True) for t in texts]})
 
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(sample, "id")
-    found = rows.select("label", features("text").alias("f")).select("label", "f.*").toPandas()
+    part = F.pmod(F.xxhash64(F.lit("part"), "id"), F.lit(5)).alias("part")
+    found = rows.select("label", part, features("text").alias("f")).select("label", "part", "f.*").toPandas()
     plain = [np.asarray(f, np.int32) for f in found["plain"]]
     swapped = [p if s is None else np.asarray(s, np.int32) for p, s in zip(plain, found["swapped"])]
-    return Classifier().fit(plain, swapped, found["label"].to_numpy(np.float32), totals.get(1, 0) / sum(totals.values()))
+    marks, prior = found["label"].to_numpy(np.float32), totals.get(1, 0) / sum(totals.values())
+    ridge = choose_ridge(plain, swapped, marks, found["part"].to_numpy(), prior)
+    return Classifier(ridge=ridge).fit(plain, swapped, marks, prior)
 
 
 def with_scores(docs: DataFrame, classifier: Classifier, text: str = "text") -> DataFrame:

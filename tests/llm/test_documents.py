@@ -234,6 +234,25 @@ def test_identity_terms_lose_their_weight(spark):
     assert empty.score == 0.5
 
 
+def test_ridge_is_chosen_on_rows_left_out_of_the_fit(monkeypatch):
+    rng = np.random.default_rng(5)
+    labels = np.arange(400) % 2
+    texts = [np.unique([x if x < 9 or rng.random() < 0.2 else 9, *rng.integers(20, 60, 8)]).astype(np.int32) for x in np.where(labels, 7, 11)]
+    part, fits = np.arange(400) // 2 % 5, []
+    fit = toxicity.Classifier.fit
+    monkeypatch.setattr(toxicity.Classifier, "fit", lambda self, t, *rest: fits.append((self.ridge, len(t))) or fit(self, t, *rest))
+    chosen = toxicity.choose_ridge(texts, texts, labels, part, 0.5)
+    assert fits == [(ridge, 320) for ridge in toxicity.RIDGES]
+    test = np.flatnonzero(part == 0)
+    losses = {}
+    for ridge in toxicity.RIDGES:
+        known = [i for i in range(400) if part[i]]
+        model = toxicity.Classifier(ridge=ridge).fit([texts[i] for i in known], [texts[i] for i in known], labels[known], 0.5)
+        losses[ridge] = model.loss([texts[i] for i in test], labels[test], 0.5)
+    assert losses[chosen] == min(losses.values())
+    assert toxicity.choose_ridge(texts, texts, np.zeros(400), part, 0.0) == toxicity.RIDGES[0]
+
+
 def test_checksum_is_unsigned(spark):
     row = spark.sql("select crc32(X'01000000') c").first()
     assert row.c == zlib.crc32(b"\1\0\0\0")
