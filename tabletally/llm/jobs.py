@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletally.llm import chat, contamination, divergence, packing, perplexity, repeats, simhash, tokencount, toxicity, warc
-from tabletally.llm.common import read_table, staged
+from tabletally.llm.common import read_table
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,10 +34,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word and repetition counts of every document, and whether rules and perplexity bands keep it."""
-    measured = perplexity.measure(read_table(spark, folder, "documents").select("doc_id", "text", "lang")).drop("text")
-    judged = perplexity.judge(staged(measured, "measured-documents"))
+    judged = perplexity.judge(perplexity.measure(read_table(spark, folder, "documents").select("doc_id", "text", "lang")))
     counts = [f"measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    return judged.select("doc_id", *counts, "base_failed", "kept", "measures.bits_per_char", "low", "high")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "word_bits", "low", "high", "pair_bits", "pair_high")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

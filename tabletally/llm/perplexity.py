@@ -1,13 +1,15 @@
 """Document quality: repetition and length rules, then language-model perplexity bands.
 
-The model is a modified Kneser-Ney model over characters.  Spark counts the n-grams
-of all documents per language and derives discounts, continuation counts and
-back-off weights with joins; the result is kept as sorted arrays of packed n-grams,
-which scoring searches by bisection.  A document whose bits per character lie
-outside the band of its language is rejected.
-
-Characters are folded to 7-bit symbols and n-grams have four of them, so the model
-of a language cannot exceed 2**28 entries, and grows far slower than the corpus.
+The model of each language is a modified Kneser-Ney model of word pairs, counted over
+all documents.  It grows with the corpus, so no task holds it whole.  Documents are
+read in blocks; a block turns its pairs into sorted hash arrays, cut by hash range.
+Each range adds up the arrays of all blocks and answers every block with the totals of
+its own pairs.  The same exchange adds up what each word does as a context and as a
+continuation.  Frequent pairs and words reach a range once a block.
+
+A document is scored by what the others say: its own occurrences are taken off the
+counts.  Copies still predict each other, so a second measure uses the lower order of
+the model alone, which counts the different words before a word; copies add none.
 """
 
 from __future__ import annotations
@@ -16,155 +18,178 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tabletally.llm.common import release_memory, releasing, staged
+from tabletally.llm.common import discard, release_memory, releasing, staged
 
-ORDER = 4
-BITS = 7
 WINDOW = 8
 SYMBOL_CHARACTERS = "#*$%&|<>"
 SPACES = "\x20\x09\x0a\x0b\x0c\x0d"
-COUNT_BUFFER = 1 << 22
-MEASURES = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, bits_per_char double"
-)
+BLOCK_BYTES = 8 << 20
+RANGE_WORDS = 1 << 20
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+ENCODED = f"model_lang string, measures struct<{', '.join(f'{c}: long' for c in COUNTS)}>, block long, place long, words binary, stream binary, lengths binary"
+SENT = "lang string, block long, hash_range long, keys binary, amounts binary"
+SEEN = ["n1", "n2", "n3", "n4", "n_keys"]
+TOTALS = f"lang string, block long, hash_range long, totals binary, {', '.join(f'{c} long' for c in SEEN)}"
 
 
-def _symbol_table() -> np.ndarray:
-    """Symbol of every code point up to 0xFFFF: ASCII as itself, digits as one, others folded to 1..31."""
-    table = (np.arange(1 << 16, dtype=np.uint64) * np.uint64(2654435761) >> np.uint64(13)) % np.uint64(31) + np.uint64(1)
-    table[:128] = np.arange(128)
-    table[:33] = ord(" ")
-    table[127] = ord(" ")
-    table[ord("0") : ord("9") + 1] = ord("0")
-    return table.astype(np.uint32)
+def language_key(lang: Column) -> Column:
+    """The language of a code such as ``en`` or ``en-US``, in lower case; ``und`` for null and anything else."""
+    code = F.regexp_extract(F.lower(F.trim(lang)), "^([a-z]{2,3})([-_].*)?$", 1)
+    return F.when(code != "", code).otherwise(F.lit("und"))
 
 
-SYMBOLS = _symbol_table()
+class Block:
+    """The words of some documents of one language, numbered from 1, and their pairs; 0 stands before a text."""
 
+    def __init__(self, words: bytes, stream: bytes, lengths: bytes):
+        self.words = np.concatenate((np.zeros(1, np.uint64), np.frombuffer(words, np.uint64)))
+        self.stream = np.frombuffer(stream, np.uint32).astype(np.int64)
+        self.lengths = np.frombuffer(lengths, np.int64)
+        self.previous = np.concatenate((np.zeros(1, np.int64), self.stream))[:-1]
+        starts = np.cumsum(self.lengths) - self.lengths
+        self.previous[starts[self.lengths > 0]] = 0
+        pairs, self.at, self.counts = np.unique(self.previous * len(self.words) + self.stream, return_inverse=True, return_counts=True)
+        self.before, self.after = np.divmod(pairs, len(self.words))
 
-def packed_grams(text: str) -> np.ndarray:
-    """The n-gram that ends at each character, packed into 28 bits; 0 stands before the start."""
-    points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
-    line = np.concatenate((np.zeros(ORDER - 1, np.uint32), SYMBOLS[np.minimum(points, 0xFFFF)]))
-    grams = line[: len(points)].copy()
-    for k in range(1, ORDER):
-        grams <<= np.uint32(BITS)
-        grams |= line[k : k + len(points)]
-    return grams
+    def pair_keys(self) -> np.ndarray:
+        keys = self.words[self.before] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.after]
+        keys ^= keys >> np.uint64(32)
+        return keys * np.uint64(0xD6E8FEB86659FD93)
 
+    def in_documents(self, items: np.ndarray) -> np.ndarray:
+        """For each word position, how often its item occurs in its document."""
+        doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        _, at, counts = np.unique(doc * (items.max(initial=0) + 1) + items, return_inverse=True, return_counts=True)
+        return counts[at]
 
-def language_key(lang: Column) -> Column:
-    """Two- or three-letter language codes in lower case; everything else, null included, is ``und``."""
-    code = F.lower(F.trim(lang))
-    return F.when(code.rlike("^[a-z]{2,3}$"), code).otherwise(F.lit("und"))
+    def means(self, values: np.ndarray) -> np.ndarray:
+        """Mean of a value over the words of each document; NaN without words."""
+        doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        sums = np.bincount(doc, values, len(self.lengths))
+        return np.divide(sums, self.lengths, out=np.full(len(sums), np.nan), where=self.lengths > 0)
+
+
+def discounts(seen: list[int]) -> np.ndarray:
+    """What modified Kneser-Ney takes off counts of 0, 1, 2 and more, given how many pairs occur 1 to 4 times."""
+    y = seen[0] / max(seen[0] + 2 * seen[1], 1)
+    steps = [k - (k + 1) * y * seen[k] / max(seen[k - 1], 1) for k in (1, 2, 3)]
+    return np.concatenate((np.zeros(1), np.clip(steps, 0.1, (1, 2, 3))))
 
 
-def gram_counts(docs: DataFrame) -> DataFrame:
-    """How often each packed n-gram occurs, per language: lang, gram, n.  ``docs`` has lang and text."""
+def numbered(texts: list[list[bytes]]) -> dict[str, bytes]:
+    """Hashes of the different words of some texts, the words as numbers from 1, and the texts' lengths."""
+    stream, known = pd.factorize(np.array([word for text in texts for word in text], dtype=object))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known))
+    lengths = np.array([len(text) for text in texts], np.int64)
+    return {"words": hashes.tobytes(), "stream": (stream + 1).astype(np.uint32).tobytes(), "lengths": lengths.tobytes()}
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-        waiting: dict[str, list[np.ndarray]] = {}
-        sizes: dict[str, int] = {}
 
-        def merge(lang: str) -> None:
-            grams, n = np.unique(np.concatenate(waiting.pop(lang)), return_counts=True)
-            if lang in totals:
-                grams, at = np.unique(np.concatenate((totals[lang][0], grams)), return_inverse=True)
-                n = np.bincount(at, np.concatenate((totals[lang][1], n))).astype(np.int64)
-            totals[lang] = grams, n
-            sizes[lang] = 0
+def encode_words(docs: DataFrame, text: str, lang: str) -> DataFrame:
+    """Word counts of every document and its place in a block; a block's first document carries its words.
 
+    The columns of ``docs`` but ``text`` stay, in the struct ``row``.
+    """
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row")
+    rows = docs.select(others, F.col(f"`{text}`").alias("text"), language_key(F.col(f"`{lang}`")).alias("lang"))
+    added = StructType.fromDDL(ENCODED)
+    kinds = [pa.string(), pa.struct([(c, pa.int64()) for c in COUNTS]), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                grams = packed_grams(text or "")
-                waiting.setdefault(lang, []).append(grams)
-                sizes[lang] = sizes.get(lang, 0) + len(grams)
-                if sizes[lang] > COUNT_BUFFER:
-                    merge(lang)
-        for lang in list(waiting):
-            merge(lang)
-        for lang, (grams, n) in totals.items():
-            yield pd.DataFrame({"lang": lang, "gram": grams.astype(np.int64), "n": n})
-
-    return docs.mapInPandas(releasing(count), "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-
-
-def kneser_ney(counts: DataFrame) -> DataFrame:
-    """Modified Kneser-Ney model of n-gram counts: lang, size, gram, log2_p, log2_backoff.
-
-    Shorter n-grams count the different symbols before them.  ``log2_backoff`` is the
-    weight that the n-gram, as a context, leaves to shorter contexts (null if it is
-    no context).
+            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = [int(c) for c in np.flatnonzero(np.diff(size // BLOCK_BYTES)) + 1]
+            for start, end in zip([0, *cuts], [*cuts, len(size)]):
+                part = batch.slice(start, end - start)
+                texts = [t or "" for t in part.column("text").to_pylist()]
+                langs = part.column("lang").to_pylist()
+                found = [{"model_lang": code, "measures": dict(zip(COUNTS, word_measures(t)))} for code, t in zip(langs, texts)]
+                for code in sorted(set(langs)):
+                    own = [i for i, other in enumerate(langs) if other == code]
+                    for place, i in enumerate(own):
+                        found[i] |= {"block": block, "place": place}
+                    found[own[0]] |= numbered([texts[i].encode().split() for i in own])
+                    block += 1
+                columns = [pa.array([f.get(name) for f in found], kind) for name, kind in zip(added.names, kinds)]
+                yield pa.RecordBatch.from_arrays([part.column("row"), *columns], ["row", *added.names])
+                release_memory()
+
+    return rows.mapInArrow(encode, StructType([rows.schema["row"], *added]))
+
+
+def by_range(lang: str, block: int, keys: np.ndarray, amounts: list[np.ndarray], ranges: int) -> pd.DataFrame:
+    """A block's keys in order, cut into hash ranges, with one or more amounts for each key."""
+    order = np.argsort(keys)
+    place = (keys[order] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    found, starts = np.unique(place, return_index=True)
+    rows = []
+    for hash_range, part in zip(found, np.split(order, starts[1:])):
+        values = np.stack([a[part] for a in amounts]).astype(np.float32)
+        rows.append((lang, block, int(hash_range), keys[part].tobytes(), values.tobytes()))
+    return pd.DataFrame(rows, columns=["lang", "block", "hash_range", "keys", "amounts"])
+
+
+def add_up(group: pd.DataFrame) -> pd.DataFrame:
+    """Answer every block of a hash range with the totals of its keys: blocks that hold the key, then each amount.
+
+    The first row also tells how many keys have a first amount of 1 to 4, and how many there are.
     """
-    tables = {ORDER: counts}
-    for size in range(ORDER - 1, 0, -1):
-        suffix = F.col("gram").bitwiseAND((1 << BITS * size) - 1)
-        tables[size] = tables[size + 1].groupBy("lang", suffix.alias("gram")).agg(F.count("*").alias("n"))
-    lower, contexts, parts = None, {}, {}
-    for size in range(1, ORDER + 1):
-        table = tables[size]
-        seen = [F.sum((F.col("n") == k).cast("long")).alias(f"n{k}") for k in range(1, 5)]
-        y = F.expr("n1 / (n1 + 2 * n2)")
-        steps = [F.coalesce(F.greatest(F.lit(0.1), k - (k + 1) * y * F.col(f"n{k + 1}") / F.nullif(f"n{k}", F.lit(0))), F.lit(0.5)) for k in (1, 2, 3)]
-        # One row per language code, at most 26**2 + 26**3 + 1.
-        discounts = F.broadcast(table.groupBy("lang").agg(*seen).select("lang", *[s.alias(f"d{k}") for k, s in enumerate(steps, 1)]))
-        table = table.join(discounts, "lang").withColumn("cut", F.least("n", F.expr("CASE n WHEN 1 THEN d1 WHEN 2 THEN d2 ELSE d3 END")))
-        table = table.withColumn("context", F.shiftright("gram", BITS))
-        contexts[size] = table.groupBy("lang", "context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("left_over"))
-        table = table.join(contexts[size], ["lang", "context"])
-        if lower is None:
-            shorter = F.lit(1 / (1 << BITS))
-        else:
-            table = table.withColumn("suffix", F.col("gram").bitwiseAND((1 << BITS * (size - 1)) - 1))
-            table = table.join(lower.select("lang", F.col("gram").alias("suffix"), F.col("p").alias("shorter")), ["lang", "suffix"])
-            shorter = F.col("shorter")
-        p = (F.col("n") - F.col("cut")) / F.col("total") + F.col("left_over") * shorter
-        lower = parts[size] = staged(table.select("lang", "gram", p.alias("p")), f"grams-{size}")
-    model = None
-    for size, part in parts.items():
-        if size < ORDER:
-            weights = contexts[size + 1].select("lang", F.col("context").alias("gram"), "left_over")
-            part = part.join(weights, ["lang", "gram"], "full_outer")
-        else:
-            part = part.withColumn("left_over", F.lit(None).cast("double"))
-        part = part.select("lang", F.lit(size).alias("size"), "gram", F.log2("p").cast("float").alias("log2_p"), F.log2("left_over").cast("float").alias("log2_backoff"))
-        model = part if model is None else model.unionByName(part)
-    return model
-
-
-class GramModel:
-    """Sorted n-gram arrays of each language, for scoring inside tasks."""
-
-    def __init__(self, model: pd.DataFrame):
-        self.tables = {}
-        for (lang, size), rows in model.sort_values("gram").groupby(["lang", "size"], observed=True):
-            arrays = rows["gram"].to_numpy(np.uint32), rows["log2_p"].to_numpy(np.float32), rows["log2_backoff"].to_numpy(np.float32)
-            self.tables[lang, size] = arrays
-
-    def log2_p(self, lang: str, grams: np.ndarray, size: int = ORDER) -> np.ndarray:
-        """Log probability of the last symbol of each n-gram after the ones before it."""
-        if size == 0:
-            return np.full(len(grams), -float(BITS), np.float32)
-        found, p, _ = self._find(lang, size, grams)
-        missing = np.flatnonzero(~found | np.isnan(p))
-        if len(missing):
-            part = grams[missing]
-            known, _, weight = self._find(lang, size - 1, part >> np.uint32(BITS))
-            weight = np.where(known & ~np.isnan(weight), weight, np.float32(0))
-            p[missing] = weight + self.log2_p(lang, part & np.uint32((1 << BITS * (size - 1)) - 1), size - 1)
-        return p
-
-    def _find(self, lang: str, size: int, grams: np.ndarray):
-        if (lang, size) not in self.tables:
-            nothing = np.full(len(grams), np.nan, np.float32)
-            return np.zeros(len(grams), bool), nothing, nothing
-        keys, p, backoff = self.tables[lang, size]
-        at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
-        return keys[at] == grams, p[at], backoff[at]
+    keys = [np.frombuffer(k, np.uint64) for k in group["keys"]]
+    amounts = np.concatenate([np.frombuffer(a, np.float32).reshape(-1, len(k)) for a, k in zip(group["amounts"], keys)], axis=1)
+    known, at = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.stack([np.bincount(at), *[np.bincount(at, amount) for amount in amounts]])
+    answers = np.split(totals.astype(np.float32)[:, at], np.cumsum([len(k) for k in keys])[:-1], axis=1)
+    result = group[["lang", "block", "hash_range"]].assign(totals=[a.tobytes() for a in answers])
+    first = np.arange(len(group)) == 0
+    return result.assign(**dict(zip(SEEN, [first * int(n) for n in (*[(totals[1] == k).sum() for k in (1, 2, 3, 4)], len(known))])))
+
+
+def read_totals(group: pd.DataFrame, step: int, n_totals: int, keys: np.ndarray) -> np.ndarray:
+    """The totals that came back for a block's ``keys``, one row per amount."""
+    parts = group[group["step"] == step].sort_values("hash_range")
+    ordered = np.concatenate([np.frombuffer(d[0], np.float32).reshape(n_totals, -1) for d in parts["data"]], axis=1)
+    totals = np.empty(ordered.shape)
+    totals[:, np.argsort(keys)] = ordered
+    return totals
+
+
+def word_roles(group: pd.DataFrame, ranges: int) -> pd.DataFrame:
+    """A block's part in what each word does: different words before it, words after it, and what discounts take off those."""
+    own = group[group["step"] == 0].iloc[0]
+    block = Block(*own["data"])
+    if not len(block.stream):
+        return pd.DataFrame(columns=["lang", "block", "hash_range", "keys", "amounts"])
+    holders, total = read_totals(group, 1, 2, block.pair_keys())
+    cut = discounts(own["seen"])[np.minimum(total, 3).astype(int)]
+    n = len(block.words)
+    amounts = [np.bincount(block.after, 1 / holders, n), np.bincount(block.before, block.counts, n), np.bincount(block.before, cut / holders, n)]
+    return by_range(own["lang"], own["block"], block.words, amounts, ranges)
+
+
+def score_block(group: pd.DataFrame) -> pd.DataFrame:
+    """Bits per word of each document of a block, under word pairs and under the lower order alone."""
+    own = group[group["step"] == 0].iloc[0]
+    block = Block(*own["data"])
+    result = pd.DataFrame({"block": own["block"], "place": np.arange(len(block.lengths))})
+    if not len(block.stream):
+        return result.assign(pair_bits=np.nan, word_bits=np.nan)
+    _, total = read_totals(group, 1, 2, block.pair_keys())
+    _, befores, followers, cut = read_totals(group, 2, 4, block.words)
+    lower = befores[block.stream] / own["seen"][4]
+    others = np.rint(total[block.at] - block.in_documents(block.at))
+    context = np.rint(followers[block.previous] - block.in_documents(block.previous))
+    left = np.where(context > 0, (cut / np.maximum(followers, 1))[block.previous], 1.0)
+    pairs = others - discounts(own["seen"])[np.clip(others, 0, 3).astype(int)]
+    p = np.maximum(pairs, 0) / np.maximum(context, 1) + left * lower
+    return result.assign(pair_bits=block.means(-np.log2(p)), word_bits=block.means(-np.log2(lower)))
 
 
 def word_measures(text: str) -> tuple[int, int, int, int, int]:
@@ -194,43 +219,69 @@ def word_measures(text: str) -> tuple[int, int, int, int, int]:
 
 
 def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """Add ``model_lang`` and ``measures`` (word counts and bits per character) to every row of ``docs``.
+    """Word counts and bits per word of every row of ``docs``: ``model_lang``, ``measures``, ``pair_bits``, ``word_bits``.
 
-    The model is counted over all of ``docs``.  Null texts count as empty ones, whose
-    bits per character are null.
+    The text itself is left out of the result, and columns with the names of added ones
+    are replaced.  The model is counted over all of ``docs``.  Texts without words, null
+    included, have no bits.
     """
-    columns = docs.select(language_key(F.col(lang)).alias("lang"), F.col(text).alias("text"))
-    model = kneser_ney(staged(gram_counts(columns), "gram-counts"))
-    shared = docs.sparkSession.sparkContext.broadcast(GramModel(model.toArrow().to_pandas(strings_to_categorical=True)))
-    release_memory()
+    added = ["model_lang", "measures", "pair_bits", "word_bits"]
+    encoded = staged(encode_words(docs, text, lang), "encoded-documents", "zstd")
+    ranges = 1 + (encoded.agg(F.sum("measures.n_words")).first()[0] or 0) // RANGE_WORDS
+    blocks = encoded.where("words is not null").select(F.col("model_lang").alias("lang"), "block", "words", "stream", "lengths")
 
-    @F.pandas_udf(MEASURES)
-    def score(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
-        rows = []
-        for body, code in zip(texts, langs):
-            body = body or ""
-            bits = -float(shared.value.log2_p(code, packed_grams(body)).mean(dtype=np.float64)) if body else None
-            rows.append((*word_measures(body), bits))
-        release_memory()
-        return pd.DataFrame(rows, columns=[c.split()[0] for c in MEASURES.split(", ")])
+    def send_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                block = Block(row.words, row.stream, row.lengths)
+                if len(block.stream):
+                    yield by_range(row.lang, row.block, block.pair_keys(), [block.counts], ranges)
 
-    code = language_key(F.col(lang))
-    return docs.withColumn("model_lang", code).withColumn("measures", score(F.col(text), code))
+    def answered(sent: DataFrame, name: str) -> DataFrame:
+        return staged(sent.groupBy("lang", "hash_range").applyInPandas(add_up, TOTALS), name, "zstd")
+
+    pairs = answered(blocks.mapInPandas(releasing(send_pairs), SENT), "pair-totals")
+    # One row per language code, at most 26**2 + 26**3 + 1.
+    seen = F.broadcast(pairs.groupBy("lang").agg(F.array(*[F.sum(c) for c in SEEN]).alias("seen")))
+
+    def with_totals(*tables: DataFrame) -> DataFrame:
+        rows = blocks.join(seen, "lang", "left").select(
+            "lang", "block", F.lit(0).alias("step"), F.lit(0).cast("long").alias("hash_range"), F.array("words", "stream", "lengths").alias("data"), "seen"
+        )
+        for step, table in enumerate(tables, 1):
+            rows = rows.unionByName(table.select("lang", "block", F.lit(step).alias("step"), "hash_range", F.array("totals").alias("data")), allowMissingColumns=True)
+        return rows.groupBy("block")
+
+    words = answered(with_totals(pairs).applyInPandas(lambda group: word_roles(group, ranges), SENT), "word-totals")
+    scores = staged(with_totals(pairs, words).applyInPandas(score_block, "block long, place long, pair_bits double, word_bits double"), "document-bits")
+    discard(pairs, words)
+    kept = [F.col(f"row.`{c}`") for c in docs.columns if c not in (text, *added)]
+    bits = [F.nanvl(c, F.lit(None)).alias(c) for c in added[2:]]
+    return encoded.join(scores, ["block", "place"]).select(*kept, *added[:2], *bits)
 
 
 def judge(measured: DataFrame, spread: float = 6.0, min_words: int = 20, max_repeated: int = 30) -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to measured documents (stage them first: they are read twice).
+    """Add ``base_failed``, ``kept`` and the bands ``low``, ``high`` and ``pair_high`` to measured documents.
 
     ``base_failed``: fewer than ``min_words`` words, or over ``max_repeated`` percent of
-    them in repeated windows.  The rest is kept if its bits per character lie within
-    ``spread`` interquartile ranges around the quartiles of its language.
+    them in repeated windows.  The rest is kept if its bits per word lie near those of its
+    language: at most ``spread`` times as far from the median as the quartile on that side,
+    and farther in texts shorter than the median one, whose means vary more.  Word pairs
+    have an upper limit only, because copies of a document lower their bits.
     """
     n, repeated = F.col("measures.n_words"), F.col("measures.n_repeat_words")
     measured = measured.withColumn("base_failed", (n < min_words) | (100 * repeated > max_repeated * n))
-    quartiles = F.percentile_approx("measures.bits_per_char", [0.25, 0.5, 0.75], 1000)
-    bands = measured.where("not base_failed").groupBy("model_lang").agg(quartiles.alias("q"))
-    room = spread * (F.col("q")[2] - F.col("q")[0])
+    quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(name) for c, name in (("word_bits", "words"), ("pair_bits", "pairs"))]
+    typical = measured.where("not base_failed").groupBy("model_lang").agg(F.percentile_approx(n, 0.5, 1000).alias("length"), *quartiles)
     # One row per language code, at most 26**2 + 26**3 + 1.
-    bands = F.broadcast(bands.select("model_lang", (F.col("q")[0] - room).alias("low"), (F.col("q")[2] + room).alias("high")))
-    inside = F.col("measures.bits_per_char").between(F.col("low"), F.col("high"))
-    return measured.join(bands, "model_lang", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
+    typical = F.broadcast(typical.select("model_lang", F.struct("length", "words", "pairs").alias("typical")))
+    room = spread * F.greatest(F.lit(1.0), F.sqrt(F.col("typical.length") / F.nullif(n, F.lit(0))))
+
+    def limit(bits: str, quartile: int) -> Column:
+        middle = F.col(f"typical.{bits}")[1]
+        return middle + room * (F.col(f"typical.{bits}")[quartile] - middle)
+
+    judged = measured.join(typical, "model_lang", "left")
+    judged = judged.withColumns({"low": limit("words", 0), "high": limit("words", 2), "pair_high": limit("pairs", 2)}).drop("typical")
+    inside = F.col("word_bits").between(F.col("low"), F.col("high")) & (F.col("pair_bits") <= F.col("pair_high"))
+    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))

@@ -198,12 +198,61 @@ def test_word_measures_and_bands(spark, docs, nothing):
     assert perplexity.judge(perplexity.measure(nothing.drop("kept"))).collect() == []
 
 
-def test_model_probabilities_sum_to_one(spark):
-    docs = spark.createDataFrame([("en", prose(i, 200)) for i in range(5)], "lang string, text string")
-    model = perplexity.GramModel(perplexity.kneser_ney(perplexity.gram_counts(docs)).toPandas())
-    context = int(perplexity.packed_grams("the riv")[-1]) & ((1 << 21) - 1)
-    grams = np.array([context << 7 | s for s in range(128)], np.uint32)
-    assert np.exp2(model.log2_p("en", grams)).sum() == pytest.approx(1, abs=0.02)
+def plain_bits(texts):
+    """Bits per word of each text under the others' word pairs, and under the words before each word."""
+    texts = [["", *t.encode().split()] for t in texts]
+    pairs = [Counter(zip(t, t[1:])) for t in texts]
+    total = sum(pairs, Counter())
+    n = [sum(c == k for c in total.values()) for k in range(5)]
+    y = n[1] / (n[1] + 2 * n[2])
+    cut = [0, *[min(k, max(0.1, k - (k + 1) * y * n[k + 1] / n[k])) if n[k] else k for k in (1, 2, 3)]]
+    befores, follows, taken = Counter(), Counter(), Counter()
+    for (v, w), c in total.items():
+        befores[w] += 1
+        follows[v] += c
+        taken[v] += cut[min(c, 3)]
+    for text, own in zip(texts, pairs):
+        own_follows = Counter(text[:-1])
+        bits = [0.0, 0.0]
+        for v, w in zip(text, text[1:]):
+            lower = befores[w] / len(total)
+            c, context = total[v, w] - own[v, w], follows[v] - own_follows[v]
+            p = max(c - cut[min(c, 3)], 0) / max(context, 1) + (taken[v] / follows[v] if context else 1) * lower
+            bits[0] -= np.log2(p) / (len(text) - 1)
+            bits[1] -= np.log2(lower) / (len(text) - 1)
+        yield bits if len(text) > 1 else None
+
+
+def test_bits_equal_a_plain_model(spark, monkeypatch):
+    texts = [prose(i, int(n)) + f" own{i} own{i % 7}" for i, n in enumerate(np.random.default_rng(8).integers(1, 300, 60))]
+    texts += ["", None, " \n", "one", texts[3], texts[3]]
+    rows = [(i, t, lang, "own", "own") for lang in ("en", "EN-us", "fr") for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, place string, word_bits string")
+    monkeypatch.setattr(perplexity, "BLOCK_BYTES", 5000)
+    monkeypatch.setattr(perplexity, "RANGE_WORDS", 3000)
+    found = perplexity.measure(table).collect()
+    assert len(found) == len(rows) and {r.place for r in found} == {"own"}
+    for lang, copies in (("en", 2), ("fr", 1)):
+        expected = list(plain_bits([t or "" for t in texts] * copies))
+        for r in found:
+            if r.model_lang == lang:
+                bits = expected[r.doc_id]
+                assert (r.pair_bits, r.word_bits) == (pytest.approx(bits, rel=1e-5) if bits else (None, None)), r.doc_id
+
+
+def test_words_in_a_strange_order_are_rejected(spark):
+    # Made-up language: each word has two that may follow it.
+    rng, texts = np.random.default_rng(4), []
+    for _ in range(80):
+        at = [int(rng.integers(0, 200))]
+        while len(at) < 150:
+            at.append((at[-1] * 7 + int(rng.integers(1, 3))) % 200)
+        texts.append([f"w{k}" for k in at])
+    shuffled = rng.permutation(texts[0] + texts[1]).tolist()
+    docs = spark.createDataFrame([(i, " ".join(t), "xx") for i, t in enumerate([*texts, shuffled])], "doc_id long, text string, lang string")
+    judged = {r.doc_id: r for r in perplexity.judge(perplexity.measure(docs)).collect()}
+    assert [i for i, r in judged.items() if not r.kept] == [80]
+    assert judged[80].low < judged[80].word_bits < judged[80].high
 
 
 def test_token_counts_follow_the_tokenizer():
