@@ -20,8 +20,7 @@ from tabletally.llm.common import discard, read_table, staged
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the length and repetition rules and their language's perplexity band."""
     rows = docs.select(F.struct("*").alias("row"), "text", "lang")
-    measured = staged(perplexity.measure(rows).drop("text", "lang"), "measured-documents", "zstd")
-    return perplexity.judge(measured).where("kept").select("row.*")
+    return perplexity.judge(perplexity.measure(rows)).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
