@@ -33,6 +33,7 @@ SYMBOL_CHARACTERS = "#*$%&|<>"
 SPACES = "\x20\x09\x0a\x0b\x0c\x0d"
 BLOCK_BYTES = 8 << 20
 RANGE_WORDS = 1 << 20
+KEY_BITS = 40  # within a hash range, so one key in a million meets another
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 ENCODED = f"model_lang string, measures struct<{', '.join(f'{c}: long' for c in COUNTS)}>, block long, place long, words binary, stream binary, lengths binary"
 SENT = "lang string, block long, hash_range long, keys binary, amounts binary"
@@ -46,13 +47,22 @@ def language_key(lang: Column) -> Column:
     return F.when(code != "", code).otherwise(F.lit("und"))
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers by byte place, first the lowest byte of all; equal high bytes then compress to nothing."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 class Block:
     """The words of some documents of one language, numbered from 1, and their pairs; 0 stands before a text."""
 
     def __init__(self, words: bytes, stream: bytes, lengths: bytes):
-        self.words = np.concatenate((np.zeros(1, np.uint64), np.frombuffer(words, np.uint64)))
-        self.stream = np.frombuffer(stream, np.uint32).astype(np.int64)
-        self.lengths = np.frombuffer(lengths, np.int64)
+        self.words = np.concatenate((np.zeros(1, np.uint64), unpacked(words, np.uint64)))
+        self.stream = unpacked(stream, np.uint32).astype(np.int64)
+        self.lengths = unpacked(lengths, np.int64)
         self.previous = np.concatenate((np.zeros(1, np.int64), self.stream))[:-1]
         starts = np.cumsum(self.lengths) - self.lengths
         self.previous[starts[self.lengths > 0]] = 0
@@ -85,11 +95,14 @@ def discounts(seen: list[int]) -> np.ndarray:
 
 
 def numbered(texts: list[list[bytes]]) -> dict[str, bytes]:
-    """Hashes of the different words of some texts, the words as numbers from 1, and the texts' lengths."""
+    """Hashes of the different words of some texts, frequent ones first, the words as numbers from 1, and the texts' lengths."""
     stream, known = pd.factorize(np.array([word for text in texts for word in text], dtype=object))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known))
+    order = np.argsort(-np.bincount(stream, minlength=len(known)), kind="stable")
+    number = np.empty(len(known), np.uint32)
+    number[order] = np.arange(1, len(known) + 1)
     lengths = np.array([len(text) for text in texts], np.int64)
-    return {"words": hashes.tobytes(), "stream": (stream + 1).astype(np.uint32).tobytes(), "lengths": lengths.tobytes()}
+    return {"words": packed(hashes[order]), "stream": packed(number[stream]), "lengths": packed(lengths)}
 
 
 def encode_words(docs: DataFrame, text: str, lang: str) -> DataFrame:
@@ -129,11 +142,13 @@ def by_range(lang: str, block: int, keys: np.ndarray, amounts: list[np.ndarray],
     """A block's keys in order, cut into hash ranges, with one or more amounts for each key."""
     order = np.argsort(keys)
     place = (keys[order] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    short = keys[order] >> np.uint64(max(0, 64 - KEY_BITS - ranges.bit_length()))
     found, starts = np.unique(place, return_index=True)
     rows = []
-    for hash_range, part in zip(found, np.split(order, starts[1:])):
-        values = np.stack([a[part] for a in amounts]).astype(np.float32)
-        rows.append((lang, block, int(hash_range), keys[part].tobytes(), values.tobytes()))
+    for hash_range, part, own in zip(found, np.split(order, starts[1:]), np.split(short, starts[1:])):
+        steps = np.diff(own, prepend=np.uint64(0))
+        values = np.concatenate([a[part] for a in amounts]).astype(np.float32)
+        rows.append((lang, block, int(hash_range), packed(steps), packed(values)))
     return pd.DataFrame(rows, columns=["lang", "block", "hash_range", "keys", "amounts"])
 
 
@@ -142,12 +157,12 @@ def add_up(group: pd.DataFrame) -> pd.DataFrame:
 
     The first row also tells how many keys have a first amount of 1 to 4, and how many there are.
     """
-    keys = [np.frombuffer(k, np.uint64) for k in group["keys"]]
-    amounts = np.concatenate([np.frombuffer(a, np.float32).reshape(-1, len(k)) for a, k in zip(group["amounts"], keys)], axis=1)
+    keys = [np.cumsum(unpacked(k, np.uint64), dtype=np.uint64) for k in group["keys"]]
+    amounts = np.concatenate([unpacked(a, np.float32).reshape(-1, len(k)) for a, k in zip(group["amounts"], keys)], axis=1)
     known, at = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.stack([np.bincount(at), *[np.bincount(at, amount) for amount in amounts]])
     answers = np.split(totals.astype(np.float32)[:, at], np.cumsum([len(k) for k in keys])[:-1], axis=1)
-    result = group[["lang", "block", "hash_range"]].assign(totals=[a.tobytes() for a in answers])
+    result = group[["lang", "block", "hash_range"]].assign(totals=[packed(a.ravel()) for a in answers])
     first = np.arange(len(group)) == 0
     return result.assign(**dict(zip(SEEN, [first * int(n) for n in (*[(totals[1] == k).sum() for k in (1, 2, 3, 4)], len(known))])))
 
@@ -155,7 +170,7 @@ def add_up(group: pd.DataFrame) -> pd.DataFrame:
 def read_totals(group: pd.DataFrame, step: int, n_totals: int, keys: np.ndarray) -> np.ndarray:
     """The totals that came back for a block's ``keys``, one row per amount."""
     parts = group[group["step"] == step].sort_values("hash_range")
-    ordered = np.concatenate([np.frombuffer(d[0], np.float32).reshape(n_totals, -1) for d in parts["data"]], axis=1)
+    ordered = np.concatenate([unpacked(d[0], np.float32).reshape(n_totals, -1) for d in parts["data"]], axis=1)
     totals = np.empty(ordered.shape)
     totals[:, np.argsort(keys)] = ordered
     return totals
