@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from tabletally.llm.common import discard, release_memory, releasing, staged
 WINDOW = 8
 SYMBOL_CHARACTERS = "#*$%&|<>"
 SPACES = "\x20\x09\x0a\x0b\x0c\x0d"
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 RANGE_WORDS = 1 << 20
 KEY_BITS = 40  # within a hash range, so one key in a million meets another
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -48,12 +49,14 @@ def language_key(lang: Column) -> Column:
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Numbers by byte place, first the lowest byte of all; equal high bytes then compress to nothing."""
-    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    """Numbers compressed by byte place, first the lowest byte of all; equal high bytes then take no room."""
+    places = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
+    return zstandard.compress(places.tobytes())
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
 
 
 class Block:
