@@ -45,6 +45,12 @@ def discard(*tables: DataFrame) -> None:
         path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def reading(df: DataFrame, table: DataFrame) -> DataFrame:
+    """``df``, which reads the staged ``table``; discarding ``df`` then removes that table."""
+    _STAGED[df] = _STAGED[table]
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")

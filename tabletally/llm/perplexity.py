@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabletally.llm.common import discard, release_memory, releasing, staged
+from tabletally.llm.common import discard, reading, release_memory, releasing, staged
 
 WINDOW = 8
 SYMBOL_CHARACTERS = "#*$%&|<>"
@@ -100,7 +100,7 @@ def discounts(seen: list[int]) -> np.ndarray:
 def numbered(texts: list[list[bytes]]) -> dict[str, bytes]:
     """Hashes of the different words of some texts, frequent ones first, the words as numbers from 1, and the texts' lengths."""
     stream, known = pd.factorize(np.array([word for text in texts for word in text], dtype=object))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known)) & ~np.uint64(0xFFFF)  # 48 bits tell words apart
     order = np.argsort(-np.bincount(stream, minlength=len(known)), kind="stable")
     number = np.empty(len(known), np.uint32)
     number[order] = np.arange(1, len(known) + 1)
@@ -241,7 +241,8 @@ def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFram
 
     The text itself is left out of the result, and columns with the names of added ones
     are replaced.  The model is counted over all of ``docs``.  Texts without words, null
-    included, have no bits.
+    included, have no bits.  The result reads a stored table of all words, which goes with
+    ``discard`` once the result is no longer needed.
     """
     added = ["model_lang", "measures", "pair_bits", "word_bits"]
     encoded = staged(encode_words(docs, text, lang), "encoded-documents", "zstd")
@@ -275,7 +276,7 @@ def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFram
     discard(pairs, words)
     kept = [F.col(f"row.`{c}`") for c in docs.columns if c not in (text, *added)]
     bits = [F.nanvl(c, F.lit(None)).alias(c) for c in added[2:]]
-    return encoded.join(scores, ["block", "place"]).select(*kept, *added[:2], *bits)
+    return reading(encoded.join(scores, ["block", "place"]).select(*kept, *added[:2], *bits), encoded)
 
 
 def judge(measured: DataFrame, spread: float = 6.0, min_words: int = 20, max_repeated: int = 30) -> DataFrame:
