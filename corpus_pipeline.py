@@ -20,7 +20,10 @@ from tabletally.llm.common import discard, read_table, staged
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the length and repetition rules and their language's perplexity band."""
     rows = docs.select(F.struct("*").alias("row"), "text", "lang")
-    return perplexity.judge(perplexity.measure(rows)).where("kept").select("row.*")
+    measured = perplexity.measure(rows)
+    good = staged(perplexity.judge(measured).where("kept").select("row.*"), "good-documents", "zstd")
+    discard(measured)
+    return good
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
