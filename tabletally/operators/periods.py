@@ -20,35 +20,55 @@ def period_report(tx: DataFrame, outlets: DataFrame) -> DataFrame:
     outlets are null.  A customer is new in the period of their first bill anywhere.
     Periods without bills have no row and count as 0 in the comparisons.
 
-    Bills become one row per outlet, customer and day.  These are dealt by customer
-    once, for the first day and for counting each customer once in every period and
-    area alike, so no distinct count shuffles them again.
+    Bills become one row per outlet, customer and day, and these are dealt by customer
+    once.  Each row marks the periods in which it is its customer's first visit to the
+    chain, the city or the outlet, so that customers are counted by adding up marks:
+    no list of the customers of every period and area is made.
     """
     cities = outlets.select("outlet_id", "city").dropDuplicates(["outlet_id"])
     visits = customer_days(tx, ["outlet_id"]).join(cities, "outlet_id", "left")
-    visits = visits.withColumn("first_day", F.min("day").over(Window.partitionBy("customer")))
+    # Each level with the columns that tell its areas apart; the chain comes first, as its
+    # window deals the rows by customer alone, which serves the others too.
+    levels = {"chain": [], "city": ["city"], "outlet": ["city", "outlet_id"]}
+    for level, area in levels.items():
+        earlier = Window.partitionBy("customer", *area).orderBy("day")
+        visits = visits.withColumn(f"{level}_before", F.lag("day").over(earlier))
+        if level == "chain":
+            visits = visits.withColumn("first_day", F.min("day").over(earlier))
 
-    def area(level: str, city, outlet_id):
-        return F.struct(F.lit(level).alias("level"), city.cast("string").alias("city"), outlet_id.cast("long").alias("outlet_id"))
-
-    def span(period: str):
+    def counts(level: str, period: str):
         start = F.to_date(F.trunc("day", period))
-        is_new = F.col("first_day") >= start
-        return F.struct(F.lit(period).alias("period"), start.alias("start"), is_new.alias("is_new"))
-
-    none, city, outlet = F.lit(None), F.col("city"), F.col("outlet_id")
-    areas = F.array(area("chain", none, none), area("city", city, none), area("outlet", city, outlet))
-    spans = F.array(*[span(p) for p in PERIODS])
-    rows = visits.select("customer", "revenue", "orders", "first_day", "day", F.explode(areas).alias("area"))
-    rows = rows.select("customer", "revenue", "orders", "area.*", F.explode(spans).alias("span"))
-    rows = rows.select("customer", "revenue", "orders", "level", "city", "outlet_id", "span.*")
+        before = F.col(f"{level}_before")
+        is_first = before.isNull() | (before < start)
+        return {
+            f"{level}_{period}_customers": F.count_if(is_first),
+            f"{level}_{period}_new": F.count_if(is_first & (F.col("first_day") >= start)),
+        }
+
+    marks = {name: c for level in levels for period in PERIODS for name, c in counts(level, period).items()}
+    daily = visits.groupBy("city", "outlet_id", "day").agg(
+        F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"), *[c.alias(name) for name, c in marks.items()]
+    )
+
+    def entry(level: str, period: str):
+        area = levels[level]
+        return F.struct(
+            F.lit(period).alias("period"),
+            F.to_date(F.trunc("day", period)).alias("start"),
+            F.lit(level).alias("level"),
+            (F.col("city") if "city" in area else F.lit(None)).cast("string").alias("city"),
+            (F.col("outlet_id") if "outlet_id" in area else F.lit(None)).cast("long").alias("outlet_id"),
+            F.col(f"{level}_{period}_customers").alias("customers"),
+            F.col(f"{level}_{period}_new").alias("new_customers"),
+        )
+
     keys = ["period", "start", "level", "city", "outlet_id"]
-    buyers = rows.groupBy("customer", "is_new", *keys).agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
-    totals = buyers.groupBy(*keys).agg(
+    entries = F.array(*[entry(level, period) for level in levels for period in PERIODS])
+    totals = daily.select("revenue", "orders", F.inline(entries)).groupBy(*keys).agg(
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
         F.sum("orders").alias("orders"),
-        F.count(F.lit(1)).alias("customers"),
-        F.count_if("is_new").alias("new_customers"),
+        F.sum("customers").alias("customers"),
+        F.sum("new_customers").alias("new_customers"),
     )
     # From here on there is one row per period and area.
     months = F.year("start") * 12 + F.month("start")
