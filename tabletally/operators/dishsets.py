@@ -2,30 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletally.functions.columns import split_items
 from tabletally.operators.sales import dated
 
+# Up to this many sets of one size are sent to every task; more are joined by their dishes.
+SENT_SETS = 100_000
+
 
 def frequent_dish_sets(tx: DataFrame, min_pct: float = 0.5) -> DataFrame:
     """``(items, size, baskets, support_pct, lift)``: sets on at least ``min_pct`` percent of the dated bills.
 
     A bill holds a set if it names all of its dishes, whatever else it names.  ``lift``
     tells how many times more often that happens than if guests chose each dish
-    independently.  Sets are found by FP-growth, which deals the bills by their
-    frequent dishes and never lists the infrequent sets.
+    independently.  Sets grow by one dish at a time, in order, from the frequent sets
+    before them; a bill is followed only along the frequent sets that it holds, so
+    infrequent sets are never extended.  Bills are counted by set and by what they
+    name after it, which spreads even the commonest dish over all tasks.
     """
-    named = F.array_distinct(split_items("items"))
-    baskets = dated(tx).select(F.coalesce(named, F.array().cast("array<string>")).alias("items"))
-    bills = baskets.count()
-    # A little less than asked for, as the product may be rounded up; the filter below is exact.
-    model = FPGrowth(itemsCol="items", minSupport=min_pct / 100 * (1 - 1e-9)).fit(baskets)
-    sets = model.freqItemsets.where((F.size("items") > 1) & (F.col("freq") * 100.0 >= min_pct * bills))
-    sets = sets.select(F.array_sort("items").alias("items"), F.col("freq").alias("baskets"))
-    single = baskets.select(F.explode("items").alias("item")).groupBy("item").agg((F.count(F.lit(1)) / bills).alias("share"))
+    named = F.array_sort(F.array_distinct(split_items("items")))
+    bills_by_rest = dated(tx).groupBy(named.alias("rest")).agg(F.count(F.lit(1)).alias("baskets")).checkpoint(eager=True)
+    bills = bills_by_rest.agg(F.sum("baskets")).first()[0] or 0
+    held = bills_by_rest.where("rest is not null").select(F.array().cast("array<string>").alias("items"), "rest", "baskets")
+    sizes = []
+    while True:
+        counted = held.select("items", "baskets", F.explode("rest").alias("item")).groupBy("items", "item")
+        frequent = counted.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") * 100.0 >= min_pct * bills)
+        frequent = frequent.checkpoint(eager=True)
+        sizes.append(frequent.select(F.concat("items", F.array("item")).alias("items"), "baskets"))
+        found = frequent.count()
+        if not found:
+            break
+        following = frequent.groupBy("items").agg(F.collect_list("item").alias("following"))
+        kept = held.join(F.broadcast(following) if found <= SENT_SETS else following, "items")
+        kept = kept.select("items", "baskets", F.array_intersect("rest", "following").alias("rest"))
+        longer = kept.select("items", "baskets", "rest", F.posexplode("rest").alias("at", "item")).select(
+            F.concat("items", F.array("item")).alias("items"), F.expr("slice(rest, at + 2, size(rest))").alias("rest"), "baskets"
+        )
+        held = longer.where(F.size("rest") > 0).groupBy("items", "rest").agg(F.sum("baskets").alias("baskets"))
+        held = held.checkpoint(eager=True)
+    single = sizes[0].select(F.col("items")[0].alias("item"), (F.col("baskets") / bills).alias("share"))
+    sets = sizes[0].limit(0)
+    for size in sizes[1:]:
+        sets = sets.unionByName(size)
     by_chance = sets.select("items", "baskets", F.explode("items").alias("item")).join(single, "item")
     return by_chance.groupBy("items", "baskets").agg(F.product("share").alias("chance")).select(
         "items",

@@ -9,6 +9,8 @@ import random
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from compare import assert_same
 from rows import bills
 from tabletally.operators import baskets, dishsets, guests, prices, sales
@@ -82,6 +84,23 @@ def test_dish_sets_equal_all_subsets_counted(spark, min_pct):
     assert all(np.allclose(got[k], want[k]) for k in want)
 
 
+@pytest.mark.parametrize("sent", [0, 100])
+def test_dish_sets_read_the_bills_once(spark, monkeypatch, sent):
+    monkeypatch.setattr(dishsets, "SENT_SETS", sent)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(items):
+        read.add(1)
+        return items
+
+    rows = [(i, "2026-01-01 10:00:00", "1", 1, "a,b,c" if i % 2 else "a,c") for i in range(20)]
+    tx = load_transactions(bills(spark, rows)).withColumn("items", noted("items"))
+    found = {"".join(r["items"]): r["baskets"] for r in dishsets.frequent_dish_sets(tx).collect()}
+    assert found == {"ab": 10, "ac": 20, "bc": 10, "abc": 10}
+    assert read.value == 20
+
+
 def test_pairs_among_dish_sets_equal_pair_counts(spark, sf001):
     tx = jobs.read_bills(spark, sf001, ["items"])
     pairs = {tuple(r["items"]): r["baskets"] for r in dishsets.frequent_dish_sets(tx).where("size = 2").collect()}
