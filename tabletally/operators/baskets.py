@@ -344,53 +344,42 @@ def basket_summary(
     ``top_pairs`` (rank, item_a, item_b, baskets), ``categories`` (rank,
     category, quantity), ``best_item``, ``best_quantity`` and ``least_item``.
 
-    Each bill is turned, inside its row and with generators only, into tagged
-    rows — one per dish token, one per token's category (a missing basket is
-    one fallback unit), and one per pair of distinct dishes — and a single
-    aggregation by ``(day, kind, key)`` counts them all, so the bills are
-    scanned and shuffled once for every list.  Counts are ranked in two steps:
-    first in parts of each day and kind, so that all the pairs of a busy day are
-    never in one task, then the few best and last rows of every part per day.  A
-    last aggregation by day collects the rows each list keeps.
+    Each bill is turned, inside its row and with generators only, into one row per
+    dish token and one per pair of distinct dishes, and a single aggregation by day
+    and dish or pair counts them all, so the bills are scanned and shuffled once for
+    every list.  Categories are added up from the counted dishes (a missing basket is
+    one fallback unit).  Counts are ranked in two steps: first in parts of each day
+    and kind, so that all the pairs of a busy day are never in one task, then the few
+    best and last rows of every part per day.  A last aggregation by day collects the
+    rows each list keeps.
     """
-    tokens = split_items("items")
-    base = dated(tx).select(
-        *by,
-        "day",
-        "row_id",
-        tokens.alias("__tokens"),
-        F.array_sort(F.array_distinct(tokens)).alias("__u"),
-        F.posexplode_outer(tokens).alias("__pos", "__t"),
+    base = dated(tx).select(*by, "day", "row_id", split_items("items").alias("__tokens"))
+    distinct = F.array_sort(F.array_distinct("__tokens"))
+    base = base.select("*", distinct.alias("__u"), F.posexplode_outer("__tokens").alias("__pos", "a"))
+    # A dish alone has no partner.  Its first occurrence in the bill also heads the
+    # pairs with every dish sorted after it.
+    first_pos = F.array_position("__tokens", F.col("a")) - 1
+    alone = F.array(F.lit(None).cast("string"))
+    partners = F.slice("__u", F.array_position("__u", F.col("a")) + 1, F.size("__u"))
+    partners = F.when((first_pos == F.col("__pos")) & F.lit(with_pairs), F.concat(alone, partners)).otherwise(alone)
+    units = base.select(*by, "day", "row_id", "a", first_pos.alias("pos"), F.explode(partners).alias("b"))
+    units = units.withColumn("pos", F.when(F.col("b").isNull(), F.coalesce("pos", F.lit(0))).otherwise(F.lit(0)).cast("bigint"))
+    # All of a bill's units of a dish have the same position, so the first bill decides it.
+    counts = units.groupBy(*by, "day", "a", "b").agg(
+        F.count(F.lit(1)).alias("n"), F.min("row_id").alias("row_id"), F.min_by("pos", "row_id").alias("pos")
     )
-    # Each token is one unit of its dish and one of its category; the first
-    # occurrence of a dish in the bill also heads the pairs with every dish
-    # sorted after it.  A missing basket is one unit of the fallback category.
-    first_seen = F.array_position("__tokens", F.col("__t")) == F.col("__pos") + 1
     kinds = (
-        F.when(F.col("__t").isNull(), F.array(F.lit("cat")))
-        .when(first_seen & F.lit(with_pairs), F.array(F.lit("item"), F.lit("cat"), F.lit("pair")))
+        F.when(F.col("b").isNotNull(), F.array(F.lit("pair")))
+        .when(F.col("a").isNull(), F.array(F.lit("cat")))
         .otherwise(F.array(F.lit("item"), F.lit("cat")))
     )
-    tagged = base.select(*by, "day", "row_id", "__u", "__pos", "__t", F.explode(kinds).alias("kind"))
-    kind = F.col("kind")
-    partners = F.when(kind == "pair", F.slice("__u", F.array_position("__u", F.col("__t")) + 1, F.size("__u")))
-    units = (
-        tagged.select(
-            *by,
-            "day",
-            "row_id",
-            "kind",
-            F.when(kind == "cat", F.coalesce(categorize("__t", rules, default), F.lit(default)))
-            .otherwise(F.col("__t"))
-            .alias("a"),
-            F.when(kind == "pair", F.lit(0)).otherwise(F.coalesce("__pos", F.lit(0))).cast("bigint").alias("pos"),
-            F.explode_outer(partners).alias("b"),
-        )
-        .where((kind != "pair") | F.col("b").isNotNull())
-    )
-    counts = units.groupBy(*by, "day", "kind", "a", "b").agg(
-        F.count(F.lit(1)).alias("n"), F.min(place()).alias("first")
-    )
+    category = F.coalesce(categorize("a", rules, default), F.lit(default))
+    listed_units = counts.select(*by, "day", "a", "b", "n", place().alias("first"), F.explode(kinds).alias("kind"))
+    listed_units = listed_units.withColumn("a", F.when(F.col("kind") == "cat", category).otherwise(F.col("a")))
+    part = F.pmod(F.xxhash64("a", "b"), F.lit(RANKING_PARTS))
+    # Dealt by part once, for adding up the categories and for ranking.
+    parts = listed_units.withColumn("part", part).repartition(*by, "day", "kind", "part")
+    counts = parts.groupBy(*by, "day", "kind", "part", "a", "b").agg(F.sum("n").alias("n"), F.min("first").alias("first"))
     kind = F.col("kind")
     keep = ((kind == "item") & ((F.col("rank") <= max(top_k, 1)) | (F.col("from_end") <= max(bottom_k, 1)))) | (
         (kind == "pair") & (F.col("rank") <= pairs_k)) | (kind == "cat")
@@ -402,8 +391,7 @@ def basket_summary(
         ranked = rows.withColumn("rank", F.row_number().over(forward).cast("bigint"))
         return ranked.withColumn("from_end", F.count(F.lit(1)).over(everything) - F.col("rank") + 1).where(keep)
 
-    part = F.pmod(F.xxhash64("a", "b"), F.lit(RANKING_PARTS))
-    kept = ends(ends(counts.withColumn("part", part), *by, "day", "kind", "part"), *by, "day", "kind")
+    kept = ends(ends(counts, *by, "day", "kind", "part"), *by, "day", "kind")
 
     def listed(cond, *fields):
         return F.sort_array(F.collect_list(F.when(cond, F.struct(*fields))))

@@ -3,10 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from tabletally.operators import days, sales
+from rows import bills
+from tabletally.operators import baskets, days, sales
 from tabletally.plans import jobs, reports
-from tabletally.sources.tables import read_bills, read_feedback
+from tabletally.sources.tables import load_transactions, read_bills, read_feedback
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
 
@@ -52,3 +54,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     a = reports.sales_report(load_transactions(raw))
     b = reports.sales_report(load_transactions(raw.repartition(13)))
     assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+
+
+def test_categories_are_added_up_from_counted_dishes(spark, monkeypatch):
+    asked = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(item):
+        asked.add(1)
+        return "Drinks" if item == "tea" else "Food"
+
+    monkeypatch.setattr(baskets, "categorize", lambda item, rules, default: noted(item))
+    rows = [(i, "2026-01-01 10:00:00", "1", 1, "dal,tea,tea") for i in range(40)]
+    (day,) = baskets.basket_summary(load_transactions(bills(spark, rows))).collect()
+    assert [tuple(c) for c in day["categories"]] == [(1, "Drinks", 80), (2, "Food", 40)]
+    assert asked.value < 10
