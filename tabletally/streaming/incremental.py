@@ -177,6 +177,11 @@ def _index_changes(spark: SparkSession, typed: DataFrame, index_path: str) -> Da
     return earlier.select("customer", "first_day", "bucket", "old_first_day").checkpoint(eager=True)
 
 
+def _append_index(changes: DataFrame, index_path: str) -> None:
+    """Append the new first days of a batch to the customer index."""
+    append_rows(changes.select("customer", "first_day", "bucket"), index_path, "bucket")
+
+
 def compact_index(spark: SparkSession, index_path: str, max_new_files: int = INDEX_FILES) -> bool:
     """Merge the customer index to one row per customer once many files were appended; tells whether it did.
 
@@ -222,7 +227,7 @@ def refresh_sales_batch(batch: DataFrame, bills_path: str, index_path: str, repo
     report = reports.sales_report(bills, history=history).where(F.col("day").isin(affected)).checkpoint(eager=True)
     days = spark.createDataFrame([(d,) for d in affected], "day date")
     _write_partitions(with_tombstones(report, days), report_path, "day", [])
-    append_rows(changes.select("customer", "first_day", "bucket"), index_path, "bucket")
+    _append_index(changes, index_path)
     compact_index(spark, index_path)
     return affected
 
