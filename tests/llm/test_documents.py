@@ -11,6 +11,7 @@ import xxhash
 
 import corpus_pipeline
 from tabletally.llm import contamination, packing, perplexity, repeats, simhash, tokencount, toxicity
+from tabletally.llm.common import discard, staged
 from tabletally.session import new_table_dir
 
 SCHEMA = "doc_id long, text string, lang string, kept string, print string"
@@ -240,6 +241,16 @@ def test_bits_equal_a_plain_model(spark, monkeypatch):
                 assert (r.pair_bits, r.word_bits) == (pytest.approx(bits, rel=1e-5) if bits else (None, None)), r.doc_id
 
 
+def test_blocks_stay_in_place_when_answers_come_back(spark):
+    blocks = staged(spark.range(50).selectExpr("id AS block", "'text' AS words"), "blocks", bucketed_by="block")
+    answers = spark.range(50).withColumnRenamed("id", "block")
+    pairs = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(lambda a, b: a.merge(b), "block long, words string")
+    assert pairs.count() == 50
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    discard(blocks)
+
+
 def test_words_in_a_strange_order_are_rejected(spark):
     # Made-up language: each word has two that may follow it.
     rng, texts = np.random.default_rng(4), []
