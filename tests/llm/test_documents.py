@@ -346,3 +346,18 @@ def test_words_move_over_when_the_table_turns(monkeypatch):
     texts = [*[prose(i, 9) for i in range(30)], "Über, ÉTÉ. naïve × ÷ İx ŉ ſo ... a.b '.' ,", "", "ﬁ éte. ǅa ß."] * 2
     for text, found in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(found, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_forms_of_a_word_go_through_the_merges_once():
+    encoder, merged = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), []
+
+    class Merges:
+        def encode_batch_fast(self, texts, merges=encoder.merges, **options):
+            merged.extend(" ".join(texts).split())
+            return merges.encode_batch_fast(texts, **options)
+
+    encoder.merges = Merges()
+    texts = ["River river, RIVER. stone", "Stone. river"]
+    for text, found in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(found, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sorted(merged) == ["river", "stone"]
